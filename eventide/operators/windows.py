@@ -84,29 +84,40 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], size, slide, ts: str = "t
 
 
 def _sliding_counts_by_runs(df, keys, size_us, slide_us, ts, with_start, name):
-    # Counts per key and pane: the only step that sees every row, with
-    # map-side partial aggregation, so a hot key costs one small row per pane.
-    panes = (df.select(*keys, floor_to(ts, slide_us / 1_000_000).alias("pane"))
-             .groupBy(*keys, "pane").agg(F.count(F.lit(1)).alias("n")))
-    # A pane p lies in the windows ending at p + slide ... p + size.
+    pane = floor_to(ts, slide_us / 1_000_000)
+    rows = df.select(*keys, (pane + F.lit(slide_us)).alias("_lo"), (pane + F.lit(size_us)).alias("_hi"))
+    out = counts_over_ends(rows, keys, "_lo", "_hi", slide_us, name)
+    cols = [from_micros(F.col("end_us") - F.lit(size_us)).alias("window_start")] if with_start else []
+    cols += [from_micros(F.col("end_us")).alias("window_end")]
+    return out.select(*cols, *keys, name)
+
+
+def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int,
+                     name: str = "cnt") -> DataFrame:
+    """Rows active per key and window end: output *keys, end_us, ``name``.
+
+    Each row is active for the window ends ``lo, lo + slide, ..., hi`` (epoch
+    microseconds, multiples of the slide; none if ``hi < lo``). Every row
+    becomes +1 at ``lo`` and -1 at ``hi + slide``; deltas are summed per key
+    and change point (map-side first), a running sum per key gives the level,
+    and each run of one level is expanded to its window ends. Cost follows the
+    input rows plus the output rows, however many windows a row spans.
+    """
+    keys = list(keys)
+    active = df.where(F.col(hi) >= F.col(lo))
     change = F.explode(F.array(
-        F.struct((F.col("pane") + F.lit(slide_us)).alias("t"), F.col("n").alias("d")),
-        F.struct((F.col("pane") + F.lit(size_us + slide_us)).alias("t"), (-F.col("n")).alias("d")),
+        F.struct(F.col(lo).alias("t"), F.lit(1).cast("long").alias("d")),
+        F.struct((F.col(hi) + F.lit(slide_us)).alias("t"), F.lit(-1).cast("long").alias("d")),
     ))
-    deltas = panes.select(*keys, change.alias("c")).select(*keys, "c.t", "c.d")
+    deltas = (active.select(*keys, change.alias("c")).select(*keys, "c.t", "c.d")
+              .groupBy(*keys, "t").agg(F.sum("d").alias("d")))
     order = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("t")
     runs = (deltas
-            .withColumn("level", F.sum("d").over(order.rangeBetween(Window.unboundedPreceding, 0)))
+            .withColumn("level", F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("next_t", F.lead("t").over(order))
-            # Several panes can change the level at one t; the last row of
-            # each tie holds the level and the next distinct change point.
-            .where((F.col("next_t").isNull() | (F.col("next_t") != F.col("t")))
-                   & (F.col("level") != 0)))
+            .where(F.col("level") != 0))
     ends = F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(slide_us), F.lit(slide_us)))
-    out = runs.select(*keys, ends.alias("end_us"), F.col("level").alias(name))
-    cols = [from_micros(F.col("end_us") - F.lit(size_us)).alias("window_start")] if with_start else []
-    cols += [from_micros(F.col("end_us")).alias("window_end")]
-    return out.select(*cols, *keys, name)
+    return runs.select(*keys, ends.alias("end_us"), F.col("level").alias(name))
 
 
 def mean_epoch_seconds(ts: str = "ts") -> Column:
@@ -114,5 +125,5 @@ def mean_epoch_seconds(ts: str = "ts") -> Column:
     return F.expr(f"sum(unix_seconds({ts})) div count(*)")
 
 
-__all__ = ["sliding_counts", "tumbling_counts", "windowed_agg", "window_ends",
+__all__ = ["sliding_counts", "counts_over_ends", "tumbling_counts", "windowed_agg", "window_ends",
            "mean_epoch_seconds", "ts_micros", "EXPAND_LIMIT"]
