@@ -6,6 +6,8 @@ session zone, but timestamps are rendered in it; jobs pin it to UTC.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job wants: UTC rendering, adaptive execution (coalescing,
@@ -44,11 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming jobs keep their checkpoints and state tables below it, so it must
-    be a folder every executor can reach (HDFS, S3, a shared mount).
+    be a folder every executor can reach (HDFS, S3, a shared mount). Only a
+    session in local mode, where driver and executors share one machine, gets
+    a fresh folder of its own when the setting is missing.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")

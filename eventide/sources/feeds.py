@@ -90,3 +90,24 @@ def load_events(spark: SparkSession, base: str, name: str) -> DataFrame:
     projected, so the collapse reads only what the job needs.
     """
     return _TYPED[name](read_feed(spark, base, name))
+
+
+def read_feed_stream(spark: SparkSession, base: str, name: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed ``name`` as a stream of the Parquet files that land under its path.
+
+    The schema is fixed, so the source never infers one; files are taken in
+    the order they arrive, ``max_files_per_trigger`` at a time if given.
+    The path is given as a glob (``{,}`` matches the empty suffix), because
+    the file source takes a plain path only when it is a folder, while a glob
+    may name one Parquet file or a folder of them.
+    """
+    reader = spark.readStream.schema(FEEDS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(feed_path(base, name) + "{,}")
+
+
+def typed_events(name: str, df: DataFrame) -> DataFrame:
+    """The typed event columns of feed ``name`` from its raw rows (batch or stream)."""
+    return _TYPED[name](df)

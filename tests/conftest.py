@@ -13,9 +13,9 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("eventide-tests", master="local[8]", shuffle_partitions=8)
-    conf = session.sparkContext.getConf()
-    if not conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventide-ckpt-"))
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
