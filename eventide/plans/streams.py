@@ -22,8 +22,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from eventide.functions.hashing import bitmap_offset
 from eventide.functions.timecols import micros
 from eventide.operators.ranking import top_n
+from eventide.sources.access_log import classify_lines
 from eventide.sources.feeds import read_feed_stream, typed_events
-from eventide.streaming.microbatch import Where, new_run, read_output, read_table, run_stream
+from eventide.streaming.keyed import Chain, DailyCap, LastFailurePairs
+from eventide.streaming.microbatch import (Where, new_run, read_latest, read_output, read_side,
+                                           read_table, run_stream)
 from eventide.streaming.windowed import LateWindowCounts, LateWindowDistinct, RunningWindowDistinct
 
 
@@ -89,6 +92,87 @@ def unique_visitors_bitmap_job(size="1 hour"):
     return Where(RunningWindowDistinct(StructField("offset", LongType()), size, "uv"), _is_view())
 
 
+CLICK_TYPES = StructType([
+    StructField("user_id", LongType()), StructField("ad_id", LongType()),
+    StructField("province", StringType()), StructField("city", StringType()),
+    StructField("ts", TimestampType()), StructField("seq", LongType())])
+
+
+def click_cap_job(max_clicks: int = 100, tz: str = "+08:00"):
+    """Passing clicks (the first ``max_clicks`` per user, ad and day at ``tz``,
+    in arrival order) as they arrive; one warning per group at the next click."""
+    group = [StructField("user_id", LongType()), StructField("ad_id", LongType())]
+    return DailyCap(group, max_clicks, tz, CLICK_TYPES.fieldNames(), CLICK_TYPES,
+                    f"Click ad over {max_clicks} times today.")
+
+
+def clicks_by_province_job(max_clicks: int = 100, tz: str = "+08:00", size="1 hour",
+                           slide="5 seconds"):
+    """window_end, province, cnt of passing clicks per sliding window, each
+    window once after it closes; lateness is judged against every click."""
+    out = StructType([StructField("window_end", TimestampType()), StructField("province", StringType()),
+                      StructField("cnt", LongType())])
+    counts = LateWindowCounts([StructField("province", StringType())], size, slide, "cnt",
+                              on_emit=lambda c: c.select("window_end", "province", "cnt"),
+                              output_schema=out)
+    return Chain(click_cap_job(max_clicks, tz), counts)
+
+
+def adjacent_failures_job(within="2 seconds"):
+    """A warning as each failure arrives whose user's previous event is a
+    failure less than ``within`` earlier."""
+    is_failure = F.col("event_type") == "fail"
+    return LastFailurePairs(is_failure, within, "login fail 2 times in 2s")
+
+
+REQUEST_TYPES = StructType([
+    StructField("ip", StringType()), StructField("user_id", StringType()),
+    StructField("ts", TimestampType()), StructField("method", StringType()),
+    StructField("url", StringType()), StructField("seq", LongType())])
+REJECT_TYPES = StructType([StructField("seq", LongType()), StructField("line", StringType()),
+                           StructField("reason", StringType())])
+
+
+class _SetAsideRejects:
+    """Passes valid GET requests to ``job`` and writes bad lines to the side
+    output ``rejects``; the watermark moves with every valid line."""
+
+    def __init__(self, job):
+        self.job = job
+        self.state_schemas = job.state_schemas
+        self.output_schema = job.output_schema
+        self.side_schemas = {**job.side_schemas, "rejects": REJECT_TYPES}
+
+    def step(self, rows, state, wm_before, wm_after):
+        emitted, tables = self.job.step(
+            rows.where(F.col("reason").isNull() & (F.col("method") == "GET")), state, wm_before, wm_after)
+        rejects = rows.where(F.col("reason").isNotNull()).select(*REJECT_TYPES.fieldNames())
+        return {**emitted, "rejects": rejects}, tables
+
+    def finish(self, state, wm):
+        return self.job.finish(state, wm)
+
+
+def hot_pages_job(n: int = 3, size="10 minutes", slide="5 seconds", lateness="1 minute"):
+    """window_end, rank, url, cnt: the n URLs with most GET requests per
+    window, ties to the smaller url. A request counts in a window whose end is
+    at least the watermark before it minus ``lateness``; a window's ranking is
+    emitted when the watermark reaches its end and again whenever late
+    requests change it. Requests too late for every window go to ``late``."""
+    out = StructType([StructField("window_end", TimestampType()), StructField("rank", IntegerType()),
+                      StructField("url", StringType()), StructField("cnt", LongType())])
+
+    def rank(counts: DataFrame) -> DataFrame:
+        return top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url")], n).select(
+            "window_end", "rank", "url", "cnt")
+
+    # "At least M - lateness" on whole microseconds is "above M - lateness - 1 us".
+    counts = LateWindowCounts([StructField("url", StringType())], size, slide, "cnt", on_emit=rank,
+                              output_schema=out, allowed_us=micros(lateness) + 1,
+                              late_schema=REQUEST_TYPES)
+    return _SetAsideRejects(counts)
+
+
 # Runnable queries ------------------------------------------------------------
 
 def page_views_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -123,6 +207,44 @@ def unique_visitors_bitmap_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, run, job, "stored")
 
 
+def ad_click_filter_stream(spark: SparkSession, base: str) -> DataFrame:
+    job = click_cap_job()
+    stream = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city")
+    return read_output(spark, run_job(spark, stream, job, "click-cap"), job)
+
+
+def ad_click_warnings_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The warnings side output of the click cap."""
+    job = click_cap_job()
+    stream = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city")
+    return read_side(spark, run_job(spark, stream, job, "click-cap"), job, "warnings")
+
+
+def ad_clicks_by_province_stream(spark: SparkSession, base: str) -> DataFrame:
+    job = clicks_by_province_job()
+    stream = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city")
+    return read_output(spark, run_job(spark, stream, job, "clicks-by-province"), job)
+
+
+def login_fail_pairs_stream(spark: SparkSession, base: str) -> DataFrame:
+    job = adjacent_failures_job()
+    stream = feed_stream(spark, base, "logins", "user_id", "event_type")
+    return read_output(spark, run_job(spark, stream, job, "adjacent-failures"), job)
+
+
+def access_line_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None):
+    """Parsed log lines as a stream: request fields, seq, line and ``reason``
+    (null for a valid line)."""
+    return classify_lines(read_feed_stream(spark, base, "access_lines", max_files_per_trigger))
+
+
+def hot_pages_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The newest ranking of every window."""
+    job = hot_pages_job()
+    run = run_job(spark, access_line_stream(spark, base), job, "hot-pages")
+    return read_latest(spark, run, job, "window_end")
+
+
 # Payment-receipt join on two streams -----------------------------------------
 
 PAIR_SCHEMA = StructType([
@@ -229,3 +351,18 @@ c AS (SELECT channel, behavior, epoch_ms - epoch_ms % 5000 + 5000 * k AS end_ms,
 SELECT make_timestamp((end_ms - 86400000) * 1000) AS window_start,
        make_timestamp(end_ms * 1000) AS window_end, channel, behavior, cnt FROM c
 """
+
+# Click cap in arrival order, then on-time passing clicks per province over the
+# 720 one-hour windows (5 s slide) of each click; lateness is judged against
+# every click of smaller seq, passing or not.
+ON_TIME_PASSING_CLICKS_PER_PROVINCE_WINDOW_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ad_clicks),
+p AS (SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior,
+             row_number() OVER (PARTITION BY user_id, ad_id, (epoch_s + 28800) // 86400 ORDER BY seq) AS n
+      FROM d),
+c AS (SELECT province, epoch_s - epoch_s % 5 + 5 * k AS end_s, count(*) AS cnt
+      FROM p, range(1, 721) t(k)
+      WHERE n <= 100 AND (prior IS NULL OR epoch_s - epoch_s % 5 + 5 * k > prior)
+      GROUP BY ALL)
+SELECT make_timestamp(end_s * 1000000) AS window_end, province, cnt FROM c
+"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from eventide.compare import diff, duckdb_rows, spark_rows
 from eventide.functions.hashing import bitmap_offset
-from eventide.plans import payments, streams
-from eventide.streaming.microbatch import batch_handler, new_run, read_output, read_table, run_stream
+from eventide.plans import ads, logins, payments, streams, weblog
+from eventide.streaming.microbatch import (batch_handler, new_run, read_latest, read_output, read_side,
+                                           read_table, run_stream)
 
 ONE_BATCH = [
     (streams.page_views_stream, streams.ON_TIME_VIEWS_PER_HOUR_SQL),
@@ -19,6 +20,10 @@ ONE_BATCH = [
     (streams.hot_items_stream, streams.ON_TIME_TOP_ITEMS_PER_WINDOW_SQL),
     (streams.unique_visitors_bitmap_stream, streams.ON_TIME_BITMAP_VISITORS_PER_HOUR_SQL),
     (streams.match_payments_stream, payments.PAYMENT_RECEIPT_PAIRS_SQL),
+    (streams.ad_click_filter_stream, ads.PASSING_CLICKS_BY_ARRIVAL_SQL),
+    (streams.ad_clicks_by_province_stream, streams.ON_TIME_PASSING_CLICKS_PER_PROVINCE_WINDOW_SQL),
+    (streams.login_fail_pairs_stream, logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
+    (streams.hot_pages_stream, weblog.TOP_URLS_PER_WINDOW_SQL),
 ]
 
 
@@ -133,3 +138,70 @@ def test_replayed_batch_changes_nothing(spark):
     once = sorted(spark_rows(read_output(spark, run, job)))
     handle(batch.where(F.col("seq") >= 2000), 1)
     assert sorted(spark_rows(read_output(spark, run, job))) == once
+
+
+def _click_stream(spark, folder):
+    return streams.feed_stream(spark, folder, "ad_clicks", "user_id", "ad_id", "province", "city",
+                               max_files_per_trigger=1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_click_cap_over_many_batches(spark, scale):
+    """Days close between batches, so late clicks are numbered against
+    archived counters; passing clicks and warnings match the batch job."""
+    source = _base(scale)
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "ad_clicks", 8)
+    job = streams.click_cap_job()
+    run = new_run(spark, "click-cap")
+    run_stream(_click_stream(spark, folder), job, run)
+    assert diff(spark_rows(read_output(spark, run, job)),
+                duckdb_rows(source, ads.PASSING_CLICKS_BY_ARRIVAL_SQL)) == ""
+    clicks = spark.read.parquet(f"{source}/ad_clicks.parquet")
+    from eventide.sources.feeds import ad_click_events
+    expected = ads.ad_blacklist_of(ad_click_events(clicks), order="arrival")
+    assert diff(spark_rows(read_side(spark, run, job, "warnings")), spark_rows(expected)) == ""
+    archived = read_side(spark, run, job, "archive")
+    assert archived.count() > 0
+
+
+def test_clicks_by_province_over_many_batches(spark):
+    source = _base("sf0.001")
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "ad_clicks", 6)
+    job = streams.clicks_by_province_job()
+    run = new_run(spark, "clicks-by-province")
+    run_stream(_click_stream(spark, folder), job, run)
+    result = read_output(spark, run, job)
+    assert result.groupBy("window_end", "province").count().where(F.col("count") > 1).count() == 0
+    expected = duckdb_rows(source, streams.ON_TIME_PASSING_CLICKS_PER_PROVINCE_WINDOW_SQL)
+    assert diff(spark_rows(result), expected) == ""
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_adjacent_failures_over_many_batches(spark, scale):
+    source = _base(scale)
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "logins", 7)
+    job = streams.adjacent_failures_job()
+    run = new_run(spark, "adjacent-failures")
+    stream = streams.feed_stream(spark, folder, "logins", "user_id", "event_type", max_files_per_trigger=1)
+    run_stream(stream, job, run)
+    assert diff(spark_rows(read_output(spark, run, job)),
+                duckdb_rows(source, logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL)) == ""
+
+
+def test_hot_pages_over_many_batches(spark):
+    """Late requests re-rank windows already emitted; the newest ranking of
+    each window equals the batch job, and late and bad lines go aside."""
+    source = _base("sf0.001")
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "access_lines", 6)
+    job = streams.hot_pages_job()
+    run = new_run(spark, "hot-pages")
+    run_stream(streams.access_line_stream(spark, folder, 1), job, run)
+    latest = read_latest(spark, run, job, "window_end")
+    assert diff(spark_rows(latest), duckdb_rows(source, weblog.TOP_URLS_PER_WINDOW_SQL)) == ""
+    emitted = read_output(spark, run, job).select("window_end").distinct().count()
+    assert read_output(spark, run, job).count() >= latest.count() and emitted == latest.select(
+        "window_end").distinct().count()
+    assert diff(spark_rows(read_side(spark, run, job, "late")),
+                duckdb_rows(source, weblog.LATE_GET_REQUESTS_SQL)) == ""
+    assert diff(spark_rows(read_side(spark, run, job, "rejects")),
+                duckdb_rows(source, weblog.REJECTED_LINES_SQL)) == ""
