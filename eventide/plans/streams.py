@@ -24,7 +24,7 @@ from eventide.functions.timecols import micros
 from eventide.operators.ranking import top_n
 from eventide.sources.access_log import classify_lines
 from eventide.sources.feeds import read_feed_stream, typed_events
-from eventide.streaming.keyed import Chain, DailyCap, LastFailurePairs
+from eventide.streaming.keyed import Chain, CreateTimeouts, DailyCap, FailureRuns, LastFailurePairs
 from eventide.streaming.microbatch import (Where, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
 from eventide.streaming.windowed import LateWindowCounts, LateWindowDistinct, RunningWindowDistinct
@@ -125,6 +125,19 @@ def adjacent_failures_job(within="2 seconds"):
     return LastFailurePairs(is_failure, within, "login fail 2 times in 2s")
 
 
+def order_timeouts_job(within="15 minutes"):
+    """Each create as paid when its payment arrives, or timed out once event
+    time passes create + ``within``; rows below the watermark are dropped."""
+    return CreateTimeouts(StructField("order_id", LongType()), within,
+                          F.col("event_type") == "create", F.col("event_type") == "pay")
+
+
+def failure_runs_job(times: int = 3, within="5 seconds", delay="3 seconds"):
+    """Runs of ``times`` consecutive failures per user spanning less than
+    ``within``, in event-time order with a ``delay`` watermark."""
+    return FailureRuns(F.col("event_type") == "fail", times, within, delay, "login fail")
+
+
 REQUEST_TYPES = StructType([
     StructField("ip", StringType()), StructField("user_id", StringType()),
     StructField("ts", TimestampType()), StructField("method", StringType()),
@@ -232,6 +245,18 @@ def login_fail_pairs_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, run_job(spark, stream, job, "adjacent-failures"), job)
 
 
+def order_timeouts_stream(spark: SparkSession, base: str) -> DataFrame:
+    job = order_timeouts_job()
+    stream = feed_stream(spark, base, "order_events", "order_id", "event_type")
+    return read_output(spark, run_job(spark, stream, job, "order-timeouts"), job)
+
+
+def login_fail_pattern_stream(spark: SparkSession, base: str) -> DataFrame:
+    job = failure_runs_job()
+    stream = feed_stream(spark, base, "logins", "user_id", "event_type")
+    return read_output(spark, run_job(spark, stream, job, "failure-runs"), job)
+
+
 def access_line_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None):
     """Parsed log lines as a stream: request fields, seq, line and ``reason``
     (null for a valid line)."""
@@ -366,3 +391,37 @@ c AS (SELECT province, epoch_s - epoch_s % 5 + 5 * k AS end_s, count(*) AS cnt
       GROUP BY ALL)
 SELECT make_timestamp(end_s * 1000000) AS window_end, province, cnt FROM c
 """
+
+# Order events in arrival order without the late ones (below the largest
+# earlier time); per create the earliest payment at or after it.
+ON_TIME_ORDER_TIMEOUTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_events),
+k AS (SELECT * FROM (SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                            AS prior FROM d)
+      WHERE prior IS NULL OR epoch_s >= prior),
+c AS (SELECT order_id, epoch_s, seq FROM k WHERE event_type = 'create'),
+p AS (SELECT order_id, epoch_s, seq FROM k WHERE event_type = 'pay'),
+m AS (SELECT c.order_id, c.epoch_s AS ce, c.seq AS cs,
+             (SELECT min((p.epoch_s, p.seq)) FROM p WHERE p.order_id = c.order_id AND p.epoch_s >= c.epoch_s) AS nx
+      FROM c)
+SELECT order_id, CASE WHEN nx IS NOT NULL AND nx[1] - ce < 900 THEN 'paid' ELSE 'timeout' END AS status,
+       make_timestamp(ce * 1000000) AS create_ts,
+       CASE WHEN nx IS NOT NULL AND nx[1] - ce < 900 THEN make_timestamp(nx[1] * 1000000) END AS pay_ts,
+       make_timestamp((ce + 900) * 1000000) AS deadline, cs AS create_seq FROM m
+"""
+
+# Logins in arrival order without rows more than 3 s below the largest earlier
+# time; then three consecutive failures per user in (ts, seq) order within 5 s.
+ON_TIME_THREE_FAILURES_SQL = """
+WITH d AS (SELECT DISTINCT user_id, event_type, epoch_s, seq FROM logins),
+k AS (SELECT * FROM (SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                            AS prior FROM d)
+      WHERE prior IS NULL OR epoch_s >= prior - 3),
+o AS (SELECT *, coalesce(event_type = 'fail', false) AS f,
+             lag(coalesce(event_type = 'fail', false)) OVER w AS f1,
+             lag(coalesce(event_type = 'fail', false), 2) OVER w AS f2,
+             lag(epoch_s, 2) OVER w AS t2
+      FROM k WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq))
+SELECT user_id, make_timestamp(t2 * 1000000) AS first_fail_ts, make_timestamp(epoch_s * 1000000) AS last_fail_ts,
+       'login fail' AS msg, seq AS last_seq FROM o WHERE f AND f1 AND f2 AND epoch_s - t2 < 5
+"""

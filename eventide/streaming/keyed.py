@@ -12,6 +12,12 @@ archived as one more delta, so no row is numbered twice however late it is.
 a failure less than ``within`` earlier. State holds one row per user whose
 latest event is a failure; a success clears the user.
 
+:class:`CreateTimeouts` reports each order create as paid when its payment
+arrives, or as timed out once event time passes its deadline.
+
+:class:`FailureRuns` finds runs of consecutive failures in event-time order,
+judging rows once no earlier row can still arrive.
+
 :class:`Chain` feeds the main output of one job into another.
 """
 
@@ -21,7 +27,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from eventide.functions.timecols import local_day, micros, tz_offset_seconds
 
@@ -166,3 +173,128 @@ class Chain:
 
     def finish(self, state, wm):
         return self.second.finish(self._part(state, "second-"), wm)
+
+
+def _on_time(delay_us: int) -> F.Column:
+    """Rows not late: ts at least the watermark before them minus the delay."""
+    bound = F.unix_micros("prior_max") - F.lit(delay_us)
+    return F.col("prior_max").isNull() | (F.unix_micros("ts") >= bound)
+
+
+class CreateTimeouts:
+    """Per create, its earliest payment of the same key at or after it in
+    (ts, seq) order: ``paid`` if less than ``within`` later, else ``timeout``.
+
+    Rows below the watermark before them are dropped. Then a payment can only
+    be followed by rows at or above its time, so the earliest payment known
+    for a create is final: it is reported in the batch that brings it. A
+    create with none is reported as timed out once the watermark reaches its
+    deadline. State: creates still waiting, and payments at the watermark
+    (a later create at the same time may still pair with them).
+    """
+
+    def __init__(self, key: StructField, within, is_create: F.Column, is_payment: F.Column):
+        self.key = key.name
+        self.within_us = micros(within)
+        self.is_create, self.is_payment = is_create, is_payment
+        events = StructType([key, StructField("ts", TimestampType()), StructField("seq", LongType())])
+        self.state_schemas = {"creates": events, "payments": events}
+        self.output_schema = StructType([
+            key, StructField("status", StringType()), StructField("create_ts", TimestampType()),
+            StructField("pay_ts", TimestampType()), StructField("deadline", TimestampType()),
+            StructField("create_seq", LongType())])
+        self.side_schemas = {"paid": self.output_schema, "timeouts": self.output_schema}
+
+    def _report(self, creates: DataFrame, pay_ts: F.Column) -> DataFrame:
+        deadline = F.unix_micros("ts") + F.lit(self.within_us)
+        paid = pay_ts.isNotNull() & (F.unix_micros(pay_ts) < deadline)
+        return creates.select(
+            self.key, F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")).alias("status"),
+            F.col("ts").alias("create_ts"), F.when(paid, pay_ts).alias("pay_ts"),
+            F.timestamp_micros(deadline).alias("deadline"), F.col("seq").alias("create_seq"))
+
+    def _outputs(self, report: DataFrame) -> dict:
+        return {"main": report, "paid": report.where(F.col("status") == "paid"),
+                "timeouts": report.where(F.col("status") == "timeout")}
+
+    def step(self, rows, state, wm_before, wm_after):
+        kept = rows.where(_on_time(0))
+        cols = [self.key, "ts", "seq"]
+        creates = state["creates"].unionByName(kept.where(self.is_create).select(*cols))
+        pays = state["payments"].unionByName(kept.where(self.is_payment).select(*cols))
+        if wm_after is None:
+            return None, {"creates": creates, "payments": pays}
+        p = pays.select(F.col(self.key).alias("_k"), F.struct(F.col("ts"), F.col("seq")).alias("_p"))
+        first = (creates.join(p, (F.col(self.key) == F.col("_k")) & (F.col("_p.ts") >= F.col("ts")))
+                 .groupBy(*cols).agg(F.min("_p").alias("_p")))
+        found = creates.join(first, cols, "left")
+        due = F.unix_micros("ts") + F.lit(self.within_us) <= F.lit(wm_after)
+        settled = found.where(F.col("_p").isNotNull() | due)
+        waiting = found.where(F.col("_p").isNull() & ~due).select(*cols)
+        recent = pays.where(F.unix_micros("ts") >= F.lit(wm_after))
+        return self._outputs(self._report(settled, F.col("_p.ts"))), {"creates": waiting, "payments": recent}
+
+    def finish(self, state, wm):
+        return self._outputs(self._report(state["creates"], F.lit(None).cast("timestamp")))
+
+
+class FailureRuns:
+    """``times`` consecutive failures per user in (ts, seq) order with last ts
+    - first ts < ``within``: user_id, first_fail_ts, last_fail_ts, msg,
+    last_seq; runs overlap.
+
+    Rows more than ``delay`` below the watermark before them are dropped, so
+    a row at or below the watermark minus ``delay`` can no longer be preceded
+    by a new one: such rows are settled and judged, with each user's last
+    ``times - 1`` settled events as context. Rows above wait in ``pending``.
+    A user's context is dropped once its newest event is ``within`` older
+    than the settled time, since no run can reach back to it.
+    """
+
+    def __init__(self, is_failure: F.Column, times: int, within, delay, message: str):
+        self.is_failure, self.times, self.message = is_failure, times, message
+        self.within_us, self.delay_us = micros(within), micros(delay)
+        events = StructType([StructField("user_id", LongType()), StructField("fail", BooleanType()),
+                             StructField("ts", TimestampType()), StructField("seq", LongType())])
+        self.state_schemas = {"pending": events, "context": events}
+        self.output_schema = StructType([
+            StructField("user_id", LongType()), StructField("first_fail_ts", TimestampType()),
+            StructField("last_fail_ts", TimestampType()), StructField("msg", StringType()),
+            StructField("last_seq", LongType())])
+
+    def _judge(self, context: DataFrame, settled: DataFrame):
+        both = context.withColumn("_ctx", F.lit(True)).unionByName(settled.withColumn("_ctx", F.lit(False)))
+        order = Window.partitionBy("user_id").orderBy("ts", "seq")
+        k = self.times - 1
+        run = F.col("fail")
+        for i in range(1, k + 1):
+            run = run & F.coalesce(F.lag("fail", i).over(order), F.lit(False))
+        first_ts = F.lag("ts", k).over(order)
+        hits = (both.withColumn("_run", run).withColumn("_first", first_ts)
+                .where(~F.col("_ctx") & F.col("_run")
+                       & (F.unix_micros("ts") - F.unix_micros("_first") < F.lit(self.within_us))))
+        found = hits.select("user_id", F.col("_first").alias("first_fail_ts"),
+                            F.col("ts").alias("last_fail_ts"), F.lit(self.message).alias("msg"),
+                            F.col("seq").alias("last_seq"))
+        newest = Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("seq").desc())
+        tail = (both.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= k)
+                .drop("_n", "_ctx"))
+        return found, tail
+
+    def step(self, rows, state, wm_before, wm_after):
+        kept = rows.where(_on_time(self.delay_us)).select(
+            "user_id", F.coalesce(self.is_failure, F.lit(False)).alias("fail"), "ts", "seq")
+        pending = state["pending"].unionByName(kept)
+        if wm_after is None:
+            return None, {"pending": pending, "context": state["context"]}
+        settle_to = wm_after - self.delay_us
+        settled = pending.where(F.unix_micros("ts") <= F.lit(settle_to))
+        found, tail = self._judge(state["context"], settled)
+        newest = Window.partitionBy("user_id")
+        alive = F.max(F.unix_micros("ts")).over(newest) + F.lit(self.within_us) > F.lit(settle_to)
+        context = tail.withColumn("_alive", alive).where("_alive").drop("_alive")
+        return found, {"pending": pending.where(F.unix_micros("ts") > F.lit(settle_to)), "context": context}
+
+    def finish(self, state, wm):
+        found, _ = self._judge(state["context"], state["pending"])
+        return found

@@ -24,6 +24,8 @@ ONE_BATCH = [
     (streams.ad_clicks_by_province_stream, streams.ON_TIME_PASSING_CLICKS_PER_PROVINCE_WINDOW_SQL),
     (streams.login_fail_pairs_stream, logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
     (streams.hot_pages_stream, weblog.TOP_URLS_PER_WINDOW_SQL),
+    (streams.order_timeouts_stream, streams.ON_TIME_ORDER_TIMEOUTS_SQL),
+    (streams.login_fail_pattern_stream, streams.ON_TIME_THREE_FAILURES_SQL),
 ]
 
 
@@ -205,3 +207,34 @@ def test_hot_pages_over_many_batches(spark):
                 duckdb_rows(source, weblog.LATE_GET_REQUESTS_SQL)) == ""
     assert diff(spark_rows(read_side(spark, run, job, "rejects")),
                 duckdb_rows(source, weblog.REJECTED_LINES_SQL)) == ""
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_timeouts_over_many_batches(spark, scale):
+    """Payments reported as they arrive and timeouts as deadlines pass, over
+    many batches, give the same rows as one pass; paid and timed-out orders
+    are also written apart."""
+    source = _base(scale)
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "order_events", 7)
+    job = streams.order_timeouts_job()
+    run = new_run(spark, "order-timeouts")
+    stream = streams.feed_stream(spark, folder, "order_events", "order_id", "event_type",
+                                 max_files_per_trigger=1)
+    run_stream(stream, job, run)
+    result = read_output(spark, run, job)
+    assert diff(spark_rows(result), duckdb_rows(source, streams.ON_TIME_ORDER_TIMEOUTS_SQL)) == ""
+    paid, timeouts = read_side(spark, run, job, "paid"), read_side(spark, run, job, "timeouts")
+    assert paid.count() + timeouts.count() == result.count()
+    assert paid.where(F.col("status") != "paid").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_failure_runs_over_many_batches(spark, scale):
+    source = _base(scale)
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "logins", 7)
+    job = streams.failure_runs_job()
+    run = new_run(spark, "failure-runs")
+    stream = streams.feed_stream(spark, folder, "logins", "user_id", "event_type", max_files_per_trigger=1)
+    run_stream(stream, job, run)
+    assert diff(spark_rows(read_output(spark, run, job)),
+                duckdb_rows(source, streams.ON_TIME_THREE_FAILURES_SQL)) == ""
