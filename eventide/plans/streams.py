@@ -27,7 +27,8 @@ from eventide.sources.feeds import read_feed_stream, typed_events
 from eventide.streaming.keyed import Chain, CreateTimeouts, DailyCap, FailureRuns, LastFailurePairs
 from eventide.streaming.microbatch import (Where, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
-from eventide.streaming.windowed import LateWindowCounts, LateWindowDistinct, RunningWindowDistinct
+from eventide.streaming.windowed import (LateWindowCounts, LateWindowDistinct, RunningWindowDistinct,
+                                        UpsertedWindowDistinct)
 
 
 def _is_view():
@@ -92,6 +93,12 @@ def unique_visitors_bitmap_job(size="1 hour"):
     return Where(RunningWindowDistinct(StructField("offset", LongType()), size, "uv"), _is_view())
 
 
+def latest_visitor_counts_job(size="1 hour"):
+    """A table window_end, uv, last_seq of distinct bitmap offsets among views
+    per window, merged batch by batch keeping each window's newest update."""
+    return Where(UpsertedWindowDistinct(StructField("offset", LongType()), size, "uv"), _is_view())
+
+
 CLICK_TYPES = StructType([
     StructField("user_id", LongType()), StructField("ad_id", LongType()),
     StructField("province", StringType()), StructField("city", StringType()),
@@ -220,6 +227,14 @@ def unique_visitors_bitmap_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, run, job, "stored")
 
 
+def upsert_latest_visitor_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The target table after every view has been merged in."""
+    job = latest_visitor_counts_job()
+    stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior")
+    stream = stream.select(bitmap_offset("user_id").alias("offset"), "behavior", "ts", "seq")
+    return read_table(spark, run_job(spark, stream, job, "latest-visitors"), job, "target")
+
+
 def ad_click_filter_stream(spark: SparkSession, base: str) -> DataFrame:
     job = click_cap_job()
     stream = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city")
@@ -425,3 +440,14 @@ o AS (SELECT *, coalesce(event_type = 'fail', false) AS f,
 SELECT user_id, make_timestamp(t2 * 1000000) AS first_fail_ts, make_timestamp(epoch_s * 1000000) AS last_fail_ts,
        'login fail' AS msg, seq AS last_seq FROM o WHERE f AND f1 AND f2 AND epoch_s - t2 < 5
 """
+
+# Distinct bitmap offsets per hour over every view, with the largest view seq.
+LATEST_BITMAP_VISITORS_PER_HOUR_SQL = """
+WITH v AS (SELECT DISTINCT user_id, epoch_s, seq FROM user_behavior WHERE behavior = 'pv'),
+o AS (SELECT epoch_s - epoch_s % 3600 + 3600 AS end_s, seq,
+             list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''),
+                lambda x: CAST(ascii(x) AS BIGINT)), lambda h, c: (h * 61 + c) % 4294967296, 0)
+             & 536870911 AS off FROM v)
+SELECT make_timestamp(end_s * 1000000) AS window_end, count(DISTINCT off) AS uv, max(seq) AS last_seq
+FROM o GROUP BY end_s
+"""

@@ -26,6 +26,7 @@ ONE_BATCH = [
     (streams.hot_pages_stream, weblog.TOP_URLS_PER_WINDOW_SQL),
     (streams.order_timeouts_stream, streams.ON_TIME_ORDER_TIMEOUTS_SQL),
     (streams.login_fail_pattern_stream, streams.ON_TIME_THREE_FAILURES_SQL),
+    (streams.upsert_latest_visitor_counts, streams.LATEST_BITMAP_VISITORS_PER_HOUR_SQL),
 ]
 
 
@@ -68,6 +69,8 @@ MANY_BATCHES = [
     (streams.hot_items_job, ("item_id", "behavior"), streams.ON_TIME_TOP_ITEMS_PER_WINDOW_SQL, None),
     (streams.unique_visitors_bitmap_job, ("offset", "behavior"),
      streams.ON_TIME_BITMAP_VISITORS_PER_HOUR_SQL, "stored"),
+    (streams.latest_visitor_counts_job, ("offset", "behavior"),
+     streams.LATEST_BITMAP_VISITORS_PER_HOUR_SQL, "target"),
 ]
 
 
