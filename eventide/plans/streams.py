@@ -334,6 +334,113 @@ def match_payments_stream(spark: SparkSession, base: str, delay="1 day") -> Data
     return spark.read.schema(PAIR_SCHEMA).parquet(run.output)
 
 
+RECONCILED_SCHEMA = StructType(PAIR_SCHEMA.fields + [StructField("status", StringType())])
+RECONCILED_PARTS = {"matched": "matched", "unmatched_payment": "unmatched-payments",
+                    "unmatched_receipt": "unmatched-receipts"}
+
+
+def reconciled_stream(payments: DataFrame, receipts: DataFrame, before="3 seconds", after="5 seconds",
+                      delay="1 day") -> DataFrame:
+    """Every pair of a payment and a receipt (equal tx_id, receipt time in
+    [pay - before, pay + after]) as ``matched``, and every row in no pair as
+    ``unmatched_payment`` or ``unmatched_receipt``, on two streams.
+
+    Spark's full outer stream-stream join: a side's row is reported unmatched
+    once the other side's watermark (``delay`` behind its largest time) has
+    passed the row's time range, and then leaves the join state. ``delay``
+    must exceed the feeds' worst lateness, since Spark drops rows that come
+    later than their side's watermark.
+    """
+    pays = (payments.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
+            .select("order_id", F.col("tx_id").alias("p_tx"), F.col("ts").alias("pay_ts"),
+                    F.col("seq").alias("pay_seq")))
+    recs = (receipts.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
+            .select(F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts"),
+                    F.col("seq").alias("receipt_seq")))
+    lo = F.col("pay_ts") - F.expr(f"INTERVAL {micros(before)} MICROSECONDS")
+    hi = F.col("pay_ts") + F.expr(f"INTERVAL {micros(after)} MICROSECONDS")
+    cond = (F.col("p_tx") == F.col("r_tx")) & (F.col("receipt_ts") >= lo) & (F.col("receipt_ts") <= hi)
+    joined = pays.join(recs, cond, "full_outer")
+    status = (F.when(F.col("pay_seq").isNull(), F.lit("unmatched_receipt"))
+              .when(F.col("receipt_seq").isNull(), F.lit("unmatched_payment"))
+              .otherwise(F.lit("matched")))
+    return joined.select(
+        "order_id", F.coalesce("p_tx", "r_tx").alias("tx_id"), "pay_ts", "pay_seq", "pay_channel",
+        "receipt_ts", "receipt_seq", status.alias("status"))
+
+
+def _write_reconciled(folder: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for status, part in RECONCILED_PARTS.items():
+                (batch.where(F.col("status") == status).write.mode("overwrite")
+                 .parquet(f"{folder}/{part}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+    return write
+
+
+def _join_state(spark: SparkSession, checkpoint: str, side: str) -> DataFrame:
+    """Rows one side of a stream-stream join still holds, from Spark's state
+    data source."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    op = (meta.where(F.lower("operatorName").contains("join")).select("operatorId")
+          .distinct().first()["operatorId"])
+    held = (spark.read.format("statestore").option("operatorId", op).option("joinSide", side)
+            .load(checkpoint))
+    return held.select("value.*")
+
+
+def release_unmatched(spark: SparkSession, checkpoint: str, folder: str) -> None:
+    """Ends a bounded run: rows still held by the join that are in no matched
+    pair are written as unmatched. Their range would pass only once later
+    rows moved the watermarks, and a bounded input has none."""
+    matched = spark.read.schema(RECONCILED_SCHEMA).parquet(f"{folder}/{RECONCILED_PARTS['matched']}")
+    pays = (_join_state(spark, checkpoint, "left")
+            .join(matched.select("pay_seq"), "pay_seq", "left_anti")
+            .select("order_id", F.col("p_tx").alias("tx_id"), "pay_ts", "pay_seq",
+                    F.lit(None).cast("string").alias("pay_channel"),
+                    F.lit(None).cast("timestamp").alias("receipt_ts"),
+                    F.lit(None).cast("long").alias("receipt_seq"),
+                    F.lit("unmatched_payment").alias("status")))
+    recs = (_join_state(spark, checkpoint, "right")
+            .join(matched.select("receipt_seq"), "receipt_seq", "left_anti")
+            .select(F.lit(None).cast("long").alias("order_id"), F.col("r_tx").alias("tx_id"),
+                    F.lit(None).cast("timestamp").alias("pay_ts"), F.lit(None).cast("long").alias("pay_seq"),
+                    "pay_channel", "receipt_ts", "receipt_seq", F.lit("unmatched_receipt").alias("status")))
+    _write_reconciled(folder)(pays.unionByName(recs), END_OF_INPUT)
+
+
+END_OF_INPUT = 1 << 62
+
+
+def run_reconciliation(spark: SparkSession, payments: DataFrame, receipts: DataFrame, run,
+                       delay="1 day") -> DataFrame:
+    """Runs the reconciliation over what both streams hold now, releases the
+    rows still waiting, and returns matched and unmatched rows together."""
+    query = (reconciled_stream(payments, receipts, delay=delay).writeStream
+             .foreachBatch(_write_reconciled(run.output))
+             .option("checkpointLocation", run.checkpoint)
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    release_unmatched(spark, run.checkpoint, run.output)
+    parts = [spark.read.schema(RECONCILED_SCHEMA).parquet(f"{run.output}/{part}")
+             .select(*RECONCILED_SCHEMA.fieldNames()) for part in RECONCILED_PARTS.values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def reconcile_payments_stream(spark: SparkSession, base: str, delay="1 day") -> DataFrame:
+    """Matched pairs and unmatched payments and receipts, written to separate
+    folders as the stream goes."""
+    orders = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id")
+    payments = orders.where(F.col("event_type") == "pay")
+    receipts = feed_stream(spark, base, "receipts", "tx_id", "pay_channel")
+    return run_reconciliation(spark, payments, receipts, new_run(spark, "reconciliation"), delay)
+
+
 # DuckDB statements of the same results, used to test the jobs ------------------
 
 # One row per delivery, each with ``prior``: the largest epoch second among all

@@ -27,6 +27,7 @@ ONE_BATCH = [
     (streams.order_timeouts_stream, streams.ON_TIME_ORDER_TIMEOUTS_SQL),
     (streams.login_fail_pattern_stream, streams.ON_TIME_THREE_FAILURES_SQL),
     (streams.upsert_latest_visitor_counts, streams.LATEST_BITMAP_VISITORS_PER_HOUR_SQL),
+    (streams.reconcile_payments_stream, payments.RECONCILED_PAYMENTS_SQL),
 ]
 
 
@@ -241,3 +242,20 @@ def test_failure_runs_over_many_batches(spark, scale):
     run_stream(stream, job, run)
     assert diff(spark_rows(read_output(spark, run, job)),
                 duckdb_rows(source, streams.ON_TIME_THREE_FAILURES_SQL)) == ""
+
+
+def test_reconciliation_over_many_batches(spark):
+    """Both feeds arrive file by file; pairs and rows whose range has passed
+    come out batch by batch, the rest when the input ends."""
+    source = _base("sf0.001")
+    folder = tempfile.mkdtemp(prefix="eventide-feed-")
+    split_feed(source, folder, "order_events", 5)
+    split_feed(source, folder, "receipts", 5)
+    orders = streams.feed_stream(spark, folder, "order_events", "order_id", "event_type", "tx_id",
+                                 max_files_per_trigger=1)
+    receipts = streams.feed_stream(spark, folder, "receipts", "tx_id", "pay_channel", max_files_per_trigger=1)
+    run = new_run(spark, "reconciliation")
+    result = streams.run_reconciliation(spark, orders.where(F.col("event_type") == "pay"), receipts, run)
+    assert diff(spark_rows(result), duckdb_rows(source, payments.RECONCILED_PAYMENTS_SQL)) == ""
+    unmatched = spark.read.parquet(f"{run.output}/unmatched-receipts")
+    assert unmatched.select("batch").distinct().count() > 1
