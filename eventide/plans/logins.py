@@ -27,7 +27,7 @@ def _attempts(logins: DataFrame) -> DataFrame:
     return deliveries(logins.select("user_id", "event_type", "ts", "seq"))
 
 
-def _seconds_text(within) -> str:
+def seconds_text(within) -> str:
     value = micros(within) / 1_000_000
     return f"{int(value)}" if value == int(value) else f"{value:g}"
 
@@ -47,7 +47,7 @@ def login_fail_bursts_of(logins: DataFrame, min_fails: int = 2, within="2 second
         episodes = failure_episodes(rows, "user_id", _fail(), within, min_fails, "arrival", "wm", delay)
     else:
         episodes = failure_episodes(rows, "user_id", _fail(), within, min_fails, "time")
-    msg = F.format_string(f"login fail in {_seconds_text(within)}s for %d times.", F.col("fail_count"))
+    msg = F.format_string(f"login fail in {seconds_text(within)}s for %d times.", F.col("fail_count"))
     return episodes.select(F.col("key").alias("user_id"),
                            from_micros(F.col("first_us")).alias("first_fail_ts"),
                            from_micros(F.col("last_us")).alias("last_fail_ts"),
@@ -65,7 +65,7 @@ def login_fail_pairs_of(logins: DataFrame, within="2 seconds", order: str = "tim
                                strict_bound=True)
     else:
         hits = strict_sequence(rows, "user_id", [_fail(), _fail()], within)
-    msg = f"login fail 2 times in {_seconds_text(within)}s"
+    msg = f"login fail 2 times in {seconds_text(within)}s"
     return hits.select("user_id", F.col("first_ts").alias("first_fail_ts"),
                        F.col("ts").alias("last_fail_ts"), F.lit(msg).alias("msg"), "seq")
 

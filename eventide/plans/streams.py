@@ -22,9 +22,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from eventide.functions.hashing import bitmap_offset
 from eventide.functions.timecols import micros
 from eventide.operators.ranking import top_n
+from eventide.plans.logins import FAILURE_BURSTS_SQL, seconds_text
 from eventide.sources.access_log import classify_lines
 from eventide.sources.feeds import read_feed_stream, typed_events
-from eventide.streaming.keyed import Chain, CreateTimeouts, DailyCap, FailureRuns, LastFailurePairs
+from eventide.streaming.keyed import (Chain, CreateTimeouts, DailyCap, FailureEpisodes, FailureRuns,
+                                     LastFailurePairs)
 from eventide.streaming.microbatch import (Where, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
 from eventide.streaming.windowed import (LateWindowCounts, LateWindowDistinct, RunningWindowDistinct,
@@ -145,6 +147,15 @@ def failure_runs_job(times: int = 3, within="5 seconds", delay="3 seconds"):
     return FailureRuns(F.col("event_type") == "fail", times, within, delay, "login fail")
 
 
+def failure_bursts_job(min_fails: int = 2, within="2 seconds", delay="3 seconds"):
+    """Failure bursts per user (episodes of ``within`` opened by a failure,
+    cancelled by a success) in event-time order with a ``delay`` watermark,
+    each reported once it can change no more."""
+    def message(count):
+        return F.format_string(f"login fail in {seconds_text(within)}s for %d times.", count)
+    return FailureEpisodes(F.col("event_type") == "fail", within, delay, min_fails, message)
+
+
 REQUEST_TYPES = StructType([
     StructField("ip", StringType()), StructField("user_id", StringType()),
     StructField("ts", TimestampType()), StructField("method", StringType()),
@@ -266,6 +277,12 @@ def order_timeouts_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, run_job(spark, stream, job, "order-timeouts"), job)
 
 
+def login_fail_bursts_stream(spark: SparkSession, base: str) -> DataFrame:
+    job = failure_bursts_job()
+    stream = feed_stream(spark, base, "logins", "user_id", "event_type")
+    return read_output(spark, run_job(spark, stream, job, "failure-bursts"), job)
+
+
 def login_fail_pattern_stream(spark: SparkSession, base: str) -> DataFrame:
     job = failure_runs_job()
     stream = feed_stream(spark, base, "logins", "user_id", "event_type")
@@ -558,3 +575,12 @@ o AS (SELECT epoch_s - epoch_s % 3600 + 3600 AS end_s, seq,
 SELECT make_timestamp(end_s * 1000000) AS window_end, count(DISTINCT off) AS uv, max(seq) AS last_seq
 FROM o GROUP BY end_s
 """
+
+# Logins without rows more than 3 s below the largest earlier time, then the
+# burst episodes of the batch statement over what is left.
+_ON_TIME_LOGINS = """a AS (SELECT user_id, event_type, epoch_s, seq FROM (
+        SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+        FROM (SELECT DISTINCT user_id, event_type, epoch_s, seq FROM logins))
+      WHERE prior IS NULL OR epoch_s >= prior - 3)"""
+ON_TIME_FAILURE_BURSTS_SQL = FAILURE_BURSTS_SQL.replace(
+    "a AS (SELECT DISTINCT user_id, event_type, epoch_s, seq FROM logins)", _ON_TIME_LOGINS, 1)

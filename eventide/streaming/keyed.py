@@ -298,3 +298,60 @@ class FailureRuns:
     def finish(self, state, wm):
         found, _ = self._judge(state["context"], state["pending"])
         return found
+
+
+class FailureEpisodes:
+    """Failure-burst episodes per user in event-time order with a ``delay``
+    watermark: user_id, first_fail_ts, last_fail_ts, fail_count, msg,
+    first_seq for each episode with at least ``min_count`` failures.
+
+    Rows more than ``delay`` below the watermark before them are dropped; the
+    rest settle once the watermark minus ``delay`` reaches them, and no row
+    can come before a settled one any more. Each batch scans the settled rows
+    with the rows of each user's still open episode (from its first failure
+    on); an episode whose deadline lies below the settled time can gain no
+    row and is reported. State: unsettled rows, and the open episodes' rows,
+    which span at most ``within``.
+    """
+
+    def __init__(self, is_failure: F.Column, within, delay, min_count: int, message):
+        self.is_failure, self.min_count, self.message = is_failure, min_count, message
+        self.within, self.within_us, self.delay_us = within, micros(within), micros(delay)
+        events = StructType([StructField("user_id", LongType()), StructField("fail", BooleanType()),
+                             StructField("ts", TimestampType()), StructField("seq", LongType())])
+        self.state_schemas = {"pending": events, "context": events}
+        self.output_schema = StructType([
+            StructField("user_id", LongType()), StructField("first_fail_ts", TimestampType()),
+            StructField("last_fail_ts", TimestampType()), StructField("fail_count", LongType()),
+            StructField("msg", StringType()), StructField("first_seq", LongType())])
+
+    def _episodes(self, rows: DataFrame) -> DataFrame:
+        from eventide.operators.episodes import failure_episodes
+
+        return failure_episodes(rows, "user_id", F.col("fail"), self.within, 1, "time")
+
+    def _report(self, episodes: DataFrame) -> DataFrame:
+        return episodes.where(F.col("fail_count") >= self.min_count).select(
+            F.col("key").alias("user_id"), F.timestamp_micros("first_us").alias("first_fail_ts"),
+            F.timestamp_micros("last_us").alias("last_fail_ts"), "fail_count",
+            self.message(F.col("fail_count")).alias("msg"), "first_seq")
+
+    def step(self, rows, state, wm_before, wm_after):
+        kept = rows.where(_on_time(self.delay_us)).select(
+            "user_id", F.coalesce(self.is_failure, F.lit(False)).alias("fail"), "ts", "seq")
+        pending = state["pending"].unionByName(kept)
+        if wm_after is None:
+            return None, {"pending": pending, "context": state["context"]}
+        settle_to = wm_after - self.delay_us
+        scanned = state["context"].unionByName(pending.where(F.unix_micros("ts") <= F.lit(settle_to)))
+        episodes = self._episodes(scanned)
+        closed = F.col("first_us") + F.lit(self.within_us) < F.lit(settle_to)
+        still_open = episodes.where(~closed).select(F.col("key").alias("user_id"), "first_us", "first_seq")
+        t = F.unix_micros("ts")
+        from_first = (t > F.col("first_us")) | ((t == F.col("first_us")) & (F.col("seq") >= F.col("first_seq")))
+        context = scanned.join(still_open, "user_id").where(from_first).drop("first_us", "first_seq")
+        return self._report(episodes.where(closed)), {
+            "pending": pending.where(F.unix_micros("ts") > F.lit(settle_to)), "context": context}
+
+    def finish(self, state, wm):
+        return self._report(self._episodes(state["context"].unionByName(state["pending"])))

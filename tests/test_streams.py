@@ -28,6 +28,7 @@ ONE_BATCH = [
     (streams.login_fail_pattern_stream, streams.ON_TIME_THREE_FAILURES_SQL),
     (streams.upsert_latest_visitor_counts, streams.LATEST_BITMAP_VISITORS_PER_HOUR_SQL),
     (streams.reconcile_payments_stream, payments.RECONCILED_PAYMENTS_SQL),
+    (streams.login_fail_bursts_stream, streams.ON_TIME_FAILURE_BURSTS_SQL),
 ]
 
 
@@ -259,3 +260,17 @@ def test_reconciliation_over_many_batches(spark):
     assert diff(spark_rows(result), duckdb_rows(source, payments.RECONCILED_PAYMENTS_SQL)) == ""
     unmatched = spark.read.parquet(f"{run.output}/unmatched-receipts")
     assert unmatched.select("batch").distinct().count() > 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_failure_bursts_over_many_batches(spark, scale):
+    """Episodes open across batch boundaries carry their rows over and are
+    reported once, when they can change no more."""
+    source = _base(scale)
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "logins", 7)
+    job = streams.failure_bursts_job()
+    run = new_run(spark, "failure-bursts")
+    stream = streams.feed_stream(spark, folder, "logins", "user_id", "event_type", max_files_per_trigger=1)
+    run_stream(stream, job, run)
+    assert diff(spark_rows(read_output(spark, run, job)),
+                duckdb_rows(source, streams.ON_TIME_FAILURE_BURSTS_SQL)) == ""
