@@ -52,10 +52,20 @@ def order_payment_status_of(orders: DataFrame, within=WITHIN) -> DataFrame:
     from its earliest create and earliest payment (ties to the smaller seq)."""
     rows = deliveries(orders.where(F.col("event_type").isin("create", "pay"))
                       .select("order_id", "event_type", "tx_id", "ts", "seq"))
+    return order_outcomes(first_create_and_payment(rows), within)
+
+
+def first_create_and_payment(rows: DataFrame) -> DataFrame:
+    """order_id, c (earliest create ts), p (earliest payment as ts, seq,
+    tx_id) per order, from rows of creates and payments."""
     is_create = F.col("event_type") == "create"
-    per_order = rows.groupBy("order_id").agg(
+    return rows.groupBy("order_id").agg(
         F.min(F.when(is_create, F.col("ts"))).alias("c"),
         F.min(F.when(~is_create, F.struct("ts", "seq", "tx_id"))).alias("p"))
+
+
+def order_outcomes(per_order: DataFrame, within=WITHIN) -> DataFrame:
+    """order_id, status, create_ts, pay_ts, tx_id, deadline from c and p."""
     c, p = F.col("c"), F.col("p.ts")
     deadline = from_micros(F.unix_micros(c) + F.lit(micros(within)))
     status = (F.when(c.isNull() | (p.isNotNull() & (p < c)), F.lit("pay_without_create"))

@@ -25,8 +25,9 @@ from eventide.operators.ranking import top_n
 from eventide.plans.logins import FAILURE_BURSTS_SQL, seconds_text
 from eventide.sources.access_log import classify_lines
 from eventide.sources.feeds import read_feed_stream, typed_events
+from eventide.plans.payments import first_create_and_payment, order_outcomes
 from eventide.streaming.keyed import (Chain, CreateTimeouts, DailyCap, FailureEpisodes, FailureRuns,
-                                     LastFailurePairs)
+                                     LastFailurePairs, OrderOutcomes)
 from eventide.streaming.microbatch import (Where, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
 from eventide.streaming.windowed import (LateWindowCounts, LateWindowDistinct, RunningWindowDistinct,
@@ -141,6 +142,12 @@ def order_timeouts_job(within="15 minutes"):
                           F.col("event_type") == "create", F.col("event_type") == "pay")
 
 
+def order_status_job(within="15 minutes", grace="1 day"):
+    """One outcome per order, reported once event time passes its deadline
+    plus ``grace``; rows arriving for a reported order are set aside."""
+    return OrderOutcomes(within, grace, order_outcomes, first_create_and_payment)
+
+
 def failure_runs_job(times: int = 3, within="5 seconds", delay="3 seconds"):
     """Runs of ``times`` consecutive failures per user spanning less than
     ``within``, in event-time order with a ``delay`` watermark."""
@@ -277,6 +284,12 @@ def order_timeouts_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, run_job(spark, stream, job, "order-timeouts"), job)
 
 
+def order_payment_status_stream(spark: SparkSession, base: str) -> DataFrame:
+    job = order_status_job()
+    stream = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id")
+    return read_output(spark, run_job(spark, stream, job, "order-status"), job)
+
+
 def login_fail_bursts_stream(spark: SparkSession, base: str) -> DataFrame:
     job = failure_bursts_job()
     stream = feed_stream(spark, base, "logins", "user_id", "event_type")

@@ -274,3 +274,51 @@ def test_failure_bursts_over_many_batches(spark, scale):
     run_stream(stream, job, run)
     assert diff(spark_rows(read_output(spark, run, job)),
                 duckdb_rows(source, streams.ON_TIME_FAILURE_BURSTS_SQL)) == ""
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_status_over_many_batches(spark, scale):
+    """One outcome per order; outcomes equal the batch job over every row
+    except those that came after their order was reported."""
+    from eventide.sources.feeds import order_events
+
+    source = _base(scale)
+    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "order_events", 7)
+    job = streams.order_status_job()
+    run = new_run(spark, "order-status")
+    stream = streams.feed_stream(spark, folder, "order_events", "order_id", "event_type", "tx_id",
+                                 max_files_per_trigger=1)
+    run_stream(stream, job, run)
+    result = read_output(spark, run, job)
+    assert result.groupBy("order_id").count().where(F.col("count") > 1).count() == 0
+    too_late = read_side(spark, run, job, "too_late").select("seq")
+    rows = order_events(spark.read.parquet(f"{source}/order_events.parquet")).join(too_late, "seq", "left_anti")
+    assert diff(spark_rows(result), spark_rows(payments.order_payment_status_of(rows))) == ""
+    parts = sum(read_side(spark, run, job, s).count() for s in job.side_schemas if s in job.STATUSES)
+    assert parts == result.count()
+
+
+def test_order_status_sets_aside_rows_after_release(spark):
+    """Made-up orders: order 1 is reported when event time passes its
+    deadline plus the grace; its payment arriving afterwards is set aside."""
+    from datetime import datetime
+
+    schema = "order_id long, event_type string, tx_id string, ts timestamp, seq long"
+    t0 = datetime(2025, 6, 2, 0, 0, 0)
+    batches = [
+        [(1, "create", None, t0, 1), (2, "create", None, datetime(2025, 6, 2, 0, 30), 2)],
+        [(2, "pay", "tx2", datetime(2025, 6, 2, 0, 35), 3), (3, "pay", "tx3", datetime(2025, 6, 2, 1, 0), 4),
+         (9, "other", None, datetime(2025, 6, 2, 1, 0), 5)],
+        [(4, "create", None, datetime(2025, 6, 2, 2, 0), 6)],
+        [(1, "pay", "tx1", t0, 7)],
+    ]
+    job = streams.order_status_job(grace="1 hour")
+    run = new_run(spark, "order-status-rows")
+    handle = batch_handler(run, job)
+    for i, rows in enumerate(batches):
+        handle(spark.createDataFrame(rows, schema), i)
+    from eventide.streaming.microbatch import finish
+    finish(spark, run, job)
+    got = {r["order_id"]: r["status"] for r in read_output(spark, run, job).collect()}
+    assert got == {1: "timeout", 2: "paid", 3: "pay_without_create", 4: "timeout"}
+    assert [r["seq"] for r in read_side(spark, run, job, "too_late").collect()] == [7]
