@@ -120,8 +120,8 @@ def letters_hash(text: Column) -> Column:
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Host and outcome of each page. A page is bad (1) if most labelled documents
     with the text of its article are toxic or of low quality; null without labels."""
-    article = F.regexp_extract("html", r"(?s)</h1>(.*?)(</article>|<footer|$)", 1)
-    letters = F.regexp_replace(article, "<[^>]*>|&#?[A-Za-z0-9]+;", "")
+    article = F.substring_index(F.substring_index(F.substring_index("html", "</h1>", -1), "</article>", 1), "<footer", 1)
+    letters = F.regexp_replace(article, "<[^>]*+>|&#?[A-Za-z0-9]++;", "")
     labelled = documents.select("doc_id", letters_hash(F.col("text")).alias("__text")).join(labels, "doc_id")
     bad = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).otherwise(0)
     texts = labelled.groupBy("__text").agg(F.round(F.avg(bad)).cast("int").alias("bad"))
