@@ -214,3 +214,13 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     size: Column = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return out.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remaining_text(kept: Column | str) -> Column:
+    """`kept` as text, without the halves of characters that a cut went through."""
+
+    @F.pandas_udf("string")
+    def decode(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda raw: bytes(raw).decode("utf-8", "ignore"))
+
+    return decode(kept)
