@@ -31,6 +31,8 @@ SAMPLE_REACH = REPEAT_BYTES - GRAM_BYTES + 1
 HALF_REACH = (SAMPLE_REACH - 1) // 2
 INNER_BYTES = REPEAT_BYTES - HALF_REACH
 PIECE_STARTS = 16
+# Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
+PACKED_BYTES = 1 << 14
 
 BYTE_CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 JOIN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -78,10 +80,17 @@ def whole_names(hashes: Hashes, first: np.ndarray, last: np.ndarray, sample: np.
     return joined(joined(name, (last - first).astype(np.uint64)), (sample - first).astype(np.uint64))
 
 
-def stretches(raw: bytes) -> tuple[np.ndarray, ...]:
-    """First and last start, sample, name of the inner part, and name of the whole of each stretch of a text."""
-    if len(raw) < REPEAT_BYTES:
-        return (np.empty(0, np.int64),) * 5
+def changes(starts: np.ndarray, *names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of consecutive starts with equal names."""
+    new = starts[1:] != starts[:-1] + 1
+    for name in names:
+        new |= name[1:] != name[:-1]
+    first = np.flatnonzero(np.concatenate(([True], new)))
+    return first, np.append(first[1:], len(starts)) - 1
+
+
+def stretches(raw: bytes, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches of the strings at `starts`: first and last start, sample, name of the inner part and of the whole."""
     hashes = Hashes(raw)
     grams = hashes.of[GRAM_BYTES]
     # Upper half: the hash. Lower half: the place, counted down, so that the last of equal grams is taken.
@@ -94,11 +103,10 @@ def stretches(raw: bytes) -> tuple[np.ndarray, ...]:
     if rest:
         least = np.minimum(least[:-rest], least[rest:])
     sample = (np.uint64(0xFFFFFFFF) - (least & np.uint64(0xFFFFFFFF))).astype(np.int64)
-    early = sample - np.arange(len(sample)) >= HALF_REACH
-    name = 2 * sample + early
-    first = np.flatnonzero(np.concatenate(([True], name[1:] != name[:-1])))
-    last = np.append(first[1:], len(name)) - 1
-    at, before = sample[first], early[first]
+    sample = sample[starts]
+    early = sample - starts >= HALF_REACH
+    begin, end = changes(starts, sample, early)
+    first, last, at, before = starts[begin], starts[end], sample[begin], early[begin]
     inner = joined(hashes.at(at - HALF_REACH * before, INNER_BYTES), before.astype(np.uint64))
     return first, last, at, inner.view(np.int64), whole_names(hashes, first, last, at).view(np.int64)
 
@@ -107,38 +115,68 @@ def as_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def name_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [stretches(as_bytes(t)) for t in batch["text"]]
-        if found:
-            first, last, sample, inner, whole = map(np.concatenate, zip(*found))
-            yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found]),
-                                "first": first, "last": last, "sample": sample, "inner": inner, "whole": whole})
+def packs(rows: Iterator[tuple[int, bytes, list]]) -> Iterator[list[tuple[int, bytes, list]]]:
+    """(row, bytes, places) in lists of about PACKED_BYTES, without those too short to hold a string."""
+    pack, size = [], 0
+    for row in rows:
+        if len(row[1]) >= REPEAT_BYTES:
+            pack.append(row)
+            size += len(row[1])
+        if size >= PACKED_BYTES:
+            yield pack
+            pack, size = [], 0
+    if pack:
+        yield pack
 
 
-def pieces(raw: bytes, places: list[dict]) -> pd.DataFrame:
-    """The given stretches of a text in pieces of PIECE_STARTS starts, counted from the sample."""
-    hashes = Hashes(raw)
-    start = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places])
-    sample = np.repeat([p["sample"] for p in places], [p["last"] - p["first"] + 1 for p in places])
-    piece = (sample - start) // PIECE_STARTS
-    begin = np.flatnonzero(np.concatenate(([True], (piece[1:] != piece[:-1]) | (sample[1:] != sample[:-1])
-                                           | (start[1:] != start[:-1] + 1))))
-    end = np.append(begin[1:], len(start))
-    first, last, at = start[begin], start[end - 1], sample[begin]
+def name_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for pack in packs((row, as_bytes(text), []) for row, text in zip(batch["row"], batch["text"])):
+            sizes = np.array([len(raw) for _, raw, _ in pack])
+            begin = np.cumsum(sizes) - sizes
+            starts = np.concatenate([np.arange(a, a + n - REPEAT_BYTES + 1) for a, n in zip(begin, sizes)])
+            first, last, sample, inner, whole = stretches(b"".join(raw for _, raw, _ in pack), starts)
+            text = np.searchsorted(begin, first, "right") - 1
+            yield pd.DataFrame({"row": np.array([row for row, _, _ in pack])[text], "first": first - begin[text],
+                                "last": last - begin[text], "sample": sample - begin[text], "inner": inner, "whole": whole})
+
+
+def pieces(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray) -> dict[str, np.ndarray | list]:
+    """The given stretches in pieces of PIECE_STARTS starts, counted from the sample; `of` tells the stretch."""
+    hashes, count = Hashes(raw), last - first + 1
+    of = np.repeat(np.arange(len(first)), count)
+    start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+    piece = (sample[of] - start) // PIECE_STARTS
+    begin, end = changes(start, piece, of)
+    low, high, at, number = start[begin], start[end], sample[of[begin]], piece[begin]
     # Every string of a piece contains the bytes from its latest possible start to its earliest possible end.
-    inner = hashes.at(at - piece[begin] * PIECE_STARTS, REPEAT_BYTES - PIECE_STARTS + 1)
+    inner = joined(hashes.at(at - number * PIECE_STARTS, REPEAT_BYTES - PIECE_STARTS + 1), number.astype(np.uint64))
     strings = hashes.at(start, REPEAT_BYTES).view(np.int64)
-    return pd.DataFrame({
-        "first": first, "last": last, "inner": joined(inner, piece[begin].astype(np.uint64)).view(np.int64),
-        "whole": whole_names(hashes, first, last, at).view(np.int64),
-        "strings": [strings[a:b] for a, b in zip(begin, end)]})
+    return {"of": of[begin], "first": low, "last": high, "inner": inner.view(np.int64),
+            "whole": whole_names(hashes, low, high, at).view(np.int64),
+            "strings": [strings[a:b + 1] for a, b in zip(begin, end)]}
 
 
 def name_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces of the given stretches. Only the bytes under them are hashed, put together from many texts."""
     for batch in batches:
-        for row, text, places in zip(batch["row"], batch["text"], batch["places"]):
-            yield pieces(as_bytes(text), places).assign(row=row)
+        for pack in packs((row, b"".join(raw[a:b] for a, b in runs(places)), [runs(places), places]) for row, raw, places
+                          in zip(batch["row"], map(as_bytes, batch["text"]), batch["places"])):
+            rows, shifts, found, begin = [], [], [], 0
+            for row, under, (spans, places) in pack:
+                edges = np.array(spans)
+                sizes = edges[:, 1] - edges[:, 0]
+                own = np.array([(p["first"], p["last"], p["sample"]) for p in places])
+                span = np.searchsorted(edges[:, 0], own[:, 0], "right") - 1
+                shifts.append((begin + np.cumsum(sizes) - sizes - edges[:, 0])[span])
+                found.append(own + shifts[-1][:, None])
+                rows += [row] * len(own)
+                begin += len(under)
+            named = pieces(b"".join(under for _, under, _ in pack), *np.concatenate(found).T)
+            of = named.pop("of")
+            shift = np.concatenate(shifts)[of]
+            yield pd.DataFrame(named | {"row": np.array(rows)[of], "first": named["first"] - shift,
+                                        "last": named["last"] - shift})
 
 
 def runs(places: np.ndarray | None) -> list[tuple[int, int]]:
