@@ -84,11 +84,12 @@ def sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     return kept.mapInPandas(sketch, schema)
 
 
-def candidate_groups(nodes: DataFrame) -> DataFrame:
+def candidate_groups(found: DataFrame) -> DataFrame:
     """node and root of the nodes that meet another in a band, directly or through others."""
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(banded.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    banded = found.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return connected_components(banded.join(shared.select("band", "first"), "band").where("node != first").select(
+        F.col("node").alias("a"), F.col("first").alias("b")))
 
 
 def linked(sets: list[np.ndarray], others: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -147,8 +148,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recal
     bands, rows = choose_bands(similarity, recall)
     found = checkpointed(sketches(docs, bands, rows))
     nodes = found.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
-    distinct = found.join(nodes.select("node", F.col("least").alias("doc_id")), ["node", "doc_id"], "left_semi")
-    groups = candidate_groups(distinct.select("node", "bands").dropDuplicates(["node"]))
+    groups = candidate_groups(found)
 
     # Each group is cut into blocks, and each pair of blocks is one unit of work.
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / NODES_PER_BLOCK).cast("int").alias("blocks"))
