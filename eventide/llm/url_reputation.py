@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read_table
+from eventide.llm.tables import checkpointed, read_table
 
 # (verdict, host, path): fits the host, its subdomains and paths that start so.
 URL_RULES = (
@@ -82,8 +82,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     `outcomes` has `host` and `bad` (1 or 0, null for pages without a label).
     Hosts without labels take after their domain. An empty table gives none.
     """
-    hosts = with_domains(outcomes.groupBy("host").agg(
-        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad")))
+    # Written once: each level below reads these counts several times.
+    hosts = checkpointed(with_domains(outcomes.groupBy("host").agg(
+        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
