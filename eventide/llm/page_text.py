@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import read_table
 
 TRAINING_PAGES = 300
-PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 256, 32, 16
+PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 512, 32, 16
 FEATURES = PATH_BUCKETS + WORD_BUCKETS + 2
-EPOCHS, LAYOUTS_PER_PAGE, BATCH_PAGES, LEARNING_RATE = 6, 3, 32, 0.02
+TRAINING_LAYOUTS = 1500
+EPOCHS, BATCH_PAGES, LEARNING_RATE = 6, 32, 0.02
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
@@ -68,6 +69,8 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.end_block()
+            if any(t == "p" for t, _ in self.open[-3:]):  # a paragraph ends where the next block begins
+                self.close_tag("p")
         if tag in VOID:
             return
         if tag in CLOSES_ITSELF and any(t == tag for t, _ in self.open[-3:]):
@@ -234,22 +237,23 @@ def other_layouts(pages: list[list], rng: np.random.Generator) -> Iterator[tuple
     """
     texts = [[text for path, text in page if "article" in path or "main" in path] for page in pages]
     texts = [t for t in texts if t]
-    for own in [t for t in texts for _ in range(LAYOUTS_PER_PAGE)]:
-        around = ("html", "body", *path_of(["", "div", "div.page", "div.wrapper", "div.container"][rng.integers(5)]))
+    for number in range(TRAINING_LAYOUTS if texts else 0):
+        own = texts[number % len(texts)]
+        around = (*(("html", "body") if rng.random() < 0.8 else ()), *path_of(["", "div", "div.page", "div.wrapper", "div.container"][rng.integers(5)]))
         inside = around + path_of(ARTICLE_NAMES[rng.integers(len(ARTICLE_NAMES))])
         article = [((*inside, "h1" if i == 0 else "p"), text, 1) for i, text in enumerate(own[:40])]
         before, after = [], []
         for part in rng.permutation(list(OTHER_PARTS))[:rng.integers(2, 8)]:
             names = path_of(OTHER_PARTS[part][rng.integers(len(OTHER_PARTS[part]))])
-            within = part in ("comments", "advert", "form", "sidebar", "notice") and rng.random() < 0.4
+            within = part in ("comments", "advert", "form", "sidebar", "notice") and rng.random() < 0.6
             lines = []
             for _ in range(rng.integers(1, 7)):
                 words = texts[rng.integers(len(texts))][-1].split()
                 words = words[:rng.integers(1, 9)] if part in ("menu", "form") or rng.random() < 0.4 else words
                 tail = ("p",) if rng.random() < 0.4 else ()
                 lines.append(((*(inside if within else around), *names, *tail), " ".join(words), 0))
-            if within and rng.random() < 0.5:
-                at = rng.integers(1, len(article) + 1)
+            if within and rng.random() < 0.8:
+                at = len(article) if rng.random() < 0.5 else rng.integers(1, len(article) + 1)
                 article[at:at] = lines
             elif part in ("menu", "header") or (part not in ("footer", "comments") and rng.random() < 0.5):
                 before += lines
