@@ -4,7 +4,7 @@ users per channel."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import local_day
@@ -83,3 +83,52 @@ USERS_PER_DAY_AND_CHANNEL_SQL = """
 SELECT CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS day, channel, count(DISTINCT user_id) AS users
 FROM (SELECT DISTINCT user_id, channel, epoch_ms, seq FROM app_events) GROUP BY ALL
 """
+
+
+FUNNEL = (("view", "viewed"), ("download", "downloaded"), ("install", "installed"), ("uninstall", "uninstalled"))
+
+
+def channel_funnel_daily_of(events: DataFrame) -> DataFrame:
+    """Per day and channel, the users that reach each stage of :data:`FUNNEL` in order.
+
+    One running maximum per stage over a user's events of the day tells
+    whether the stage before was reached earlier; all use the same sort.
+    """
+    rows = deliveries(events.select("user_id", "behavior", "channel", "ts", "seq")).withColumn("day", local_day("ts"))
+    earlier = Window.partitionBy("day", "channel", "user_id").orderBy("ts", "seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = None
+    for behavior, reached in FUNNEL:
+        here = F.coalesce(F.col("behavior") == behavior, F.lit(False))
+        rows = rows.withColumn(reached, here if before is None else here & F.coalesce(
+            F.max(before).over(earlier), F.lit(False)))
+        before = reached
+    stages = [reached for _, reached in FUNNEL]
+    users = rows.groupBy("day", "channel", "user_id").agg(*(F.max(s).alias(s) for s in stages))
+    return users.groupBy("day", "channel").agg(*(F.count_if(s).alias(s) for s in stages))
+
+
+def channel_funnel_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many users go from view to download, install and uninstall, per day and channel."""
+    return channel_funnel_daily_of(load_events(spark, sf_dir, "app_events"))
+
+
+CHANNEL_FUNNEL_PER_DAY_SQL = """
+WITH e AS (SELECT DISTINCT user_id, behavior, channel, epoch_ms, seq,
+  (make_timestamp(epoch_ms * 1000))::DATE AS day FROM app_events),
+v AS (SELECT day, channel, user_id, min((epoch_ms, seq)) AS at FROM e WHERE behavior = 'view' GROUP BY ALL),
+d AS (SELECT e.day, e.channel, e.user_id, min((epoch_ms, seq)) AS at FROM e JOIN v ON e.day = v.day AND
+  e.user_id = v.user_id AND e.channel IS NOT DISTINCT FROM v.channel
+  WHERE behavior = 'download' AND (epoch_ms, seq) > v.at GROUP BY ALL),
+i AS (SELECT e.day, e.channel, e.user_id, min((epoch_ms, seq)) AS at FROM e JOIN d ON e.day = d.day AND
+  e.user_id = d.user_id AND e.channel IS NOT DISTINCT FROM d.channel
+  WHERE behavior = 'install' AND (epoch_ms, seq) > d.at GROUP BY ALL),
+u AS (SELECT e.day, e.channel, e.user_id, min((epoch_ms, seq)) AS at FROM e JOIN i ON e.day = i.day AND
+  e.user_id = i.user_id AND e.channel IS NOT DISTINCT FROM i.channel
+  WHERE behavior = 'uninstall' AND (epoch_ms, seq) > i.at GROUP BY ALL),
+reached AS (SELECT day, channel, 0 AS stage FROM e UNION ALL SELECT day, channel, 1 FROM v
+  UNION ALL SELECT day, channel, 2 FROM d UNION ALL SELECT day, channel, 3 FROM i UNION ALL SELECT day, channel, 4 FROM u)
+SELECT day, channel, count(*) FILTER (stage = 1) AS viewed, count(*) FILTER (stage = 2) AS downloaded,
+  count(*) FILTER (stage = 3) AS installed, count(*) FILTER (stage = 4) AS uninstalled
+FROM reached GROUP BY day, channel
+"""

@@ -356,3 +356,35 @@ SELECT order_id, CASE WHEN nx IS NOT NULL AND nx[1] - ce < 900 THEN 'paid' ELSE
        CASE WHEN nx IS NOT NULL AND nx[1] - ce < 900 THEN make_timestamp(nx[1] * 1000000) END AS pay_ts,
        make_timestamp((ce + 900) * 1000000) AS deadline, cs AS create_seq FROM m
 """
+
+
+def order_pay_delay_hourly_of(orders: DataFrame) -> DataFrame:
+    """window_start, paid, p50_s, p90_s and p99_s: delays from an order's creation to its payment, per hour of creation.
+
+    Each percentile is a delay that occurs, the smallest that this share of orders does not exceed.
+    """
+    rows = deliveries(orders.where(F.col("event_type").isin("create", "pay")).select("order_id", "event_type", "ts", "seq"))
+    seconds = F.unix_seconds("ts")
+    firsts = rows.groupBy("order_id").agg(F.min(F.when(F.col("event_type") == "create", seconds)).alias("c"),
+                                          F.min(F.when(F.col("event_type") == "pay", seconds)).alias("p"))
+    delays = firsts.where("p >= c").select(
+        F.timestamp_seconds(F.col("c") - F.pmod("c", F.lit(3600))).alias("window_start"), (F.col("p") - F.col("c")).alias("delay"))
+    share = "CAST(percentile_disc({}) WITHIN GROUP (ORDER BY delay) AS BIGINT)"
+    return delays.groupBy("window_start").agg(
+        F.count("*").alias("paid"),
+        *(F.expr(share.format(p)).alias(name) for p, name in ((0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s"))))
+
+
+def order_pay_delay_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long customers take to pay, per hour of order creation."""
+    return order_pay_delay_hourly_of(load_events(spark, sf_dir, "order_events"))
+
+
+PAY_DELAY_PER_HOUR_SQL = """
+WITH e AS (SELECT DISTINCT order_id, event_type, epoch_s, seq FROM order_events),
+o AS (SELECT order_id, min(epoch_s) FILTER (event_type = 'create') AS c, min(epoch_s) FILTER (event_type = 'pay') AS p
+  FROM e GROUP BY order_id)
+SELECT make_timestamp((c - c % 3600) * 1000000) AS window_start, count(*) AS paid, quantile_disc(p - c, 0.5) AS p50_s,
+  quantile_disc(p - c, 0.9) AS p90_s, quantile_disc(p - c, 0.99) AS p99_s
+FROM o WHERE p >= c GROUP BY ALL
+"""

@@ -19,7 +19,7 @@ from eventide.operators.lateness import prior_max
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.windows import counts_over_ends, sliding_counts
 from eventide.sources.access_log import parse_access_lines, valid_requests
-from eventide.sources.feeds import read_feed
+from eventide.sources.feeds import deliveries, read_feed
 
 SIZE, SLIDE, LATENESS, TOP = "10 minutes", "5 seconds", "1 minute", 3
 
@@ -250,3 +250,42 @@ DISTINCT_IPS_PER_HOUR_SQL = _VALID_LINES + """
 SELECT make_timestamp((e - e % 3600 + 3600) * 1000000) AS window_end, count(DISTINCT ip) AS ips
 FROM req GROUP BY ALL
 """
+
+
+def url_error_rates_of(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per url: requests, answered, client_errors, server_errors, error_rate and bytes.
+
+    A response answers the request with its seq. The rate is the share of
+    answered requests with a status of 400 to 599, null if none was answered.
+    """
+    answers = deliveries(responses.select("seq", "status", "bytes"))
+    status = F.col("status")
+    counted = requests.select("url", "seq").join(answers, "seq", "left").groupBy("url").agg(
+        F.count("*").alias("requests"), F.count("status").alias("answered"),
+        F.count_if(status.between(400, 499)).alias("client_errors"),
+        F.count_if(status.between(500, 599)).alias("server_errors"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
+    failed = F.col("client_errors") + F.col("server_errors")
+    return counted.select("url", "requests", "answered", "client_errors", "server_errors",
+                          F.when(F.col("answered") > 0, failed / F.col("answered")).alias("error_rate"), "bytes")
+
+
+def url_error_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which URLs fail, how often, and what they send."""
+    requests, _ = parse_access_lines(read_feed(spark, sf_dir, "access_lines"), rejects=True)
+    return url_error_rates_of(requests, read_feed(spark, sf_dir, "access_responses"))
+
+
+ERRORS_PER_URL_SQL = """
+WITH lines AS (SELECT DISTINCT line, seq FROM access_lines),
+fields AS (SELECT seq, string_split(line, ' ') AS f FROM lines),
+requests AS (SELECT seq, f[7] AS url FROM fields
+  WHERE len(f) >= 7 AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL),
+answers AS (SELECT DISTINCT seq, status, bytes FROM access_responses)
+SELECT url, count(*) AS requests, count(status) AS answered,
+  count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors,
+  count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors,
+  count(*) FILTER (status BETWEEN 400 AND 599) / nullif(count(status), 0) AS error_rate,
+  coalesce(sum(bytes), 0)::BIGINT AS bytes
+FROM requests LEFT JOIN answers USING (seq) GROUP BY url
+"""

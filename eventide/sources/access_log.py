@@ -29,13 +29,14 @@ def _time(fields: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds parsed fields and ``reason`` (null for a valid line, else
-    ``fields`` or ``time``) to one row per delivered line."""
+    ``fields`` or ``time``) to one row per delivered line. Bad lines have no
+    ``ts``, so they never count as the newest time seen."""
     f = _fields()
     ts = _time(f)
     reason = (F.when(F.size(f) < MIN_FIELDS, F.lit("fields"))
               .when(ts.isNull(), F.lit("time")))
     return lines.select(
-        F.get(f, 0).alias("ip"), F.get(f, 1).alias("user_id"), ts.alias("ts"),
+        F.get(f, 0).alias("ip"), F.get(f, 1).alias("user_id"), F.when(reason.isNull(), ts).alias("ts"),
         F.get(f, 5).alias("method"), F.get(f, 6).alias("url"), "seq", "line",
         reason.alias("reason"))
 

@@ -27,7 +27,9 @@ LAYOUTS = {
     "receipt": [("tx_id", "string"), ("pay_channel", "string"), ("epoch_s", "bigint")],
 }
 
-_WHOLE_NUMBER = r"^-?[0-9]+$"
+_WHOLE_NUMBER = r"\A-?[0-9]+\z"
+# Timestamps count microseconds in 64 bits.
+_MAX_EPOCH_S = (2**63 - 1) // 1_000_000
 
 
 def to_csv_lines(df: DataFrame, columns, value: str = "value") -> DataFrame:
@@ -38,13 +40,20 @@ def to_csv_lines(df: DataFrame, columns, value: str = "value") -> DataFrame:
     return rows.select(F.concat_ws(",", *fields).alias(value), "seq")
 
 
+def _epoch(text: Column) -> Column:
+    """Epoch seconds, or null beyond what a timestamp can hold."""
+    value = text.try_cast("bigint")
+    return F.when(value.between(-_MAX_EPOCH_S, _MAX_EPOCH_S), value)
+
+
 def _check(fields: Column, layout) -> Column:
     """Null for a good line, else the reason: ``fields`` or ``number``."""
     numbers_ok = F.lit(True)
-    for i, (_, kind) in enumerate(layout):
+    for i, (name, kind) in enumerate(layout):
         if kind != "string":
             text = F.get(fields, i)
-            numbers_ok = numbers_ok & text.rlike(_WHOLE_NUMBER) & text.try_cast(kind).isNotNull()
+            value = _epoch(text) if name == "epoch_s" else text.try_cast(kind)
+            numbers_ok = numbers_ok & text.rlike(_WHOLE_NUMBER) & value.isNotNull()
     return (F.when(F.size(fields) != len(layout), F.lit("fields"))
             .when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("number")))
 
@@ -65,7 +74,7 @@ def parse_csv_lines(lines: DataFrame, layout, rejects: bool = False, value: str
         if kind == "string":
             typed.append(F.nullif(text, F.lit("")).alias(name))
         elif name == "epoch_s":
-            typed.append(F.timestamp_seconds(text.try_cast(kind)).alias("ts"))
+            typed.append(F.timestamp_seconds(_epoch(text)).alias("ts"))
         else:
             typed.append(text.try_cast(kind).alias(name))
     parsed = rows.select(*typed, "seq", "value", _check(fields, layout).alias("reason"))

@@ -19,8 +19,15 @@ def feed_path(base: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read feed ``name`` from ``base`` by its fixed schema."""
-    return spark.read.schema(FEEDS[name]).parquet(feed_path(base, name))
+    """Read feed ``name`` from ``base`` by its fixed schema; a file without one of its columns is an error.
+
+    Spark fills a missing column with nulls, which would turn a wrong file into an empty result.
+    """
+    path = feed_path(base, name)
+    missing = set(FEEDS[name].fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(FEEDS[name]).parquet(path)
 
 
 def deliveries(df: DataFrame) -> DataFrame:

@@ -31,7 +31,10 @@ ORDER_EVENTS = _schema(("order_id", LongType()), ("event_type", StringType()),
 RECEIPTS = _schema(("tx_id", StringType()), ("pay_channel", StringType()),
                    ("epoch_s", LongType()), ("seq", LongType()))
 
+ACCESS_RESPONSES = _schema(("seq", LongType()), ("status", IntegerType()), ("bytes", LongType()))
+
 FEEDS = {
+    "access_responses": ACCESS_RESPONSES,
     "user_behavior": USER_BEHAVIOR,
     "access_lines": ACCESS_LINES,
     "app_events": APP_EVENTS,

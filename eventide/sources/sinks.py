@@ -24,25 +24,14 @@ def write_console(df: DataFrame, label: str | None = None, rows: int = 20) -> No
     df.show(rows, truncate=False)
 
 
-PUBLISH_BUCKET = 1 << 20
-
-
-def publish_lines(lines: DataFrame, path: str, bucket_width: int = PUBLISH_BUCKET) -> None:
+def publish_lines(lines: DataFrame, path: str, batch: int) -> None:
     """Publish ``value`` records keylessly as text files under ``path``.
 
-    Records are written per seq range, replacing only the ranges being
-    written, so re-running after a failure publishes no seq twice.
+    Each batch has a folder of its own. Publishing a batch again after a
+    failure replaces what its first attempt left there and nothing else, so no
+    record is lost or published twice.
     """
-    spark = lines.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (deliveries(lines.select("value", "seq"))
-         .withColumn("seq_range", F.floor(F.col("seq") / F.lit(bucket_width)))
-         .select("value", "seq_range")
-         .write.mode("overwrite").partitionBy("seq_range").text(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    deliveries(lines.select("value", "seq")).select("value").write.mode("overwrite").text(f"{path}/batch={batch}")
 
 
 def publish_to_kafka(lines: DataFrame, servers: str, topic: str) -> None:

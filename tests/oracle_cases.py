@@ -19,6 +19,9 @@ CASES = [
     (weblog.hot_pages_report, weblog.TOP_URLS_REPORT_SQL),
     (weblog.late_page_share_by_url, weblog.LATE_SHARE_PER_URL_SQL),
     (weblog.top_urls_daily, weblog.TOP_URLS_PER_DAY_SQL),
+    (weblog.url_error_rates, weblog.ERRORS_PER_URL_SQL),
+    (marketing.channel_funnel_daily, marketing.CHANNEL_FUNNEL_PER_DAY_SQL),
+    (payments.order_pay_delay_hourly, payments.PAY_DELAY_PER_HOUR_SQL),
     (traffic.page_views, traffic.VIEWS_PER_HOUR_SQL),
     (traffic.unique_visitors, traffic.VISITORS_PER_HOUR_SQL),
     (traffic.unique_visitors_bitmap, traffic.BITMAP_VISITORS_PER_HOUR_SQL),
