@@ -9,12 +9,15 @@ once for each different neighbour, and large groups of copies stay.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+from xxhash import xxh64_intdigest
 
 from eventide.llm.tables import read_table
 
@@ -28,6 +31,8 @@ KEPT_SHARE = 0.3
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
+# White space other than line ends, ASCII punctuation and digits.
+NOT_LETTERS = re.compile(rb"[\t\v\f\r -@\[-`{-~]+")
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 FIELDS = [field.split()[0] for field in MEASURES.split(", ")]
 
@@ -72,21 +77,38 @@ def text_measures(text: str) -> Column:
     return measured(text)
 
 
-def line_hash(line: Column) -> Column:
-    """A line's hash without regard to case, digits and punctuation."""
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[\s\p{Punct}0-9]+", " "))
+def line_hashes(text: str) -> np.ndarray:
+    """A hash of each line without regard to case, digits and punctuation."""
+    plain = NOT_LETTERS.sub(b" ", text.lower().encode("utf-8", "replace"))
+    lines = plain.split(b"\n")
+    return np.fromiter(map(xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
+
+
+def worded_lines(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, word count and hash of a neighbouring line for each line that has a word; a lone line is its own."""
+    raw = (text or "").encode("utf-8", "replace").split(b"\n")
+    words = np.fromiter((len(line.split()) for line in raw), np.int64, len(raw))
+    hashes, words = line_hashes(text or "")[words > 0], words[words > 0]
+    return hashes, words, np.concatenate([hashes[1:], hashes[-2:-1] if len(hashes) > 1 else hashes])
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Per document and line that has a word: host, hash, word count, and the hash of a neighbouring line."""
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    hashed = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.transform(
-        lines, lambda x: F.struct(line_hash(x).alias("line"), F.size(F.split(F.trim(x), r"[ \t]+")).alias("words"))
-    ).alias("__lines"))
-    placed = hashed.select("doc_id", "host", "__lines", F.posexplode("__lines").alias("__at", "__line"))
-    nearest = F.when(F.col("__at") + 1 < F.size("__lines"), F.col("__at") + 2).otherwise(F.col("__at"))
-    beside = F.when(nearest > 0, F.element_at("__lines", F.greatest(nearest, F.lit(1)))["line"])
-    return placed.select("doc_id", "host", "__line.line", "__line.words", beside.alias("beside"))
+    """Every line that has a word: its document (doc_id and text hash), host, place, hash, word count, and a neighbour."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [worded_lines(text) for text in batch["text"]]
+            sizes = [len(f[0]) for f in found]
+            out = batch[["doc_id", "text_hash", "host"]].loc[batch.index.repeat(sizes)].reset_index(drop=True)
+            out["place"] = np.concatenate([np.arange(n) for n in sizes])
+            for i, name in enumerate(["line", "words", "beside"]):
+                out[name] = np.concatenate([f[i] for f in found])
+            yield out
+
+    hosted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                         F.coalesce("source", F.lit("")).alias("host"), "text")
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, host string"
+    return hosted.mapInPandas(split, f"{key}, place long, line long, words long, beside long")
 
 
 def frequent_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -98,28 +120,48 @@ def frequent_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def boilerplate_by_document(docs: DataFrame) -> DataFrame:
-    """Documents with boilerplate lines: doc_id, `frequent` (their hashes) and `frequent_words`."""
+    """Documents with boilerplate lines: doc_id, text_hash, `frequent` (their hashes) and `frequent_words`."""
     lines = document_lines(docs)
-    return lines.join(frequent_lines(docs, lines), ["host", "line"]).groupBy("doc_id").agg(
+    found = lines.join(frequent_lines(docs, lines), ["host", "line"])
+    # A row that occurs twice has its lines twice.
+    once = found.dropDuplicates(["doc_id", "text_hash", "place"])
+    return once.groupBy("doc_id", "text_hash").agg(
         F.collect_set("line").alias("frequent"), F.sum("words").alias("frequent_words"))
 
 
+@F.pandas_udf(StringType())
+def without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Texts without the lines whose hashes are given; null hashes leave the text as it is."""
+
+    def cut(text: str, hashes: np.ndarray | None) -> str:
+        if hashes is None:
+            return text
+        left = ~np.isin(line_hashes(text), hashes)
+        return "\n".join(line for line, stays in zip(text.split("\n"), left) if stays)
+
+    for texts, frequent in batches:
+        yield pd.Series([cut(t, f) for t, f in zip(texts, frequent)], dtype=object)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """`docs` with the measures, base_failed, kept, and `clean_text` without boilerplate lines.
 
     Null and empty texts have no words and fail the base rules. A null source
-    is a host of its own. Columns of those names in `docs` are replaced.
+    is a host of its own. Rows without an id keep all their lines. Columns of
+    those names in `docs` are replaced.
     """
-    found = boilerplate_by_document(docs.select("doc_id", "text", "source")).withColumnsRenamed(
-        {"frequent": "__frequent", "frequent_words": "__frequent_words"})
+    found = boilerplate_by_document(docs.select("doc_id", "text", "source")).select(
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text_hash"),
+        F.col("frequent").alias("__frequent"), F.col("frequent_words").alias("__frequent_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("__frequent_words", F.lit(0))
-    clean = F.when(F.col("__frequent").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-        F.split("text", "\n"), lambda x: ~F.array_contains(F.col("__frequent"), line_hash(x))), "\n"))
-    return (docs.withColumn("__m", text_measures("text")).withColumns({f: F.col("__m")[f] for f in FIELDS})
-            .join(found, "doc_id", "left").withColumn("base_failed", failed)
+    measured = docs.withColumn("__m", text_measures("text")).withColumns({f: F.col("__m")[f] for f in FIELDS})
+    keyed = measured.withColumn("__hash", F.xxhash64("text"))
+    same = (F.col("doc_id") == F.col("__id")) & (F.col("__hash") == F.col("__text_hash"))
+    return (keyed.join(found, same, "left").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= KEPT_SHARE * F.col("n_words")))
-            .withColumn("clean_text", clean).drop("__m", "__frequent", "__frequent_words"))
+            .withColumn("clean_text", without_lines("text", "__frequent"))
+            .drop("__m", "__hash", "__id", "__text_hash", "__frequent", "__frequent_words"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,3 +166,13 @@ def test_digests_of_a_whole_table(spark):
     for row in whole:
         if found[row["doc_id"]]["n_removed"] == 0:
             assert found[row["doc_id"]]["kept_sha256"] == hashlib.sha256((row["text"] or "").encode()).hexdigest()
+
+
+def test_line_quality_counts_the_lines_of_a_repeated_row_once(spark):
+    rng = random.Random(6)
+    common = prose(rng, 20)
+    texts = ["\n".join([prose(rng, 40), common, prose(rng, 3)]) for _ in range(30)]
+    docs = rows(spark, texts, source=["h"] * 30, kept=["x"] * 30)
+    out = line_quality.judge_quality(docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 3"))).collect()
+    assert len(out) == 32 and all(r["kept"] is True and common not in r["clean_text"] for r in out)
+    assert line_quality.judge_quality(docs.limit(0)).count() == 0
