@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from eventide.sources.feeds import deliveries
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    """Write a result as Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "error", partition_by=None) -> None:
+    """Write a result as Parquet, by default only where no table is yet."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

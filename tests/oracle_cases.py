@@ -1,4 +1,4 @@
-from eventide.plans import ads, logins, marketing, payments, publishing, traffic, trending, weblog
+from eventide.plans import ads, customers, logins, marketing, payments, publishing, traffic, trending, weblog
 
 # (job, DuckDB statement of its result)
 CASES = [
@@ -22,6 +22,9 @@ CASES = [
     (weblog.url_error_rates, weblog.ERRORS_PER_URL_SQL),
     (marketing.channel_funnel_daily, marketing.CHANNEL_FUNNEL_PER_DAY_SQL),
     (payments.order_pay_delay_hourly, payments.PAY_DELAY_PER_HOUR_SQL),
+    (customers.user_sessions, customers.VISITS_PER_USER_SQL),
+    (customers.user_retention_daily, customers.RETENTION_PER_FIRST_DAY_SQL),
+    (customers.category_conversion, customers.CONVERSION_PER_CATEGORY_SQL),
     (traffic.page_views, traffic.VIEWS_PER_HOUR_SQL),
     (traffic.unique_visitors, traffic.VISITORS_PER_HOUR_SQL),
     (traffic.unique_visitors_bitmap, traffic.BITMAP_VISITORS_PER_HOUR_SQL),
