@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from eventide.llm.tables import read_table
+from eventide.llm.tables import read_table, written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -121,7 +121,7 @@ def frequent_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def boilerplate_by_document(docs: DataFrame) -> DataFrame:
     """Documents with boilerplate lines: doc_id, text_hash, `frequent` (their hashes) and `frequent_words`."""
-    lines = document_lines(docs)
+    lines = written(document_lines(docs))  # read twice: to count them, and to find the frequent ones
     found = lines.join(frequent_lines(docs, lines), ["host", "line"])
     # A row that occurs twice has its lines twice.
     once = found.dropDuplicates(["doc_id", "text_hash", "place"])

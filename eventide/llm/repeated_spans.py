@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import checkpointed, read_table
+from eventide.llm.tables import checkpointed, read_table, written
 
 REPEAT_BYTES = 400
 GRAM_BYTES = 32
@@ -209,7 +209,7 @@ def settle(named: DataFrame, details: list[str]) -> tuple[DataFrame, DataFrame]:
 def repeated_places(rows: DataFrame) -> DataFrame:
     """row and first to last start of repeated strings, for `rows` of row and text."""
     stretches_of = "row long, first int, last int, sample int, inner long, whole long"
-    settled, edges = settle(rows.mapInPandas(name_stretches, stretches_of), ["sample"])
+    settled, edges = settle(written(rows.mapInPandas(name_stretches, stretches_of)), ["sample"])
     places = edges.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sample"))).alias("places"))
     pieces_of = "row long, first int, last int, inner long, whole long, strings array<long>"
     settled_pieces, ends = settle(rows.join(places, "row").mapInPandas(name_pieces, pieces_of), ["strings"])

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.session import checkpoint_root
+
 # Rows in one Arrow batch. Texts reach hundreds of kilobytes, so the default of
 # 10,000 rows could fill a Python worker's memory.
 TEXT_ROWS_PER_BATCH = 512
@@ -21,9 +25,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Its rows survive lost executors, and its partitions stay as they are, so
     random or position-based values in it do not change when it is read again.
     """
-    from eventide.session import checkpoint_root
-
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """`df`, computed once and written as Parquet below the shared checkpoint folder.
+
+    Its columns are compressed and read one by one, so this suits large tables
+    of which later steps need different columns.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/rows-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
