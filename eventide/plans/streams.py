@@ -324,16 +324,21 @@ PAIR_SCHEMA = StructType([
     StructField("receipt_seq", LongType())])
 
 
+# A watermark this far behind the newest row passes none, so a row counts however
+# late it comes. The join then keeps all rows; a shorter delay bounds that.
+KEEP_ALL_ROWS = "36500 days"
+
+
 def payment_pairs_stream(payments: DataFrame, receipts: DataFrame, before="3 seconds",
-                         after="5 seconds", delay="1 day") -> DataFrame:
+                         after="5 seconds", delay=KEEP_ALL_ROWS) -> DataFrame:
     """Pairs of a payment and a receipt with equal tx_id and receipt time in
     [pay - before, pay + after], on two streams.
 
     Both sides carry a watermark ``delay`` behind their largest time; copies
     of a delivery (equal seq, hence equal ts) are dropped within it, and join
-    state older than the watermark plus the time bound is evicted. ``delay``
-    must exceed the feeds' worst lateness, since Spark drops rows that come
-    later than their side's watermark.
+    state older than the watermark plus the time bound is evicted. By
+    default no row is too late. A shorter ``delay`` must exceed the feeds'
+    worst lateness, since Spark drops rows later than their side's watermark.
     """
     pays = (payments.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
             .select("order_id", F.col("tx_id").alias("p_tx"), F.col("ts").alias("pay_ts"),
@@ -349,10 +354,13 @@ def payment_pairs_stream(payments: DataFrame, receipts: DataFrame, before="3 sec
                         "pay_channel", "receipt_ts", "receipt_seq")
 
 
-def match_payments_stream(spark: SparkSession, base: str, delay="1 day") -> DataFrame:
-    orders = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id")
+def match_payments_stream(spark: SparkSession, base: str, delay=KEEP_ALL_ROWS,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    orders = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id",
+                         max_files_per_trigger=max_files_per_trigger)
     payments = orders.where(F.col("event_type") == "pay")
-    receipts = feed_stream(spark, base, "receipts", "tx_id", "pay_channel")
+    receipts = feed_stream(spark, base, "receipts", "tx_id", "pay_channel",
+                           max_files_per_trigger=max_files_per_trigger)
     run = new_run(spark, "payment-pairs")
     query = (payment_pairs_stream(payments, receipts, delay=delay).writeStream
              .format("parquet").option("path", run.output)
@@ -370,16 +378,16 @@ RECONCILED_PARTS = {"matched": "matched", "unmatched_payment": "unmatched-paymen
 
 
 def reconciled_stream(payments: DataFrame, receipts: DataFrame, before="3 seconds", after="5 seconds",
-                      delay="1 day") -> DataFrame:
+                      delay=KEEP_ALL_ROWS) -> DataFrame:
     """Every pair of a payment and a receipt (equal tx_id, receipt time in
     [pay - before, pay + after]) as ``matched``, and every row in no pair as
     ``unmatched_payment`` or ``unmatched_receipt``, on two streams.
 
     Spark's full outer stream-stream join: a side's row is reported unmatched
     once the other side's watermark (``delay`` behind its largest time) has
-    passed the row's time range, and then leaves the join state. ``delay``
-    must exceed the feeds' worst lateness, since Spark drops rows that come
-    later than their side's watermark.
+    passed the row's time range, and then leaves the join state. By
+    default no row is too late. A shorter ``delay`` must exceed the feeds'
+    worst lateness, since Spark drops rows later than their side's watermark.
     """
     pays = (payments.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
             .select("order_id", F.col("tx_id").alias("p_tx"), F.col("ts").alias("pay_ts"),
@@ -446,7 +454,7 @@ END_OF_INPUT = 1 << 62
 
 
 def run_reconciliation(spark: SparkSession, payments: DataFrame, receipts: DataFrame, run,
-                       delay="1 day") -> DataFrame:
+                       delay=KEEP_ALL_ROWS) -> DataFrame:
     """Runs the reconciliation over what both streams hold now, releases the
     rows still waiting, and returns matched and unmatched rows together."""
     query = (reconciled_stream(payments, receipts, delay=delay).writeStream
@@ -462,12 +470,15 @@ def run_reconciliation(spark: SparkSession, payments: DataFrame, receipts: DataF
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def reconcile_payments_stream(spark: SparkSession, base: str, delay="1 day") -> DataFrame:
+def reconcile_payments_stream(spark: SparkSession, base: str, delay=KEEP_ALL_ROWS,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Matched pairs and unmatched payments and receipts, written to separate
     folders as the stream goes."""
-    orders = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id")
+    orders = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id",
+                         max_files_per_trigger=max_files_per_trigger)
     payments = orders.where(F.col("event_type") == "pay")
-    receipts = feed_stream(spark, base, "receipts", "tx_id", "pay_channel")
+    receipts = feed_stream(spark, base, "receipts", "tx_id", "pay_channel",
+                           max_files_per_trigger=max_files_per_trigger)
     return run_reconciliation(spark, payments, receipts, new_run(spark, "reconciliation"), delay)
 
 

@@ -13,6 +13,7 @@ from eventide.functions.hashing import bitmap_offset
 from eventide.plans import ads, logins, payments, streams, weblog
 from eventide.streaming.microbatch import (batch_handler, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
+from rows import BASE, raw
 
 ONE_BATCH = [
     (streams.page_views_stream, streams.ON_TIME_VIEWS_PER_HOUR_SQL),
@@ -256,12 +257,28 @@ def test_reconciliation_over_many_batches(spark):
                                  max_files_per_trigger=1)
     receipts = streams.feed_stream(spark, folder, "receipts", "tx_id", "pay_channel", max_files_per_trigger=1)
     run = new_run(spark, "reconciliation")
-    result = streams.run_reconciliation(spark, orders.where(F.col("event_type") == "pay"), receipts, run)
+    result = streams.run_reconciliation(spark, orders.where(F.col("event_type") == "pay"), receipts, run,
+                                        delay="1 day")
     assert diff(spark_rows(result), duckdb_rows(source, payments.RECONCILED_PAYMENTS_SQL)) == ""
     unmatched = spark.read.parquet(f"{run.output}/unmatched-receipts")
     assert unmatched.select("batch").distinct().count() > 1
 
 
+def test_payments_two_days_late_still_find_their_receipts(spark):
+    """Made-up payments: those of the second file lie two days before the first file's."""
+    folder = tempfile.mkdtemp(prefix="eventide-feed-")
+    new, old = BASE + 3 * 86400, BASE + 86400
+    for pays, recs in [([(1, "pay", "a", new, 1)], [("a", "wechat", new + 1, 1)]),
+                       ([(2, "pay", "b", old, 2), (3, "pay", "c", old, 3)], [("b", "alipay", old + 2, 2)])]:
+        raw(spark, "order_events", pays).coalesce(1).write.mode("append").parquet(f"{folder}/order_events.parquet")
+        raw(spark, "receipts", recs).coalesce(1).write.mode("append").parquet(f"{folder}/receipts.parquet")
+    pairs = streams.match_payments_stream(spark, folder, max_files_per_trigger=1)
+    assert sorted(r["tx_id"] for r in pairs.collect()) == ["a", "b"]
+    found = streams.reconcile_payments_stream(spark, folder, max_files_per_trigger=1)
+    assert sorted((r["tx_id"], r["status"]) for r in found.collect()) == [
+        ("a", "matched"), ("b", "matched"), ("c", "unmatched_payment")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_failure_bursts_over_many_batches(spark, scale):
     """Episodes open across batch boundaries carry their rows over and are
