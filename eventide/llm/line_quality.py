@@ -3,8 +3,8 @@ repeats across many of its documents.
 
 A line found in many documents of its host is boilerplate and is removed. A
 document that loses most of its words that way is rejected. Copies of one text
-also repeat their lines, but next to the same other lines; so a line counts
-once for each different neighbour, and large groups of copies stay.
+also repeat their lines, but all of them together; so documents that share
+nearly all their lines count once, and large groups of copies stay.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from eventide.llm.tables import read_table, written
+from eventide.llm.tables import checkpointed, read_table, written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -28,6 +28,9 @@ LINE_DOCUMENTS = 20
 LINE_SHARE = 0.02
 # Share of its words that a document must keep.
 KEPT_SHARE = 0.3
+# MinHash bands over a document's lines, and hashes in a band. Two copies with 11 of 12 lines in common
+# nearly always meet in a band; two documents that share half their lines hardly ever do.
+BANDS, BAND_HASHES = 24, 20
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -84,39 +87,77 @@ def line_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
 
 
-def worded_lines(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, word count and hash of a neighbouring line for each line that has a word; a lone line is its own."""
+def worded_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and word count of each line that has a word."""
     raw = (text or "").encode("utf-8", "replace").split(b"\n")
     words = np.fromiter((len(line.split()) for line in raw), np.int64, len(raw))
-    hashes, words = line_hashes(text or "")[words > 0], words[words > 0]
-    return hashes, words, np.concatenate([hashes[1:], hashes[-2:-1] if len(hashes) > 1 else hashes])
+    return line_hashes(text or "")[words > 0], words[words > 0]
+
+
+def line_bands(lines: np.ndarray) -> np.ndarray:
+    """Band hashes of a set of line hashes."""
+    rng = np.random.default_rng(9)
+    factors, offsets = rng.integers(0, 1 << 32, (2, BANDS * BAND_HASHES, 1), np.uint32)
+    weights = rng.integers(1, 1 << 62, BAND_HASHES, np.uint64) | np.uint64(1)
+    low = (lines.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+    least = np.full(BANDS * BAND_HASHES, 0xFFFFFFFF, np.uint32)
+    for i in range(0, len(low), 2048):
+        np.minimum(least, ((factors | np.uint32(1)) * low[i:i + 2048] + offsets).min(axis=1), out=least)
+    banded = (least.reshape(BANDS, BAND_HASHES) * weights).sum(axis=1, dtype=np.uint64)
+    return ((banded ^ np.arange(BANDS, dtype=np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)).view(np.int64)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Every line that has a word: its document (doc_id and text hash), host, place, hash, word count, and a neighbour."""
+    """Every line that has a word: its document (doc_id and text hash), host, place, hash and word count.
+
+    `content` is a hash of the set of the document's lines. The first line also has the document's `bands`.
+    """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [worded_lines(text) for text in batch["text"]]
-            sizes = [len(f[0]) for f in found]
+            sizes = [len(lines) for lines, _ in found]
+            sets = [np.unique(lines) for lines, _ in found]
             out = batch[["doc_id", "text_hash", "host"]].loc[batch.index.repeat(sizes)].reset_index(drop=True)
             out["place"] = np.concatenate([np.arange(n) for n in sizes])
-            for i, name in enumerate(["line", "words", "beside"]):
+            for i, name in enumerate(["line", "words"]):
                 out[name] = np.concatenate([f[i] for f in found])
+            out["content"] = np.repeat(np.array([xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64), sizes)
+            bands = np.full(len(out), None, object)
+            for first, lines in zip(np.cumsum(sizes) - sizes, sets):
+                if len(lines):
+                    bands[first] = line_bands(lines)
+            out["bands"] = bands
             yield out
 
     hosted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                          F.coalesce("source", F.lit("")).alias("host"), "text")
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, host string"
-    return hosted.mapInPandas(split, f"{key}, place long, line long, words long, beside long")
+    return hosted.mapInPandas(split, f"{key}, place long, line long, words long, content long, bands array<long>")
+
+
+def copies(lines: DataFrame, among: DataFrame) -> DataFrame:
+    """host and content of those in `among` that share nearly all lines with one of smaller hash."""
+    sketched = lines.where("bands IS NOT NULL").select("host", "content", "bands").join(
+        among.select("host", "content").distinct(), ["host", "content"], "left_semi").dropDuplicates(["host", "content"])
+    banded = sketched.select("host", "content", F.explode("bands").alias("band"))
+    shared = banded.groupBy("host", "band").agg(
+        F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
+    return banded.join(shared, ["host", "band"]).where("content != first").select("host", "content").distinct()
 
 
 def frequent_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hosts and hashes of the lines above the limits."""
     per_host = docs.groupBy(F.coalesce("source", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
-    seen = lines.groupBy("host", "line", "beside").agg(F.lit(1).alias("one"))
-    counts = seen.groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") >= LINE_DOCUMENTS)
-    return counts.join(per_host, "host").where(F.col("found") > LINE_SHARE * F.col("documents")).select("host", "line")
+
+    def above(seen: DataFrame) -> DataFrame:
+        counts = seen.groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") >= LINE_DOCUMENTS)
+        return counts.join(per_host, "host").where(F.col("found") > LINE_SHARE * F.col("documents")).select("host", "line")
+
+    # Copies are looked for only among the documents of lines that would be frequent with them.
+    seen = lines.select("host", "line", "content").distinct()
+    held = checkpointed(lines.join(above(seen), ["host", "line"]).select("host", "line", "content").distinct())
+    return above(held.join(copies(lines, held), ["host", "content"], "left_anti"))
 
 
 def boilerplate_by_document(docs: DataFrame) -> DataFrame:

@@ -102,6 +102,19 @@ def test_line_quality_rejects_documents_of_boilerplate_and_keeps_copies(spark):
     assert common[0] not in out[first + 60]["clean_text"] and out[len(texts) - 1]["clean_text"] == copy
 
 
+def test_line_quality_finds_boilerplate_that_always_stands_together(spark):
+    rng = random.Random(7)
+    block, story = [prose(rng, 12) for _ in range(8)], [prose(rng, 12) for _ in range(12)]
+    depleted = ["\n".join([prose(rng, 5), prose(rng, 5), *block]) for _ in range(60)]
+    ending = ["\n".join([*(prose(rng, 12) for _ in range(12)), *block[:4]]) for _ in range(30)]
+    near_copies = ["\n".join([*story[:i % 12], prose(rng, 12), *story[i % 12 + 1:]]) for i in range(120)]
+    texts = depleted + ending + near_copies
+    out = {r["doc_id"]: r for r in line_quality.judge_quality(rows(spark, texts, source=["h"] * len(texts))).collect()}
+    assert not any(out[i]["kept"] for i in range(60))
+    assert all(out[i]["kept"] and out[i]["clean_text"] == "\n".join(texts[i].split("\n")[:12]) for i in range(60, 90))
+    assert all(out[i]["kept"] and out[i]["clean_text"] == texts[i] for i in range(90, len(texts)))
+
+
 def test_repeated_words_are_counted_by_window():
     assert line_quality.measure("a b c a b c d") == (7, 7, 0, 0, 6)
     assert line_quality.measure("x\nx\n\n# y")[2:4] == (1, 1)
