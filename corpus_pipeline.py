@@ -44,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages that occur more than once; those with nothing left go."""
-    cut = remove_repeated_spans(docs).where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
+    """Documents without the passages of over 50 words that occur more than once; those with nothing left go."""
+    cut = remove_repeated_spans(docs, passages=True).where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(remaining_text("kept"))
     return with_text(cut, text, docs.columns)
 

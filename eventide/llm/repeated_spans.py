@@ -16,12 +16,13 @@ settled string by string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from eventide.llm.tables import checkpointed, read_table, written
 
@@ -31,6 +32,8 @@ SAMPLE_REACH = REPEAT_BYTES - GRAM_BYTES + 1
 HALF_REACH = (SAMPLE_REACH - 1) // 2
 INNER_BYTES = REPEAT_BYTES - HALF_REACH
 PIECE_STARTS = 16
+# A pair of neighbouring words is coded in 8 bytes, so REPEAT_BYTES hold the pairs of one word more than this.
+PASSAGE_WORDS = REPEAT_BYTES // 8
 # Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
 PACKED_BYTES = 1 << 14
 
@@ -115,6 +118,65 @@ def as_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def word_edges(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word."""
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = ~np.isin(np.frombuffer(raw, np.uint8), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+    step = np.diff(inside)
+    return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+
+
+def long_worded(size: int, begin: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of a text of `size` bytes whose strings of REPEAT_BYTES hold at most PASSAGE_WORDS whole words."""
+    if size < REPEAT_BYTES:
+        return []
+    begun, ended = (np.cumsum(np.bincount(at, minlength=size + 1)) for at in (begin, end))
+    count = size - REPEAT_BYTES + 1
+    starts = np.flatnonzero(ended[REPEAT_BYTES - 1:][:count] - begun[:count] <= PASSAGE_WORDS)
+    if not len(starts):
+        return []
+    first, last = changes(starts)
+    return [(int(a), int(b) + REPEAT_BYTES) for a, b in zip(starts[first], starts[last])]
+
+
+def as_passages(text: str | None) -> bytes:
+    """A code in which repeated passages are repeated strings of REPEAT_BYTES.
+
+    First come the pairs of neighbouring words, then the stretches in which
+    REPEAT_BYTES may hold too few words. A hash of the text stands between
+    them, so no string across a border repeats unless the whole text does.
+    """
+    raw = as_bytes(text)
+    words = np.fromiter(map(xxh64_intdigest, raw.split()), np.uint64)
+    border = xxh64_digest(raw)
+    parts = [raw[a:b] for a, b in long_worded(len(raw), *word_edges(raw))]
+    return border.join([joined(words[:-1], words[1:]).tobytes(), *parts])
+
+
+def passages_in_text(raw: bytes, found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Byte ranges of the text `raw` for ranges of its code."""
+    if not found:
+        return []
+    begin, end = word_edges(raw)
+    pairs, out = max(0, len(begin) - 1), []
+    for a, b in found:
+        first, last = -(-a // 8), min(b // 8, pairs)
+        if first < last:
+            out.append((int(begin[first]), int(end[last])))
+    at = 8 * pairs
+    for a, b in long_worded(len(raw), begin, end):
+        at += 8
+        out += [(a + max(low - at, 0), a + min(high - at, b - a)) for low, high in found if low < at + b - a and high > at]
+        at += b - a
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(out):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], b))
+        else:
+            merged.append((a, b))
+    return merged
+
+
 def packs(rows: Iterator[tuple[int, bytes, list]]) -> Iterator[list[tuple[int, bytes, list]]]:
     """(row, bytes, places) in lists of about PACKED_BYTES, without those too short to hold a string."""
     pack, size = [], 0
@@ -129,9 +191,9 @@ def packs(rows: Iterator[tuple[int, bytes, list]]) -> Iterator[list[tuple[int, b
         yield pack
 
 
-def name_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def name_stretches(batches: Iterator[pd.DataFrame], code: Callable[[str | None], bytes]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for pack in packs((row, as_bytes(text), []) for row, text in zip(batch["row"], batch["text"])):
+        for pack in packs((row, code(text), []) for row, text in zip(batch["row"], batch["text"])):
             sizes = np.array([len(raw) for _, raw, _ in pack])
             begin = np.cumsum(sizes) - sizes
             starts = np.concatenate([np.arange(a, a + n - REPEAT_BYTES + 1) for a, n in zip(begin, sizes)])
@@ -157,11 +219,11 @@ def pieces(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray)
             "strings": [strings[a:b + 1] for a, b in zip(begin, end)]}
 
 
-def name_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def name_pieces(batches: Iterator[pd.DataFrame], code: Callable[[str | None], bytes]) -> Iterator[pd.DataFrame]:
     """Pieces of the given stretches. Only the bytes under them are hashed, put together from many texts."""
     for batch in batches:
         for pack in packs((row, b"".join(raw[a:b] for a, b in runs(places)), [runs(places), places]) for row, raw, places
-                          in zip(batch["row"], map(as_bytes, batch["text"]), batch["places"])):
+                          in zip(batch["row"], map(code, batch["text"]), batch["places"])):
             rows, shifts, found, begin = [], [], [], 0
             for row, under, (spans, places) in pack:
                 edges = np.array(spans)
@@ -206,13 +268,14 @@ def settle(named: DataFrame, details: list[str]) -> tuple[DataFrame, DataFrame]:
     return known.where("alike").select(place).union(repeated.select(place)), kinds.select("place.*")
 
 
-def repeated_places(rows: DataFrame) -> DataFrame:
-    """row and first to last start of repeated strings, for `rows` of row and text."""
+def repeated_places(rows: DataFrame, code: Callable[[str | None], bytes]) -> DataFrame:
+    """row and first to last start of repeated strings in the code of the text, for `rows` of row and text."""
     stretches_of = "row long, first int, last int, sample int, inner long, whole long"
-    settled, edges = settle(written(rows.mapInPandas(name_stretches, stretches_of)), ["sample"])
+    settled, edges = settle(written(rows.mapInPandas(lambda batches: name_stretches(batches, code), stretches_of)), ["sample"])
     places = edges.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sample"))).alias("places"))
     pieces_of = "row long, first int, last int, inner long, whole long, strings array<long>"
-    settled_pieces, ends = settle(rows.join(places, "row").mapInPandas(name_pieces, pieces_of), ["strings"])
+    named = rows.join(places, "row").mapInPandas(lambda batches: name_pieces(batches, code), pieces_of)
+    settled_pieces, ends = settle(named, ["strings"])
     strings = ends.select("row", "first", F.posexplode("strings").alias("at", "string"))
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     start = F.col("first") + F.col("at")
@@ -220,23 +283,27 @@ def repeated_places(rows: DataFrame) -> DataFrame:
     return settled.union(settled_pieces).union(single)
 
 
-def remove_repeated_spans(docs: DataFrame) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, passages: bool = False) -> DataFrame:
     """`docs` with `spans` (removed byte ranges of the text) and `kept` (the bytes that remain).
 
     A byte is removed if a string of REPEAT_BYTES over it also starts anywhere
     else, in another text or the same; all copies go. Strings are judged on the
     texts as given. Shorter, empty and null texts lose nothing.
+
+    With `passages`, runs of more than PASSAGE_WORDS words that occur twice go
+    as well, however few bytes they have and whatever space is between the
+    words. Where a repeated string holds such a run, the cut is made between words.
     """
     row = F.xxhash64(*(F.col(c) for c in ("doc_id", "text") if c in docs.columns))
     texts = docs.select(row.alias("row"), "text")
-    places = repeated_places(texts).groupBy("row").agg(
+    places = repeated_places(texts, as_passages if passages else as_bytes).groupBy("row").agg(
         F.collect_list(F.struct("first", "last")).alias("__places")).withColumnRenamed("row", "__row")
 
     @F.pandas_udf("spans array<struct<start: int, end: int>>, kept binary")
     def cut(text: pd.Series, places: pd.Series) -> pd.DataFrame:
         out = []
         for raw, found in zip(map(as_bytes, text), places):
-            spans = runs(found)
+            spans = passages_in_text(raw, runs(found)) if passages else runs(found)
             starts, ends = [0, *(b for _, b in spans)], [*(a for a, _ in spans), len(raw)]
             out.append(([{"start": a, "end": b} for a, b in spans], b"".join(raw[a:b] for a, b in zip(starts, ends))))
         return pd.DataFrame(out, columns=["spans", "kept"])

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eventide.llm import (bpe, contamination, language_mixture, line_quality, near_duplicates, page_text,
                           repeated_spans, sharding, url_reputation)
 
@@ -49,6 +50,23 @@ def test_repeated_spans_equal_a_plain_count_of_all_strings(spark):
         assert found[i] == bytes(c for k, c in enumerate(raw) if k not in hit)
 
 
+def test_the_pipeline_drops_repeated_passages_of_over_50_words(spark):
+    rng = random.Random(8)
+    own = lambda n: [f"{rng.randrange(10 ** 6):x}" for _ in range(n)]
+    base, long_words = own(300), ["".join(rng.choices("abcdef", k=30)) for _ in range(20)]
+    texts = [own(40) + base[a:a + n] + own(30) for a, n in ((0, 51), (0, 51), (60, 50), (60, 50), (120, 90), (140, 100))]
+    texts += [own(9) + long_words + own(60) for _ in range(2)] + [own(3), [], base[250:], base[249:]]
+    runs = Counter(tuple(t[i:i + 51]) for t in texts for i in range(len(t) - 50))
+    docs = rows(spark, [" ".join(t) for t in texts])
+    found = {r["doc_id"]: r["text"].split() for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    for i, words in enumerate(texts):
+        hit = {k for a in range(len(words) - 50) if runs[tuple(words[a:a + 51])] > 1 for k in range(a, a + 51)}
+        if words[9:29] == long_words:  # few words, but over 400 bytes: cut by the byte
+            assert found[i][:8] == words[:8] and found[i][-59:] == words[-59:] and len(found[i]) <= 69
+        else:
+            assert found[i] == [w for k, w in enumerate(words) if k not in hit]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(3)
     texts = ODD + [prose(rng, 100) for _ in range(10)]
