@@ -241,7 +241,7 @@ def other_layouts(pages: list[list], rng: np.random.Generator) -> Iterator[tuple
         own = texts[number % len(texts)]
         around = (*(("html", "body") if rng.random() < 0.8 else ()), *path_of(["", "div", "div.page", "div.wrapper", "div.container"][rng.integers(5)]))
         inside = around + path_of(ARTICLE_NAMES[rng.integers(len(ARTICLE_NAMES))])
-        article = [((*inside, "h1" if i == 0 else "p"), text, 1) for i, text in enumerate(own[:40])]
+        article = [((*inside, "h1" if i == 0 else "p"), text, 1) for i, text in enumerate(own)]
         before, after = [], []
         for part in rng.permutation(list(OTHER_PARTS))[:rng.integers(2, 8)]:
             names = path_of(OTHER_PARTS[part][rng.integers(len(OTHER_PARTS[part]))])

@@ -189,6 +189,12 @@ def test_page_text_leaves_out_all_other_parts(spark):
     assert found == ["", "", "A title First boldly & long paragraph of the story. Second one with more words in it."]
 
 
+def test_page_text_trains_on_whole_articles():
+    article = [(("html", "article", "p"), f"paragraph {i}") for i in range(300)]
+    _, labels = next(page_text.other_layouts([article], np.random.default_rng(3)))
+    assert labels.sum() == len(article)
+
+
 def test_digests_of_a_whole_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     found = {r["doc_id"]: r for r in repeated_spans.document_repeats(spark, folder).collect()}
