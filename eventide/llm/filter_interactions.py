@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from hashlib import blake2b
-from itertools import permutations
+from itertools import batched, permutations
 from math import factorial
 
 import numpy as np
@@ -46,6 +46,8 @@ TEXT_FILTERS: dict[str, Callable[[str, bytes, list[bytes]], bool]] = {
     "A": too_short, "B": repetitive, "C": shouting, "D": has_markup}
 COPIES = "E"
 LETTERS = "".join(TEXT_FILTERS) + COPIES
+# Arrow batches whose lists are compared at once; short lists would cost more in calls than in work.
+BATCHES_PER_RANGE = 100
 
 
 @F.pandas_udf(StructType([StructField("fails", IntegerType()), StructField("digest", BinaryType())]))
@@ -111,9 +113,9 @@ def count_removals(failing: DataFrame) -> DataFrame:
     columns = ["part", "filter", "earlier", "removed", "good_lost", "toxic_lost", "documents"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for some in batched(batches, BATCHES_PER_RANGE):
             out = []
-            for part, rows in batch.groupby("part", sort=False):
+            for part, rows in pd.concat(some).groupby("part", sort=False):
                 # Lists hold places in the range, which follow the ids but also tell repeated ids apart.
                 fails = rows["fails"].to_numpy()
                 lists = [np.flatnonzero(fails >> i & 1) for i in range(len(LETTERS))]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from heapq import nsmallest
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,9 @@ TOP_TERMS = 10
 SCALE = 1_000_000_000
 SMOOTHING = 2
 
-# Estimated memory at which a task passes its stripes on, and what a stripe and a source in it take.
-STRIPES_BYTES, STRIPE_BYTES, SOURCE_BYTES = 96 << 20, 300, 150
-ROWS_PER_FRAME = 50_000
+# Estimated memory at which a task passes its stripes on, and what a stripe (besides its term) and a further source take.
+STRIPES_BYTES, STRIPE_BYTES, SOURCE_BYTES = 192 << 20, 350, 60
+TERMS_PER_FRAME = 20_000
 
 # A term is a run of letters A to Z and of characters beyond ASCII; A to Z are lower-cased. The table works on UTF-8.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -37,8 +38,12 @@ def terms_of(text: str) -> list[bytes]:
 
 
 def fold_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of lang, term, source, n (occurrences) and docs (documents), each combination about once per task."""
-    stripes: dict[str, dict[bytes, dict[str, list[int]]]] = {}
+    """Rows of lang, term, source, n (occurrences) and docs, each combination about once per task.
+
+    The docs of a term, documents of any source, stand in one of its rows; they are 0 in the others.
+    """
+    # A stripe maps sources to occurrences, and None to the number of documents.
+    stripes: dict[str, dict[bytes, dict[str | None, int]]] = {}
     size = 0
     for batch in batches:
         for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
@@ -46,15 +51,15 @@ def fold_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for term, n in Counter(terms_of(text)).items():
                 stripe = table.get(term)
                 if stripe is None:
-                    stripe = table[term] = {}
+                    table[term] = {None: 1, source: n}
                     size += STRIPE_BYTES + len(term)
-                counts = stripe.get(source)
-                if counts is None:
-                    stripe[source] = [n, 1]
-                    size += SOURCE_BYTES
+                elif source in stripe:
+                    stripe[None] += 1
+                    stripe[source] += n
                 else:
-                    counts[0] += n
-                    counts[1] += 1
+                    stripe[None] += 1
+                    stripe[source] = n
+                    size += SOURCE_BYTES
             if size > STRIPES_BYTES:
                 yield from as_frames(stripes)
                 stripes, size = {}, 0
@@ -62,15 +67,16 @@ def fold_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def as_frames(stripes: dict) -> Iterator[pd.DataFrame]:
-    names, rows = ["lang", "term", "source", "n", "docs"], []
     for lang, table in stripes.items():
-        for term, stripe in table.items():
-            word = term.decode("utf-8", "replace")
-            rows += [(lang, word, source, n, docs) for source, (n, docs) in stripe.items()]
-            if len(rows) >= ROWS_PER_FRAME:
-                yield pd.DataFrame(rows, columns=names)
-                rows = []
-    yield pd.DataFrame(rows, columns=names)
+        for some in batched(table.items(), TERMS_PER_FRAME):
+            terms, sources, n, docs = [], [], [], []
+            for term, stripe in some:
+                documents = stripe.pop(None)
+                terms += [term.decode("utf-8", "replace")] * len(stripe)
+                sources += stripe
+                n += stripe.values()
+                docs += [documents] + [0] * (len(stripe) - 1)
+            yield pd.DataFrame({"lang": lang, "term": terms, "source": sources, "n": n, "docs": docs})
 
 
 def merge_stripes(docs: DataFrame) -> DataFrame:
@@ -143,10 +149,11 @@ def source_divergences(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
     langs = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "n"))).alias("all"))
     langs = langs.select("lang", F.col("all.source").alias("sources"), F.col("all.n").alias("totals"))
-    vocabulary = stripes.groupBy("lang").agg(F.count("*").alias("vocabulary"))
+    # Written, so that Spark knows its size and need not deal the stripes of a language to one task to join it.
+    langs = written(langs.join(stripes.groupBy("lang").agg(F.count("*").alias("vocabulary")), "lang", "left"))
 
     wide = stripes.select("lang", "term", F.col("stripe.source").alias("held"), F.col("stripe.n").alias("n"))
-    found = wide.join(langs.join(vocabulary, "lang"), "lang").mapInPandas(
+    found = wide.join(langs, "lang").mapInPandas(
         emit_divergences, "lang string, source string, part string, item string, value long")
     # Languages without kept terms still list their pairs.
     zero = langs.select("lang", F.explode("sources").alias("source"), F.lit("pair").alias("part"), "sources").select(

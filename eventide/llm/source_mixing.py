@@ -108,9 +108,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("__draw")))
     sources = written(with_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats))
     queue = written(queue_up(sized))
-    limits = sources.alias("s").join(
+    # Written, so that Spark knows how small it is and need not deal the documents by source to join it.
+    limits = written(sources.alias("s").join(
         truncate(queue, sources, repeats).alias("c"), F.col("s.source").eqNullSafe(F.col("c.source")), "left").select(
-        F.col("s.source").alias("__source"), "source_size", "target", F.coalesce("cut", F.lit(0)).alias("cut"))
+        F.col("s.source").alias("__source"), "source_size", "target", F.coalesce("cut", F.lit(0)).alias("cut")))
     rounds = F.when(F.col("cut") >= F.col("end"), F.expr("(cut - end) div source_size") + 1).otherwise(0)
     return queue.join(limits, F.col("source").eqNullSafe(F.col("__source"))).select(
         "doc_id", "source", "size", "source_size", "target",

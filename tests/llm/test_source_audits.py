@@ -50,9 +50,9 @@ def test_stripes_passed_on_early_add_up(monkeypatch):
     whole = pd.concat(source_divergence.fold_documents(iter(batches)))
     monkeypatch.setattr(source_divergence, "STRIPES_BYTES", 1)
     pieces = pd.concat(source_divergence.fold_documents(iter(batches)))
-    keys = ["lang", "term", "source"]
     assert len(pieces) > len(whole)
-    assert pieces.groupby(keys).sum().astype(int).equals(whole.groupby(keys).sum().astype(int))
+    for keys, value in ((["lang", "term", "source"], "n"), (["lang", "term"], "docs")):
+        assert pieces.groupby(keys)[value].sum().equals(whole.groupby(keys)[value].sum())
 
 
 def test_shares_are_exact_for_large_counts():
