@@ -28,7 +28,8 @@ from eventide.llm.tables import read_table
 NO_RANK = 1 << 60
 PART_BITS = 32
 LONG_WORD = 64
-CACHED_WORDS = 1 << 20
+# Words whose ids a Python worker remembers; they take up to 25 MB, which it keeps for later jobs.
+CACHED_WORDS = 1 << 16
 # Unicode's white space. str.split() also splits at U+001C to U+001F.
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 NOT_SPACE = re.compile(r"[\x1c-\x1f]")
