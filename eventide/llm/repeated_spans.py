@@ -259,7 +259,7 @@ def settle(named: DataFrame, details: list[str]) -> tuple[DataFrame, DataFrame]:
     """
     again = named.groupBy("inner").agg(
         F.count("*").alias("n"), F.min("whole").alias("one"), F.max("whole").alias("other")).where("n > 1")
-    known = checkpointed(named.join(again.select("inner", (F.col("one") == F.col("other")).alias("alike")), "inner"))
+    known = written(named.join(again.select("inner", (F.col("one") == F.col("other")).alias("alike")), "inner"))
     edges = known.where("NOT alike")
     kinds = edges.groupBy("inner", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "last", *details)).alias("place"))
@@ -314,11 +314,12 @@ def remove_repeated_spans(docs: DataFrame, passages: bool = False) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a digest of what remains."""
+    """How much of every document repeats elsewhere, and what remains."""
     out = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
     size: Column = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return out.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      remaining_text("kept").alias("text"))
 
 
 def remaining_text(kept: Column | str) -> Column:
