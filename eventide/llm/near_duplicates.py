@@ -55,18 +55,22 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """doc_id, node (hash of the whole shingle set) and the band hashes of every document with a word."""
+    """doc_id, text_hash, node (hash of the whole shingle set) and the band hashes of every document.
+
+    Node and bands are null without a word or a doc_id.
+    """
     rng = np.random.default_rng(7)
     factors = rng.integers(0, 1 << 32, (bands * rows, 1), np.uint32) | np.uint32(1)
     offsets = rng.integers(0, 1 << 32, (bands * rows, 1), np.uint32)
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("node long, bands array<long>")
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weights = np.random.default_rng(8).integers(1, 1 << 62, rows, np.uint64) | np.uint64(1)
-        for batch in batches:
+        for texts in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                own = shingles(text)
+            for own in map(shingles, texts):
                 if not len(own):
+                    out.append((None, None))
                     continue
                 low = (own >> np.uint64(32)).astype(np.uint32)
                 least = np.full(bands * rows, 0xFFFFFFFF, np.uint32)
@@ -76,12 +80,12 @@ def sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                           ^ np.arange(bands, dtype=np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
                 mixed = own ^ (own >> np.uint64(31))
                 node = (mixed * (mixed | np.uint64(1))).sum(dtype=np.uint64) + np.uint64(len(own))
-                out.append((doc_id, node.astype(np.int64), banded.view(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "node", "bands"])
+                out.append((int(node.astype(np.int64)), banded.view(np.int64)))
+            yield pd.DataFrame(out, columns=["node", "bands"], dtype=object)
 
-    kept = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, node long, bands array<long>"
-    return kept.mapInPandas(sketch, schema)
+    text = F.when(F.col("doc_id").isNotNull(), F.col("text"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch(text).alias("sketch")).select(
+        "doc_id", "text_hash", "sketch.*")
 
 
 def candidate_groups(found: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def compare_blocks(similarity: float):
     """Function for one pair of blocks: the links of each node, and the smallest node it hangs on."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
+        rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         left = np.flatnonzero(rows["block"] == rows["low"])
         right = np.flatnonzero(rows["block"] == rows["high"])
@@ -142,26 +146,29 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recal
     Documents are linked if the Jaccard similarity of their five-word shingles
     reaches `similarity`; n_links counts a document's partners, copies
     included. A class holds all documents connected by links and is named by
-    its smallest doc_id. A document without words is alone in its class, with
-    no links; a null doc_id has a null class.
+    its smallest doc_id. Every row is a document, also one that repeats the id
+    of another. A document without words is alone in its class, with no links;
+    a null doc_id has a null class.
     """
     bands, rows = choose_bands(similarity, recall)
     found = checkpointed(sketches(docs, bands, rows))
-    nodes = found.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
+    nodes = found.where("node IS NOT NULL").groupBy("node").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("least"))
     groups = candidate_groups(found)
 
     # Each group is cut into blocks, and each pair of blocks is one unit of work.
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / NODES_PER_BLOCK).cast("int").alias("blocks"))
     placed = (groups.join(blocks, "root").join(nodes, "node")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .select("node", "root", "copies", "blocks", "block", F.col("least").alias("doc_id")))
+              .select("node", "root", "copies", "blocks", "block", "least.*"))
 
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield texts.map(lambda t: shingles(t).tobytes())
 
-    units = (docs.select("doc_id", "text").join(placed, "doc_id").withColumn("shingles", packed("text")).drop("text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    units = (texts.join(placed, ["doc_id", "text_hash"]).withColumn("shingles", packed("text")).drop("text")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
              .select("root", "low", "high", "block", "node", "copies", "shingles"))
@@ -172,11 +179,11 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recal
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     members = nodes.join(classes, "node", "left").join(links, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    names = members.groupBy("root").agg(F.min("least").alias("class_id"))
+    names = members.groupBy("root").agg(F.min("least.doc_id").alias("class_id"))
     by_node = members.join(names, "root").select(
         "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    linked_docs = found.select("doc_id", "node").join(by_node, "node").select("doc_id", "class_id", "n_links")
-    wordless = docs.select("doc_id").join(found.select("doc_id"), "doc_id", "left_anti").select(
+    linked_docs = found.join(by_node, "node").select("doc_id", "class_id", "n_links")
+    wordless = found.where("node IS NULL").select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return linked_docs.union(wordless)
 

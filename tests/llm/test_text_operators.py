@@ -85,6 +85,15 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (least[i], len(near[i])) for i in range(len(texts))}
 
 
+def test_near_duplicates_keep_every_row_of_a_repeated_id(spark):
+    text = prose(random.Random(10), 100)
+    table = [(1, text), (1, text), (2, text + " more"), (2, None), (3, "other words"), (None, text), (3, text)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, 1, 3), (1, 1, 3), (2, 1, 3), (2, 2, 0), (3, 3, 0), (None, None, 0), (3, 1, 3)], key=str)
+    assert near_duplicates.group_near_duplicates(rows(spark, [])).count() == 0
+
+
 def test_contamination_equals_a_search_of_every_window(spark):
     rng = random.Random(4)
     items = [prose(rng, 30), prose(rng, 13), "Short One", None, "..."]
@@ -189,6 +198,11 @@ def test_page_text_leaves_out_all_other_parts(spark):
     assert found == ["", "", "A title First boldly & long paragraph of the story. Second one with more words in it."]
 
 
+def test_page_text_reads_pages_that_leave_out_the_end_of_the_head():
+    html = "<head><title>T</title><meta charset=utf-8><body><article><p>The story"
+    assert page_text.read_blocks(html) == [(("body", "article", "p"), "The story")]
+
+
 def test_page_text_trains_on_whole_articles():
     article = [(("html", "article", "p"), f"paragraph {i}") for i in range(300)]
     _, labels = next(page_text.other_layouts([article], np.random.default_rng(3)))
