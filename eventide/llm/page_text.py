@@ -33,6 +33,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NOT_TEXT = frozenset(("script", "style", "template", "noscript", "title", "head", "select", "textarea", "svg"))
+IN_HEAD = frozenset("html head title meta link base style script noscript template".split())
 CLOSES_ITSELF = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
 # Tags, classes and ids that page authors give the parts of a page.
@@ -67,6 +68,8 @@ class Blocks(HTMLParser):
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:  # the head's end tag may be left out
+            self.close_tag("head")
         if tag not in INLINE:
             self.end_block()
             if any(t == "p" for t, _ in self.open[-3:]):  # a paragraph ends where the next block begins
@@ -265,8 +268,10 @@ def other_layouts(pages: list[list], rng: np.random.Generator) -> Iterator[tuple
 
 def train_labeller(pages: DataFrame, size: int = TRAINING_PAGES) -> BlockLabeller:
     """Labeller trained on at most `size` pages, the ones whose addresses have the smallest hashes."""
-    sample = pages.where(F.col("html").contains("<article") | F.col("html").contains("<main")).select(
-        "html", F.xxhash64("url").alias("at")).orderBy("at", F.length("html")).limit(size).collect()
+    marked = pages.where(F.col("html").contains("<article") | F.col("html").contains("<main")).withColumn("at", F.xxhash64("url"))
+    # Addresses first, so that only the pages chosen are sent to the driver.
+    last = marked.select("at").distinct().orderBy("at").limit(size).agg(F.max("at")).first()[0]
+    sample = marked.where(F.col("at") <= F.lit(last)).orderBy("at", F.length("html")).select("html").limit(size).collect()
     layouts = list(other_layouts([read_blocks(r["html"]) for r in sample], np.random.default_rng(3)))
     return BlockLabeller().fit(layouts) if layouts else BlockLabeller()
 
