@@ -58,15 +58,18 @@ def _check(fields: Column, layout) -> Column:
             .when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("number")))
 
 
-def parse_csv_lines(lines: DataFrame, layout, rejects: bool = False, value: str = "value"):
-    """Typed rows of ``lines`` (``value`` text and ``seq``) by ``layout``.
+def layout_of(layout) -> list[tuple[str, str]]:
+    return LAYOUTS[layout] if isinstance(layout, str) else list(layout)
 
-    ``layout`` is a key of :data:`LAYOUTS` or a list of (name, SQL type).
-    Output columns follow the layout with ``epoch_s`` replaced by ``ts``, plus
-    ``seq``. With ``rejects=True`` returns ``(rows, rejected)``.
-    """
-    layout = LAYOUTS[layout] if isinstance(layout, str) else list(layout)
-    rows = deliveries(lines.select(F.col(value).alias("value"), "seq"))
+
+def typed_columns(layout) -> list[str]:
+    """SQL definitions of the columns that :func:`parse_fields` adds for `layout`."""
+    return ["ts timestamp" if name == "epoch_s" else f"{name} {kind}" for name, kind in layout_of(layout)]
+
+
+def parse_fields(records: DataFrame, layout) -> DataFrame:
+    """``records`` with the typed fields of their ``value`` and ``reason``, which is null for a good one."""
+    layout = layout_of(layout)
     fields = F.split(F.col("value"), ",", -1)
     typed = []
     for i, (name, kind) in enumerate(layout):
@@ -77,13 +80,27 @@ def parse_csv_lines(lines: DataFrame, layout, rejects: bool = False, value: str
             typed.append(F.timestamp_seconds(_epoch(text)).alias("ts"))
         else:
             typed.append(text.try_cast(kind).alias(name))
-    parsed = rows.select(*typed, "seq", "value", _check(fields, layout).alias("reason"))
-    out_cols = [("ts" if n == "epoch_s" else n) for n, _ in layout] + ["seq"]
+    return records.select("*", *typed, _check(fields, layout).alias("reason"))
+
+
+def fail_on_bad(parsed: DataFrame, keys) -> DataFrame:
+    """``parsed``, which fails the job at the first bad record and names it by ``keys``."""
+    name = F.concat_ws(" ", *(F.concat(F.lit(f"{k} "), F.col(k).cast("string")) for k in keys))
+    stop = F.raise_error(F.concat(F.lit("bad line at "), name, F.lit(": "), F.col("reason"))).cast("string")
+    return parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), stop))
+
+
+def parse_csv_lines(lines: DataFrame, layout, rejects: bool = False, value: str = "value"):
+    """Typed rows of ``lines`` (``value`` text and ``seq``) by ``layout``.
+
+    ``layout`` is a key of :data:`LAYOUTS` or a list of (name, SQL type).
+    Output columns follow the layout with ``epoch_s`` replaced by ``ts``, plus
+    ``seq``. With ``rejects=True`` returns ``(rows, rejected)``.
+    """
+    parsed = parse_fields(deliveries(lines.select(F.col(value).alias("value"), "seq")), layout)
+    out_cols = [c.split()[0] for c in typed_columns(layout)] + ["seq"]
     if not rejects:
-        guard = F.when(F.col("reason").isNull(), F.col("seq")).otherwise(
-            F.raise_error(F.concat(F.lit("bad line at seq "), F.col("seq").cast("string"),
-                                   F.lit(": "), F.col("reason"))).cast("long"))
-        return parsed.withColumn("seq", guard).select(*out_cols)
+        return fail_on_bad(parsed, ["seq"]).where(F.col("reason").isNull()).select(*out_cols)
     good = parsed.where(F.col("reason").isNull()).select(*out_cols)
     bad = parsed.where(F.col("reason").isNotNull()).select("seq", F.col("value").alias("line"), "reason")
     return good, bad

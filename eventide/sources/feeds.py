@@ -85,6 +85,7 @@ _TYPED = {
     "app_events": app_market_events,
     "ad_clicks": ad_click_events,
     "logins": login_events,
+    "gateway_logins": login_events,
     "order_events": order_events,
     "receipts": receipt_events,
 }

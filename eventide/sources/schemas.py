@@ -40,6 +40,7 @@ FEEDS = {
     "app_events": APP_EVENTS,
     "ad_clicks": AD_CLICKS,
     "logins": LOGINS,
+    "gateway_logins": LOGINS,
     "order_events": ORDER_EVENTS,
     "receipts": RECEIPTS,
 }

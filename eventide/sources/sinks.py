@@ -3,9 +3,12 @@ latest-value table merged batch by batch."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
 from eventide.sources.feeds import deliveries
 
 
@@ -17,6 +20,18 @@ def write_table(df: DataFrame, path: str, mode: str = "error", partition_by=None
     writer.parquet(path)
 
 
+def new_output(spark: SparkSession, output: str | None, job: str) -> str:
+    """``output``, or a new folder for this run of the job below the shared checkpoint folder if it is None."""
+    return output or f"{checkpoint_root(spark)}/{job}-{uuid4().hex}"
+
+
+def delivered(df: DataFrame, output: str | None, job: str) -> DataFrame:
+    """The new table that ``df`` is written to; see :func:`new_output`."""
+    path = new_output(df.sparkSession, output, job)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_console(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
     """Print a result (a batch table) under an optional label."""
     if label:
