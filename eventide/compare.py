@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 
 FEED_NAMES = ("user_behavior", "access_lines", "app_events", "ad_clicks", "logins",
-              "order_events", "receipts", "access_responses")
+              "order_events", "receipts", "access_responses", "gateway_logins")
 
 
 def _norm(value):

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import from_micros, local_day, micros
-from eventide.operators.episodes import failure_episodes
+from eventide.operators.episodes import episodes_by_arrival, episodes_in_time
 from eventide.operators.lateness import prior_max
 from eventide.operators.patterns import strict_sequence
 from eventide.sources.feeds import deliveries, load_events
-
+from eventide.sources.sinks import delivered
 
 
 def _fail():
@@ -44,9 +44,9 @@ def login_fail_bursts_of(logins: DataFrame, min_fails: int = 2, within="2 second
     rows = _attempts(logins)
     if order == "arrival":
         rows = prior_max(rows, "ts", "seq", name="wm")
-        episodes = failure_episodes(rows, "user_id", _fail(), within, min_fails, "arrival", "wm", delay)
+        episodes = episodes_by_arrival(rows, "user_id", _fail(), within, min_fails, "wm", delay)
     else:
-        episodes = failure_episodes(rows, "user_id", _fail(), within, min_fails, "time")
+        episodes = episodes_in_time(rows, "user_id", _fail(), within, min_fails)
     msg = F.format_string(f"login fail in {seconds_text(within)}s for %d times.", F.col("fail_count"))
     return episodes.select(F.col("key").alias("user_id"),
                            from_micros(F.col("first_us")).alias("first_fail_ts"),
@@ -54,6 +54,20 @@ def login_fail_bursts_of(logins: DataFrame, min_fails: int = 2, within="2 second
                            "fail_count", msg.alias("msg"), "first_seq")
 
 
+def login_fail_bursts_by_ip_of(logins: DataFrame, min_fails: int = 2, within="2 seconds") -> DataFrame:
+    """ip, first_fail_ts, last_fail_ts, fail_count, users, msg, first_seq: bursts from one address over all accounts.
+
+    Any account's success from the address within the deadline cancels its
+    burst. Attempts without an address are left out; ``users`` counts the
+    accounts that failed.
+    """
+    rows = deliveries(logins.where("ip IS NOT NULL").select("ip", "user_id", "event_type", "ts", "seq"))
+    msg = F.format_string(f"login fail in {seconds_text(within)}s for %d times.", F.col("fail_count"))
+    return episodes_in_time(rows, "ip", _fail(), within, min_fails, count="user_id").select(
+        F.col("key").alias("ip"), from_micros(F.col("first_us")).alias("first_fail_ts"),
+        from_micros(F.col("last_us")).alias("last_fail_ts"), "fail_count", F.col("user_ids").alias("users"), msg.alias("msg"), "first_seq")
+
+
 def login_fail_pairs_of(logins: DataFrame, within="2 seconds", order: str = "time") -> DataFrame:
     """user_id, first_fail_ts, last_fail_ts, msg, seq for every failure directly
     after a failure less than ``within`` earlier (pairs overlap)."""
@@ -111,6 +125,11 @@ def login_fail_bursts(spark: SparkSession, base: str) -> DataFrame:
     return login_fail_bursts_of(_logins(spark, base))
 
 
+def login_fail_bursts_by_ip(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Bursts of failures at the gateway per address, a sign of password spraying, written to the table ``output``."""
+    return delivered(login_fail_bursts_by_ip_of(load_events(spark, base, "gateway_logins")), output, "login-bursts-by-ip")
+
+
 def login_fail_bursts_arrival(spark: SparkSession, base: str) -> DataFrame:
     return login_fail_bursts_of(_logins(spark, base), order="arrival")
 
@@ -206,3 +225,24 @@ FROM closed c JOIN o ON o.user_id = c.user_id AND o.f AND o.t BETWEEN c.ft AND c
 WHERE c.n >= 2
 GROUP BY c.user_id, c.ft, c.n, c.fs
 """
+
+# The same scan per address.
+FAILURE_BURSTS_BY_IP_SQL = """
+WITH RECURSIVE a AS (SELECT DISTINCT ip, user_id, event_type, epoch_s AS t, seq FROM gateway_logins WHERE ip IS NOT NULL),
+o AS (SELECT ip, user_id, coalesce(event_type = 'fail', false) AS f, t, seq,
+             row_number() OVER (PARTITION BY ip ORDER BY t, seq) AS i FROM a),
+-- Each row carries the episode open after it: where it began and its deadline.
+s(ip, i, fi, dl) AS (
+  SELECT ip, i, CASE WHEN f THEN i END, CASE WHEN f THEN t + 2 END FROM o WHERE i = 1
+  UNION ALL
+  SELECT o.ip, o.i, CASE WHEN o.f THEN (CASE WHEN o.t <= s.dl THEN s.fi ELSE o.i END) END,
+         CASE WHEN o.f THEN (CASE WHEN o.t <= s.dl THEN s.dl ELSE o.t + 2 END) END
+  FROM s JOIN o ON o.ip = s.ip AND o.i = s.i + 1),
+e AS (SELECT s.ip, s.fi, max(s.dl) AS dl, min(o.t) AS first, max(o.t) AS last, count(*) AS n,
+             count(DISTINCT o.user_id) AS users, min_by(o.seq, o.i) AS first_seq, max(o.i) AS li
+      FROM s JOIN o ON o.ip = s.ip AND o.i = s.i WHERE s.fi IS NOT NULL GROUP BY ALL)
+SELECT e.ip, make_timestamp(first * 1000000) AS first_fail_ts, make_timestamp(last * 1000000) AS last_fail_ts,
+       n AS fail_count, users, 'login fail in 2s for ' || n || ' times.' AS msg, first_seq
+FROM e LEFT JOIN o ON o.ip = e.ip AND o.i = e.li + 1
+WHERE n >= 2 AND (o.i IS NULL OR o.f OR o.t > e.dl)
+"""

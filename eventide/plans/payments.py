@@ -8,15 +8,19 @@ Creates and payments are order events with type exactly ``create`` and
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventide.functions.timecols import floor_to, from_micros, local_day, micros
 from eventide.operators.joins import interval_join, unmatched
 from eventide.operators.patterns import followed_by
 from eventide.sources.feeds import deliveries, load_events
+from eventide.sources.outputs import read_output, write_run
+from eventide.sources.sinks import new_output
 
 WITHIN = "15 minutes"
 BEFORE, AFTER = "3 seconds", "5 seconds"
@@ -55,24 +59,28 @@ def order_payment_status_of(orders: DataFrame, within=WITHIN) -> DataFrame:
     return order_outcomes(first_create_and_payment(rows), within)
 
 
-def first_create_and_payment(rows: DataFrame) -> DataFrame:
+def first_create_and_payment(rows: DataFrame, *more: Column) -> DataFrame:
     """order_id, c (earliest create ts), p (earliest payment as ts, seq,
-    tx_id) per order, from rows of creates and payments."""
+    tx_id) and the aggregates ``more`` per order, from rows of creates and payments."""
     is_create = F.col("event_type") == "create"
     return rows.groupBy("order_id").agg(
         F.min(F.when(is_create, F.col("ts"))).alias("c"),
-        F.min(F.when(~is_create, F.struct("ts", "seq", "tx_id"))).alias("p"))
+        F.min(F.when(~is_create, F.struct("ts", "seq", "tx_id"))).alias("p"), *more)
+
+
+def order_status(created: Column, paid: Column, within=WITHIN) -> Column:
+    """One of :data:`STATUSES` from the times of an order's earliest create and payment."""
+    return (F.when(created.isNull() | (paid.isNotNull() & (paid < created)), F.lit("pay_without_create"))
+            .when(paid.isNull(), F.lit("timeout"))
+            .when(paid < from_micros(F.unix_micros(created) + F.lit(micros(within))), F.lit("paid"))
+            .otherwise(F.lit("paid_late")))
 
 
 def order_outcomes(per_order: DataFrame, within=WITHIN) -> DataFrame:
     """order_id, status, create_ts, pay_ts, tx_id, deadline from c and p."""
     c, p = F.col("c"), F.col("p.ts")
     deadline = from_micros(F.unix_micros(c) + F.lit(micros(within)))
-    status = (F.when(c.isNull() | (p.isNotNull() & (p < c)), F.lit("pay_without_create"))
-              .when(p.isNull(), F.lit("timeout"))
-              .when(p < deadline, F.lit("paid"))
-              .otherwise(F.lit("paid_late")))
-    return per_order.select("order_id", status.alias("status"), c.alias("create_ts"),
+    return per_order.select("order_id", order_status(c, p, within).alias("status"), c.alias("create_ts"),
                             p.alias("pay_ts"), F.col("p.tx_id").alias("tx_id"),
                             deadline.alias("deadline"))
 
@@ -154,34 +162,49 @@ def split_by_status(df: DataFrame, statuses, column: str = "status") -> dict[str
     return {s: df.where(F.col(column) == s) for s in statuses}
 
 
-_ONE_TO_ONE_SCHEMA = StructType([
-    StructField("kind", StringType()), StructField("pay_seq", LongType()),
-    StructField("receipt_seq", LongType()),
-])
-
-
-def _pair_greedily(before_us: int, after_us: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Payments first on equal time, then by seq.
-        pdf = pdf.sort_values(["t", "side", "seq"])
-        waiting = {0: [], 1: []}
-        out = []
-        for side, t, seq in zip(pdf["side"], pdf["t"], pdf["seq"]):
-            other = waiting[1 - side]
-            best = None
-            for i, (ot, oseq) in enumerate(other):
-                lo_ok = (t - ot) <= after_us if side == 1 else (ot - t) >= -before_us
-                if lo_ok and (best is None or (ot, oseq) < other[best]):
-                    best = i
-            if best is None:
-                waiting[side].append((t, seq))
-            else:
-                ot, oseq = other.pop(best)
-                out.append(("matched", oseq, seq) if side == 1 else ("matched", seq, oseq))
-        out += [("unmatched_payment", s, None) for _, s in waiting[0]]
-        out += [("unmatched_receipt", None, s) for _, s in waiting[1]]
-        return pd.DataFrame(out, columns=["kind", "pay_seq", "receipt_seq"])
-    return scan
+RECONCILED = ("order_id long, tx_id string, pay_us long, pay_seq long, pay_channel string, receipt_us long, "
+              "receipt_seq long, status string")
+
+
+def _pair_in_order(before_us: int, after_us: int):
+    """Function over rows sorted by tx_id, time, side (payments first) and seq: each pairs with the row of the
+    other side that has waited longest. Rows wait only as long as they can still pair."""
+    waits = (after_us, before_us)
+    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+    names = [column.split()[0] for column in RECONCILED.split(", ")]
+
+    def joined(payment, receipt):
+        tx_id, pay_us, pay_seq, order_id, _ = payment or ((receipt[0],) + (None,) * 4)
+        _, receipt_us, receipt_seq, _, channel = receipt or (None,) * 5
+        status = "matched" if payment and receipt else "unmatched_payment" if payment else "unmatched_receipt"
+        return order_id, tx_id, pay_us, pay_seq, channel, receipt_us, receipt_seq, status
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = (deque(), deque())
+
+        def given_up(tx_id, us):
+            """Waiting rows that no row of this transaction and time can pair with."""
+            for side, rows in enumerate(waiting):
+                while rows and (rows[0][0] != tx_id or rows[0][1] + waits[side] < us):
+                    row = rows.popleft()
+                    yield joined(row, None) if side == 0 else joined(None, row)
+
+        def as_batch(out):
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * len(types), types)], names)
+
+        for batch in batches:
+            out = []
+            for side, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                out += given_up(row[0], row[1])
+                if waiting[1 - side]:
+                    other = waiting[1 - side].popleft()
+                    out.append(joined(row, other) if side == 0 else joined(other, row))
+                else:
+                    waiting[side].append(row)
+            yield as_batch(out)
+        yield as_batch(list(given_up(None, 0)))
+
+    return pair
 
 
 def reconcile_payments_one_to_one_of(orders: DataFrame, receipts: DataFrame, before=BEFORE,
@@ -190,35 +213,37 @@ def reconcile_payments_one_to_one_of(orders: DataFrame, receipts: DataFrame, bef
 
     Per tx_id, rows are taken in time order (payments first on ties, then
     seq); each pairs with the earliest waiting row of the other side that is
-    in range. A row more than ``max(before, after)`` after the previous row of
-    its tx_id can reach no waiting row, so each tx_id splits there into
-    independent segments; only segments holding both sides reach pandas.
+    in range. It is a merge of the sorted rows of each partition.
     """
-    before_us, after_us = micros(before), micros(after)
+    def side(rows, number, order_id, channel):
+        return rows.select(F.lit(number).alias("side"), "tx_id", F.unix_micros("ts").alias("us"), "seq",
+                           order_id.cast("long").alias("order_id"), channel.cast("string").alias("pay_channel"))
+
     pays, recs = payments_of(orders), receipts_of(receipts)
-    rows = (pays.select("tx_id", F.unix_micros("ts").alias("t"), "seq", F.lit(0).alias("side"))
-            .unionByName(recs.select("tx_id", F.unix_micros("ts").alias("t"), "seq",
-                                     F.lit(1).alias("side")))
-            .where(F.col("tx_id").isNotNull()))
-    spec = Window.partitionBy("tx_id").orderBy("t", "side", "seq")
-    gap = F.col("t") - F.lag("t").over(spec)
-    start = F.coalesce(gap > F.lit(max(before_us, after_us)), F.lit(True)).cast("long")
-    seg = rows.withColumn("segment", F.sum(start).over(spec.rowsBetween(Window.unboundedPreceding, 0)))
-    sides = Window.partitionBy("tx_id", "segment")
-    both = seg.withColumn("_sides", F.size(F.collect_set("side").over(sides))).where(F.col("_sides") == 2)
-    kinds = (both.drop("_sides").groupBy("tx_id", "segment")
-             .applyInPandas(_pair_greedily(before_us, after_us), _ONE_TO_ONE_SCHEMA))
-    matched_pairs = kinds.where(F.col("kind") == "matched")
-    p, r = pays.alias("p"), recs.alias("r")
-    pairs = (matched_pairs.join(p, matched_pairs["pay_seq"] == F.col("p.seq"))
-             .join(r, matched_pairs["receipt_seq"] == F.col("r.seq"))
-             .select(F.col("p.order_id").alias("order_id"), F.col("p.tx_id").alias("tx_id"),
-                     F.col("p.ts").alias("pay_ts"), F.col("p.seq").alias("pay_seq"),
-                     F.col("r.pay_channel").alias("pay_channel"), F.col("r.ts").alias("receipt_ts"),
-                     F.col("r.seq").alias("receipt_seq"), F.lit("matched").alias("status")))
-    lonely_pays = _as_pay_rows(unmatched(pays, pairs, "seq", "pay_seq"), "unmatched_payment")
-    lonely_recs = _as_receipt_rows(unmatched(recs, pairs, "seq", "receipt_seq"), "unmatched_receipt")
-    return pairs.unionByName(lonely_pays).unionByName(lonely_recs)
+    named = F.col("tx_id").isNotNull()
+    rows = side(pays.where(named), 0, F.col("order_id"), F.lit(None)).unionByName(
+        side(recs.where(named), 1, F.lit(None), F.col("pay_channel")))
+    paired = rows.repartition("tx_id").sortWithinPartitions("tx_id", "us", "side", "seq").mapInArrow(
+        _pair_in_order(micros(before), micros(after)), RECONCILED)
+    # Rows without a transaction id pair with nothing.
+    return (paired.select("order_id", "tx_id", from_micros(F.col("pay_us")).alias("pay_ts"), "pay_seq", "pay_channel",
+                          from_micros(F.col("receipt_us")).alias("receipt_ts"), "receipt_seq", "status")
+            .unionByName(_as_pay_rows(pays.where(~named), "unmatched_payment"))
+            .unionByName(_as_receipt_rows(recs.where(~named), "unmatched_receipt")))
+
+
+SETTLEMENT = "order_id long, status string, payments long, confirmed long"
+
+
+def order_settlement_of(orders: DataFrame, receipts: DataFrame, within=WITHIN, before=BEFORE, after=AFTER) -> DataFrame:
+    """order_id, status, payments and confirmed: each order's outcome, its payments, and how many a receipt confirms."""
+    rows = deliveries(orders.where(F.col("event_type").isin("create", "pay"))
+                      .select("order_id", "event_type", "tx_id", "ts", "seq"))
+    matched = match_payments_of(orders, receipts, before, after).select(F.col("pay_seq").alias("seq")).distinct()
+    marked = rows.join(matched.withColumn("matched", F.lit(True)), "seq", "left")
+    per_order = first_create_and_payment(marked, F.count_if(F.col("event_type") == "pay").alias("payments"),
+                                         F.count("matched").alias("confirmed"))
+    return per_order.select("order_id", order_status(F.col("c"), F.col("p.ts"), within).alias("status"), "payments", "confirmed")
 
 
 def payment_reconciliation_summary_of(orders: DataFrame, receipts: DataFrame, before=BEFORE,
@@ -274,6 +299,25 @@ def reconcile_payments_one_to_one(spark: SparkSession, base: str) -> DataFrame:
     return reconcile_payments_one_to_one_of(_orders(spark, base), _receipts(spark, base))
 
 
+def order_settlement(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Every order with its outcome and confirmed payments.
+
+    One pass writes three outputs to the folder ``output``, which become
+    visible together: ``orders`` (all), ``unconfirmed`` (with a payment that no
+    receipt confirms) and ``charged_twice`` (with several confirmed payments).
+    :func:`settlement_output` reads them.
+    """
+    folder = new_output(spark, output, "order-settlement")
+    rows = order_settlement_of(_orders(spark, base), _receipts(spark, base), **params)
+    write_run(rows, folder, {"orders": F.lit(True), "unconfirmed": F.col("confirmed") < F.col("payments"),
+                             "charged_twice": F.col("confirmed") > 1})
+    return settlement_output(spark, folder, "orders")
+
+
+def settlement_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_output(spark, folder, name, SETTLEMENT)
+
+
 def payment_reconciliation_summary(spark: SparkSession, base: str) -> DataFrame:
     return payment_reconciliation_summary_of(_orders(spark, base), _receipts(spark, base))
 
@@ -337,6 +381,11 @@ SELECT order_id, status, make_timestamp(c * 1000000) AS create_ts, make_timestam
        tx AS tx_id, make_timestamp((c + 900) * 1000000) AS deadline FROM s
 """
 
+ORDER_SETTLEMENT_SQL = _STATUS.replace("WITH e AS", _PAY_REC.strip() + ", e AS") + """
+SELECT order_id, status, count(p.seq) AS payments, count(p.seq) FILTER (p.seq IN (SELECT pay_seq FROM m)) AS confirmed
+FROM s LEFT JOIN (SELECT order_id, seq FROM p) AS p USING (order_id) GROUP BY ALL
+"""
+
 ORDER_FUNNEL_PER_HOUR_SQL = _STATUS + """
 SELECT make_timestamp((c - c % 3600) * 1000000) AS window_start, count(*) AS created,
        count(*) FILTER (WHERE status = 'paid') AS paid, count(*) FILTER (WHERE status = 'paid_late') AS paid_late,

@@ -7,8 +7,9 @@ session zone, but timestamps are rendered in it; jobs pin it to UTC.
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job wants: UTC rendering, adaptive execution (coalescing,
 # skew-join splitting) and Arrow for the few pandas steps.
@@ -58,3 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-checkpoints-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and written below the shared checkpoint folder, so that lost executors cost no recomputation."""
+    path = f"{checkpoint_root(df.sparkSession)}/rows-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

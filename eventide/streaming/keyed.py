@@ -326,9 +326,9 @@ class FailureEpisodes:
             StructField("msg", StringType()), StructField("first_seq", LongType())])
 
     def _episodes(self, rows: DataFrame) -> DataFrame:
-        from eventide.operators.episodes import failure_episodes
+        from eventide.operators.episodes import episodes_in_time
 
-        return failure_episodes(rows, "user_id", F.col("fail"), self.within, 1, "time")
+        return episodes_in_time(rows, "user_id", F.col("fail"), self.within, 1)
 
     def _report(self, episodes: DataFrame) -> DataFrame:
         return episodes.where(F.col("fail_count") >= self.min_count).select(

@@ -40,6 +40,8 @@ CASES = [
     (ads.hot_ads_by_province, ads.TOP_ADS_PER_PROVINCE_DAY_SQL),
     (ads.blacklist_daily_summary, ads.CLICK_CAP_PER_DAY_SQL),
     (logins.login_fail_bursts, logins.FAILURE_BURSTS_SQL),
+    (logins.login_fail_bursts_by_ip, logins.FAILURE_BURSTS_BY_IP_SQL),
+    (payments.order_settlement, payments.ORDER_SETTLEMENT_SQL),
     (logins.login_fail_pairs, logins.ADJACENT_FAILURES_SQL),
     (logins.login_fail_pairs_arrival, logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
     (logins.login_fail_pattern, logins.THREE_FAILURES_SQL),
