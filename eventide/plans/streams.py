@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from eventide.functions.hashing import bitmap_offset
-from eventide.functions.timecols import micros
+from eventide.functions.timecols import micros, tz_offset_seconds
 from eventide.operators.ranking import top_n
 from eventide.plans.logins import FAILURE_BURSTS_SQL, seconds_text
 from eventide.sources.access_log import classify_lines
 from eventide.sources.feeds import read_feed_stream, typed_events
-from eventide.plans.payments import first_create_and_payment, order_outcomes
+from eventide.sources.sinks import new_output
+from eventide.plans.payments import order_outcomes
+from eventide.streaming.buckets import DailyCounts, OpenOrders, remembered_rows, run_by_bucket
 from eventide.streaming.keyed import (Chain, CreateTimeouts, DailyCap, FailureEpisodes, FailureRuns,
-                                     LastFailurePairs, OrderOutcomes)
+                                     LastFailurePairs)
 from eventide.streaming.microbatch import (Where, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
 from eventide.streaming.windowed import (LateWindowCounts, LateWindowDistinct, RunningWindowDistinct,
@@ -142,12 +144,6 @@ def order_timeouts_job(within="15 minutes"):
                           F.col("event_type") == "create", F.col("event_type") == "pay")
 
 
-def order_status_job(within="15 minutes", grace="1 day"):
-    """One outcome per order, reported once event time passes its deadline
-    plus ``grace``; rows arriving for a reported order are set aside."""
-    return OrderOutcomes(within, grace, order_outcomes, first_create_and_payment)
-
-
 def failure_runs_job(times: int = 3, within="5 seconds", delay="3 seconds"):
     """Runs of ``times`` consecutive failures per user spanning less than
     ``within``, in event-time order with a ``delay`` watermark."""
@@ -253,17 +249,35 @@ def upsert_latest_visitor_counts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, run_job(spark, stream, job, "latest-visitors"), job, "target")
 
 
-def ad_click_filter_stream(spark: SparkSession, base: str) -> DataFrame:
-    job = click_cap_job()
-    stream = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city")
-    return read_output(spark, run_job(spark, stream, job, "click-cap"), job)
+CAPPED_CLICKS = "user_id long, ad_id long, province string, city string, ts timestamp, seq long, day date, output string"
 
 
-def ad_click_warnings_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The warnings side output of the click cap."""
-    job = click_cap_job()
-    stream = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city")
-    return read_side(spark, run_job(spark, stream, job, "click-cap"), job, "warnings")
+def ad_click_filter_stream(spark: SparkSession, base: str, output: str | None = None, max_clicks: int = 100,
+                           tz: str = "+08:00", delay="1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The first ``max_clicks`` clicks per user, ad and day at ``tz``, passed as they arrive.
+
+    Passing clicks and warnings go to the folder ``output``; called again with
+    the same folder, the job goes on with the clicks that came since. A day's
+    counters go once event time is ``delay`` past its end; clicks later than
+    that are dropped.
+    """
+    folder = new_output(spark, output, "click-filter")
+    clicks = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city", max_files_per_trigger=max_files_per_trigger)
+    run_by_bucket(clicks, ["user_id", "ad_id"], DailyCounts(max_clicks, tz_offset_seconds(tz) * 1_000_000), folder,
+                  lambda found: found.select("user_id", "ad_id", "province", "city", F.timestamp_micros("us").alias("ts"), "seq",
+                                             F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "output"),
+                  "output", delay)
+    return _capped_clicks(spark, folder, "passed").drop("day")
+
+
+def _capped_clicks(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(CAPPED_CLICKS).parquet(f"{folder}/rows").where(F.col("output") == name).drop("output")
+
+
+def ad_click_warnings(spark: SparkSession, folder: str, max_clicks: int = 100) -> DataFrame:
+    """user_id, ad_id, msg, day, ts and seq: the warnings that :func:`ad_click_filter_stream` left in ``folder``."""
+    return _capped_clicks(spark, folder, "warnings").select(
+        "user_id", "ad_id", F.lit(f"Click ad over {max_clicks} times today.").alias("msg"), "day", "ts", "seq")
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -284,10 +298,29 @@ def order_timeouts_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, run_job(spark, stream, job, "order-timeouts"), job)
 
 
-def order_payment_status_stream(spark: SparkSession, base: str) -> DataFrame:
-    job = order_status_job()
-    stream = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id")
-    return read_output(spark, run_job(spark, stream, job, "order-status"), job)
+ORDER_OUTCOMES = ("order_id long, status string, create_ts timestamp, pay_ts timestamp, tx_id string, deadline timestamp")
+
+
+def order_payment_status_stream(spark: SparkSession, base: str, output: str | None = None, within="15 minutes", grace="1 day",
+                                delay="1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """One outcome per order, written once event time is ``grace`` and ``delay`` past its deadline.
+
+    Outcomes go to the folder ``output``, one subfolder per status; called
+    again with the same folder, the job goes on with the events that came since.
+    The returned table also holds the orders that are still open, as they stand.
+    A payment more than ``grace`` after the deadline counts as one without a create.
+    """
+    def outcomes(orders: DataFrame) -> DataFrame:
+        return order_outcomes(orders.select("order_id", F.timestamp_micros("create_us").alias("c"),
+                                            F.struct(F.timestamp_micros("pay_us").alias("ts"), "tx_id").alias("p")), within)
+
+    folder = new_output(spark, output, "order-status")
+    events = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id", max_files_per_trigger=max_files_per_trigger)
+    events = events.where(F.col("event_type").isin("create", "pay")).withColumn("paid", F.col("event_type") == "pay").drop("event_type")
+    job = OpenOrders(micros(within) + micros(grace))
+    run_by_bucket(events, ["order_id"], job, folder, outcomes, "status", delay)
+    written = spark.read.schema(ORDER_OUTCOMES).parquet(f"{folder}/rows")
+    return written.unionByName(outcomes(remembered_rows(spark, folder, job)))
 
 
 def login_fail_bursts_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -355,72 +355,3 @@ class FailureEpisodes:
 
     def finish(self, state, wm):
         return self._report(self._episodes(state["context"].unionByName(state["pending"])))
-
-
-class OrderOutcomes:
-    """One outcome per order (paid, paid late, timed out, payment without
-    create) from its earliest create and earliest payment, kept as state until
-    the watermark passes the order's deadline plus ``grace``.
-
-    Every create or payment updates its order while the order is kept, however
-    late it arrives. A released order's id goes to the append-only side output
-    ``released``; rows that come for it afterwards go to ``too_late`` instead
-    of reopening it, so each order has one outcome. Each status is also
-    written to its own side output.
-    """
-
-    STATUSES = ("paid", "paid_late", "timeout", "pay_without_create")
-
-    def __init__(self, within, grace, outcomes, per_order):
-        self.within, self.horizon_us = within, micros(within) + micros(grace)
-        self.outcomes, self.per_order = outcomes, per_order
-        payment = StructType([StructField("ts", TimestampType()), StructField("seq", LongType()),
-                              StructField("tx_id", StringType())])
-        self.state_schemas = {"orders": StructType([
-            StructField("order_id", LongType()), StructField("c", TimestampType()),
-            StructField("p", payment)])}
-        self.output_schema = StructType([
-            StructField("order_id", LongType()), StructField("status", StringType()),
-            StructField("create_ts", TimestampType()), StructField("pay_ts", TimestampType()),
-            StructField("tx_id", StringType()), StructField("deadline", TimestampType())])
-        released = StructType([StructField("order_id", LongType())])
-        self.side_schemas = {
-            "released": released,
-            "too_late": StructType([StructField("order_id", LongType()), StructField("event_type", StringType()),
-                                    StructField("tx_id", StringType()), StructField("ts", TimestampType()),
-                                    StructField("seq", LongType())]),
-            **{status: self.output_schema for status in self.STATUSES}}
-        self._released_schema = StructType(released.fields + [StructField("batch", LongType())])
-
-    def begin(self, spark, run, batch_id):
-        self.spark, self.run, self.batch_id = spark, run, batch_id
-
-    def _released(self) -> DataFrame:
-        from eventide.streaming.microbatch import _read
-
-        rows = _read(self.spark, self.run.side("released"), self._released_schema)
-        return rows.where(F.col("batch") < F.lit(self.batch_id)).drop("batch")
-
-    def _emit(self, orders: DataFrame) -> dict:
-        out = self.outcomes(orders, self.within)
-        parts = {status: out.where(F.col("status") == status) for status in self.STATUSES}
-        return {"main": out, "released": orders.select("order_id"), **parts}
-
-    def step(self, rows, state, wm_before, wm_after):
-        events = rows.where(F.col("event_type").isin("create", "pay")).select(
-            *self.side_schemas["too_late"].fieldNames())
-        released = self._released().join(events.select("order_id").distinct(), "order_id", "left_semi")
-        too_late = events.join(released, "order_id", "left_semi")
-        fresh = events.join(released, "order_id", "left_anti")
-        merged = (state["orders"].unionByName(self.per_order(fresh)).groupBy("order_id")
-                  .agg(F.min("c").alias("c"), F.min("p").alias("p")))
-        if wm_after is None:
-            return {"too_late": too_late}, {"orders": merged}
-        start = F.coalesce(F.unix_micros("c"), F.unix_micros("p.ts"))
-        done = start + F.lit(self.horizon_us) <= F.lit(wm_after)
-        emitted = self._emit(merged.where(done))
-        emitted["too_late"] = too_late
-        return emitted, {"orders": merged.where(~done)}
-
-    def finish(self, state, wm):
-        return self._emit(state["orders"])

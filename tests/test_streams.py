@@ -2,6 +2,7 @@
 and over many, and across a stop and restart in the middle of a feed."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from eventide.compare import diff, duckdb_rows, spark_rows
 from eventide.functions.hashing import bitmap_offset
 from eventide.plans import ads, logins, payments, streams, weblog
+from eventide.sources.feeds import ad_click_events
+from eventide.streaming.buckets import DailyCounts
 from eventide.streaming.microbatch import (batch_handler, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
 from rows import BASE, raw
@@ -293,49 +296,55 @@ def test_failure_bursts_over_many_batches(spark, scale):
                 duckdb_rows(source, streams.ON_TIME_FAILURE_BURSTS_SQL)) == ""
 
 
+def land(full: str, growing: str, feed: str, names) -> None:
+    """Copies files of a split feed into another folder, as if they arrived now."""
+    os.makedirs(os.path.join(growing, f"{feed}.parquet"), exist_ok=True)
+    for name in names:
+        shutil.copy2(os.path.join(full, f"{feed}.parquet", name), os.path.join(growing, f"{feed}.parquet", name))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_order_status_over_many_batches(spark, scale):
-    """One outcome per order; outcomes equal the batch job over every row
-    except those that came after their order was reported."""
-    from eventide.sources.feeds import order_events
+def test_click_filter_goes_on_after_a_stop(spark, scale, scratch):
+    source, growing, out = _base(scale), f"{scratch}/feed", f"{scratch}/out"
+    full = split_feed(source, f"{scratch}/all", "ad_clicks", 8)
+    files = sorted(os.listdir(f"{full}/ad_clicks.parquet"))
+    land(full, growing, "ad_clicks", files[:5])
+    first = streams.ad_click_filter_stream(spark, growing, out, max_files_per_trigger=2).count()
+    land(full, growing, "ad_clicks", files[5:])
+    result = streams.ad_click_filter_stream(spark, growing, out, max_files_per_trigger=1)
+    assert 0 < first < result.count()
+    assert diff(spark_rows(result), duckdb_rows(source, ads.PASSING_CLICKS_BY_ARRIVAL_SQL)) == ""
+    clicks = ad_click_events(spark.read.parquet(f"{source}/ad_clicks.parquet"))
+    expected = ads.ad_blacklist_of(clicks, order="arrival")
+    assert diff(spark_rows(streams.ad_click_warnings(spark, out)), spark_rows(expected)) == ""
+    # Counters of days that are long over are gone: the state does not grow with the feed.
+    state = spark.read.format("statestore").option("stateVarName", "bucket").load(f"{out}/checkpoint")
+    tables = [DailyCounts(100, 0).unpack((r["rows"],)) for r in state.select("value.rows").collect()]
+    days = {day for table in tables for day in table["day"]}
+    assert days and max(days) - min(days) <= 2
 
-    source = _base(scale)
-    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "order_events", 7)
-    job = streams.order_status_job()
-    run = new_run(spark, "order-status")
-    stream = streams.feed_stream(spark, folder, "order_events", "order_id", "event_type", "tx_id",
-                                 max_files_per_trigger=1)
-    run_stream(stream, job, run)
-    result = read_output(spark, run, job)
-    assert result.groupBy("order_id").count().where(F.col("count") > 1).count() == 0
-    too_late = read_side(spark, run, job, "too_late").select("seq")
-    rows = order_events(spark.read.parquet(f"{source}/order_events.parquet")).join(too_late, "seq", "left_anti")
-    assert diff(spark_rows(result), spark_rows(payments.order_payment_status_of(rows))) == ""
-    parts = sum(read_side(spark, run, job, s).count() for s in job.side_schemas if s in job.STATUSES)
-    assert parts == result.count()
-
-
-def test_order_status_sets_aside_rows_after_release(spark):
-    """Made-up orders: order 1 is reported when event time passes its
-    deadline plus the grace; its payment arriving afterwards is set aside."""
-    from datetime import datetime
-
-    schema = "order_id long, event_type string, tx_id string, ts timestamp, seq long"
-    t0 = datetime(2025, 6, 2, 0, 0, 0)
-    batches = [
-        [(1, "create", None, t0, 1), (2, "create", None, datetime(2025, 6, 2, 0, 30), 2)],
-        [(2, "pay", "tx2", datetime(2025, 6, 2, 0, 35), 3), (3, "pay", "tx3", datetime(2025, 6, 2, 1, 0), 4),
-         (9, "other", None, datetime(2025, 6, 2, 1, 0), 5)],
-        [(4, "create", None, datetime(2025, 6, 2, 2, 0), 6)],
-        [(1, "pay", "tx1", t0, 7)],
-    ]
-    job = streams.order_status_job(grace="1 hour")
-    run = new_run(spark, "order-status-rows")
-    handle = batch_handler(run, job)
-    for i, rows in enumerate(batches):
-        handle(spark.createDataFrame(rows, schema), i)
-    from eventide.streaming.microbatch import finish
-    finish(spark, run, job)
-    got = {r["order_id"]: r["status"] for r in read_output(spark, run, job).collect()}
-    assert got == {1: "timeout", 2: "paid", 3: "pay_without_create", 4: "timeout"}
-    assert [r["seq"] for r in read_side(spark, run, job, "too_late").collect()] == [7]
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_status_goes_on_after_a_stop(spark, scale, scratch):
+    source, growing, out = _base(scale), f"{scratch}/feed", f"{scratch}/out"
+    full = split_feed(source, f"{scratch}/all", "order_events", 7)
+    files = sorted(os.listdir(f"{full}/order_events.parquet"))
+    land(full, growing, "order_events", files[:4])
+    streams.order_payment_status_stream(spark, growing, out, max_files_per_trigger=1)
+    land(full, growing, "order_events", files[4:])
+    result = streams.order_payment_status_stream(spark, growing, out, max_files_per_trigger=2)
+    assert diff(spark_rows(result), duckdb_rows(source, payments.ORDER_STATUS_SQL)) == ""
+    open_orders = result.count() - spark.read.parquet(f"{out}/rows").count()
+    assert 0 < open_orders < result.count() / 2
+
+
+def test_a_payment_long_after_the_deadline_counts_by_itself(spark, scratch):
+    """Made-up orders: order 1 is reported before its payment arrives."""
+    hour = 3600
+    events = [[(1, "create", None, BASE, 1), (2, "create", None, BASE + hour, 2)], [(2, "pay", "b", BASE + hour + 60, 3)],
+              [(4, "create", None, BASE + 9 * hour, 4)], [(1, "pay", "a", BASE + 9 * hour, 5)]]
+    for i, rows in enumerate(events):
+        raw(spark, "order_events", rows).coalesce(1).write.mode("append").parquet(f"{scratch}/order_events.parquet")
+        found = streams.order_payment_status_stream(spark, scratch, f"{scratch}/out", grace="1 hour", delay="1 hour")
+    assert sorted((r["order_id"], r["status"]) for r in found.collect()) == [
+        (1, "pay_without_create"), (1, "timeout"), (2, "paid"), (4, "timeout")]
