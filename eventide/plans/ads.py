@@ -19,6 +19,7 @@ from eventide.operators.caps import first_per_group, kth_per_group
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import sliding_counts
 from eventide.sources.feeds import deliveries, load_events
+from eventide.sources.sinks import delivered, new_output
 
 MAX_CLICKS, TZ = 100, "+08:00"
 WARNING = "Click ad over 100 times today."
@@ -98,8 +99,12 @@ def ad_blacklist(spark: SparkSession, base: str) -> DataFrame:
     return ad_blacklist_of(_clicks(spark, base))
 
 
-def ad_clicks_by_province(spark: SparkSession, base: str) -> DataFrame:
-    return ad_clicks_by_province_of(_clicks(spark, base))
+def ad_clicks_by_province(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Passing clicks per province and window, written to ``<output>/counts``; warnings go to ``<output>/warnings``."""
+    folder = new_output(spark, output, "ad-clicks-by-province")
+    cap = {name: value for name, value in params.items() if name in ("max_clicks", "tz")}
+    delivered(ad_blacklist_of(_clicks(spark, base), **cap), f"{folder}/warnings", "warnings")
+    return delivered(ad_clicks_by_province_of(_clicks(spark, base), **params), f"{folder}/counts", "counts")
 
 
 def hot_ads_by_province(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timecols import from_micros, local_day, micros, ts_micros
 from eventide.sources.feeds import deliveries, load_events
-from eventide.sources.sinks import write_table
+from eventide.sources.sinks import delivered
 
 SESSION_GAP = "30 minutes"
 
@@ -47,12 +47,8 @@ def user_sessions_of(events: DataFrame, gap=SESSION_GAP) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, sf_dir: str, output: str | None = None, gap=SESSION_GAP) -> DataFrame:
-    """Each user's visits; written to the new table folder `output` if one is given."""
-    sessions = user_sessions_of(load_events(spark, sf_dir, "user_behavior"), gap)
-    if output is None:
-        return sessions
-    write_table(sessions, output, mode="error")
-    return spark.read.parquet(output)
+    """Each user's visits, written to the new table `output`."""
+    return delivered(user_sessions_of(load_events(spark, sf_dir, "user_behavior"), gap), output, "user-sessions")
 
 
 def user_retention_daily_of(events: DataFrame) -> DataFrame:

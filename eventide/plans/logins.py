@@ -121,8 +121,9 @@ def _logins(spark: SparkSession, base: str) -> DataFrame:
     return load_events(spark, base, "logins")
 
 
-def login_fail_bursts(spark: SparkSession, base: str) -> DataFrame:
-    return login_fail_bursts_of(_logins(spark, base))
+def login_fail_bursts(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Bursts of login failures per user, written to the new table ``output``."""
+    return delivered(login_fail_bursts_of(_logins(spark, base), **params), output, "login-fail-bursts")
 
 
 def login_fail_bursts_by_ip(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -130,20 +131,24 @@ def login_fail_bursts_by_ip(spark: SparkSession, base: str, output: str | None =
     return delivered(login_fail_bursts_by_ip_of(load_events(spark, base, "gateway_logins")), output, "login-bursts-by-ip")
 
 
-def login_fail_bursts_arrival(spark: SparkSession, base: str) -> DataFrame:
-    return login_fail_bursts_of(_logins(spark, base), order="arrival")
+def login_fail_bursts_arrival(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """The same bursts with events in order of arrival, written to the new table ``output``."""
+    return delivered(login_fail_bursts_of(_logins(spark, base), order="arrival", **params), output, "login-fail-bursts-arrival")
 
 
-def login_fail_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return login_fail_pairs_of(_logins(spark, base))
+def login_fail_pairs(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Failures that directly follow another one, written to the new table ``output``."""
+    return delivered(login_fail_pairs_of(_logins(spark, base), **params), output, "login-fail-pairs")
 
 
-def login_fail_pairs_arrival(spark: SparkSession, base: str) -> DataFrame:
-    return login_fail_pairs_of(_logins(spark, base), order="arrival")
+def login_fail_pairs_arrival(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """The same pairs with events in order of arrival, written to the new table ``output``."""
+    return delivered(login_fail_pairs_of(_logins(spark, base), order="arrival", **params), output, "login-fail-pairs-arrival")
 
 
-def login_fail_pattern(spark: SparkSession, base: str) -> DataFrame:
-    return login_fail_pattern_of(_logins(spark, base))
+def login_fail_pattern(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Runs of consecutive failures, written to the new table ``output``."""
+    return delivered(login_fail_pattern_of(_logins(spark, base), **params), output, "login-fail-pattern")
 
 
 def login_success_after_fails(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timecols import local_day
 from eventide.operators.windows import sliding_counts
 from eventide.sources.feeds import deliveries, load_events
+from eventide.sources.sinks import delivered
 
 SIZE, SLIDE = "1 day", "5 seconds"
 
@@ -46,8 +47,9 @@ def _app(spark: SparkSession, base: str) -> DataFrame:
     return load_events(spark, base, "app_events")
 
 
-def market_channel_counts(spark: SparkSession, base: str) -> DataFrame:
-    return market_channel_counts_of(_app(spark, base))
+def market_channel_counts(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """App-market events per channel and behaviour in each sliding day, written to the new table ``output``."""
+    return delivered(market_channel_counts_of(_app(spark, base), **params), output, "market-channel-counts")
 
 
 def market_channel_daily_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from eventide.operators.joins import interval_join, unmatched
 from eventide.operators.patterns import followed_by
 from eventide.sources.feeds import deliveries, load_events
 from eventide.sources.outputs import read_output, write_run
-from eventide.sources.sinks import new_output
+from eventide.sources.sinks import delivered, new_output
 
 WITHIN = "15 minutes"
 BEFORE, AFTER = "3 seconds", "5 seconds"
@@ -267,24 +267,28 @@ def _receipts(spark: SparkSession, base: str) -> DataFrame:
     return load_events(spark, base, "receipts")
 
 
-def order_timeouts(spark: SparkSession, base: str) -> DataFrame:
-    return order_timeouts_of(_orders(spark, base))
+def order_timeouts(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Paid and timed-out orders, one output per status below ``output``."""
+    return delivered(order_timeouts_of(_orders(spark, base), **params), output, "order-timeouts", by="status")
 
 
-def order_payment_status(spark: SparkSession, base: str) -> DataFrame:
-    return order_payment_status_of(_orders(spark, base))
+def order_payment_status(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """One outcome per order, one output per status below ``output``."""
+    return delivered(order_payment_status_of(_orders(spark, base), **params), output, "order-payment-status", by="status")
 
 
 def order_funnel_hourly(spark: SparkSession, base: str) -> DataFrame:
     return order_funnel_hourly_of(_orders(spark, base))
 
 
-def match_payments(spark: SparkSession, base: str) -> DataFrame:
-    return match_payments_of(_orders(spark, base), _receipts(spark, base))
+def match_payments(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Payments with their receipts, written to the new table ``output``."""
+    return delivered(match_payments_of(_orders(spark, base), _receipts(spark, base), **params), output, "match-payments")
 
 
-def reconcile_payments(spark: SparkSession, base: str) -> DataFrame:
-    return reconcile_payments_of(_orders(spark, base), _receipts(spark, base))
+def reconcile_payments(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Payments and receipts, matched and unmatched, one output per status below ``output``."""
+    return delivered(reconcile_payments_of(_orders(spark, base), _receipts(spark, base), **params), output, "reconcile-payments", by="status")
 
 
 def unmatched_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -295,8 +299,9 @@ def unmatched_receipts(spark: SparkSession, base: str) -> DataFrame:
     return unmatched_receipts_of(_orders(spark, base), _receipts(spark, base))
 
 
-def reconcile_payments_one_to_one(spark: SparkSession, base: str) -> DataFrame:
-    return reconcile_payments_one_to_one_of(_orders(spark, base), _receipts(spark, base))
+def reconcile_payments_one_to_one(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """The same with each payment and receipt used once, one output per status below ``output``."""
+    return delivered(reconcile_payments_one_to_one_of(_orders(spark, base), _receipts(spark, base), **params), output, "reconcile-payments-one-to-one", by="status")
 
 
 def order_settlement(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:

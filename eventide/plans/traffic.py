@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.hashing import bitmap_offset
 from eventide.functions.timecols import tumbling_end
 from eventide.sources.feeds import deliveries, load_events
+from eventide.sources.sinks import delivered
 
 HOUR = "1 hour"
 
@@ -88,20 +89,23 @@ def _behavior(spark: SparkSession, base: str) -> DataFrame:
     return load_events(spark, base, "user_behavior")
 
 
-def page_views(spark: SparkSession, base: str) -> DataFrame:
-    return page_views_of(_behavior(spark, base))
+def page_views(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Views per hour, written to the new table ``output``."""
+    return delivered(page_views_of(_behavior(spark, base), **params), output, "page-views")
 
 
-def unique_visitors(spark: SparkSession, base: str) -> DataFrame:
-    return unique_visitors_of(_behavior(spark, base))
+def unique_visitors(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Distinct viewing users per hour, written to the new table ``output``."""
+    return delivered(unique_visitors_of(_behavior(spark, base), **params), output, "unique-visitors")
 
 
 def unique_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
     return unique_visitors_approx_of(_behavior(spark, base))
 
 
-def unique_visitors_bitmap(spark: SparkSession, base: str) -> DataFrame:
-    return unique_visitors_bitmap_of(_behavior(spark, base))
+def unique_visitors_bitmap(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Distinct bitmap positions of viewing users per hour, written to the new table ``output``."""
+    return delivered(unique_visitors_bitmap_of(_behavior(spark, base), **params), output, "unique-visitors-bitmap")
 
 
 def hourly_traffic_summary(spark: SparkSession, base: str) -> DataFrame:

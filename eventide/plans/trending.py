@@ -10,6 +10,7 @@ from eventide.operators.caps import first_per_group
 from eventide.operators.ranking import leaderboard_report, ranking_changes, top_n
 from eventide.operators.windows import mean_epoch_seconds, sliding_counts, windowed_agg
 from eventide.sources.feeds import deliveries, load_events
+from eventide.sources.sinks import delivered
 
 SIZE, SLIDE, TOP = "1 hour", "5 minutes", 5
 
@@ -121,12 +122,14 @@ def item_view_counts(spark: SparkSession, base: str) -> DataFrame:
     return item_view_counts_of(_behavior(spark, base))
 
 
-def hot_items(spark: SparkSession, base: str) -> DataFrame:
-    return hot_items_of(_behavior(spark, base))
+def hot_items(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """The most viewed items of each sliding window, written to the new table ``output``."""
+    return delivered(hot_items_of(_behavior(spark, base), **params), output, "hot-items")
 
 
-def hot_items_sql(spark: SparkSession, base: str) -> DataFrame:
-    return hot_items_sql_of(_behavior(spark, base))
+def hot_items_sql(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """The same ranking, declared in SQL, written to the new table ``output``."""
+    return delivered(hot_items_sql_of(_behavior(spark, base), **params), output, "hot-items-sql")
 
 
 def hot_items_report(spark: SparkSession, base: str) -> DataFrame:

@@ -18,9 +18,12 @@ from eventide.functions.timecols import floor_to, from_micros, local_day, micros
 from eventide.operators.lateness import prior_max
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.windows import counts_over_ends, sliding_counts
-from eventide.sources.access_log import parse_access_lines, valid_requests
+from eventide.sources.access_log import classify_lines, parse_access_lines, valid_requests
 from eventide.sources.feeds import deliveries, read_feed
+from eventide.sources.outputs import read_output, write_run
+from eventide.sources.sinks import delivered, new_output
 
+REQUESTS = "ip string, user_id string, ts timestamp, method string, url string, seq long"
 SIZE, SLIDE, LATENESS, TOP = "10 minutes", "5 seconds", "1 minute", 3
 
 
@@ -127,9 +130,13 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return valid_requests(_lines(spark, base))
 
 
-def ingest_access_log(spark: SparkSession, base: str) -> DataFrame:
-    good, _ = parse_access_lines(_lines(spark, base), rejects=True)
-    return good
+def ingest_access_log(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Typed request rows; these and the bad lines (``rejects``) are two outputs of one pass below ``output``."""
+    folder = new_output(spark, output, "access-log")
+    bad = F.col("reason").isNotNull()
+    lines = classify_lines(deliveries(_lines(spark, base).select("line", "seq"))).withColumn("line", F.when(bad, F.col("line")))
+    write_run(lines, folder, {"requests": ~bad, "rejects": bad})
+    return read_output(spark, folder, "requests", REQUESTS)
 
 
 def access_log_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -145,8 +152,21 @@ def page_view_counts_drop_late(spark: SparkSession, base: str) -> DataFrame:
     return page_view_counts_drop_late_of(_requests(spark, base))
 
 
-def hot_pages(spark: SparkSession, base: str) -> DataFrame:
-    return hot_pages_of(_requests(spark, base))
+def hot_pages(spark: SparkSession, base: str, output: str | None = None, rejects: bool = True, **params) -> DataFrame:
+    """The most requested URLs of each window, written to ``<output>/ranking``.
+
+    Requests too late for all their windows go to ``<output>/late`` and bad
+    lines to ``<output>/rejects``; with ``rejects=False`` a bad line fails the job.
+    """
+    folder = new_output(spark, output, "hot-pages")
+    if rejects:
+        requests, bad = parse_access_lines(_lines(spark, base), rejects=True)
+        delivered(bad, f"{folder}/rejects", "rejects")
+    else:
+        requests = parse_access_lines(_lines(spark, base))
+    windows = {name: value for name, value in params.items() if name != "n"}
+    delivered(late_page_events_of(requests, **windows), f"{folder}/late", "late")
+    return delivered(hot_pages_of(requests, **params), f"{folder}/ranking", "ranking")
 
 
 def hot_pages_report(spark: SparkSession, base: str) -> DataFrame:
@@ -270,10 +290,10 @@ def url_error_rates_of(requests: DataFrame, responses: DataFrame) -> DataFrame:
                           F.when(F.col("answered") > 0, failed / F.col("answered")).alias("error_rate"), "bytes")
 
 
-def url_error_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which URLs fail, how often, and what they send."""
+def url_error_rates(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Which URLs fail, how often, and what they send, written to the new table ``output``."""
     requests, _ = parse_access_lines(read_feed(spark, sf_dir, "access_lines"), rejects=True)
-    return url_error_rates_of(requests, read_feed(spark, sf_dir, "access_responses"))
+    return delivered(url_error_rates_of(requests, read_feed(spark, sf_dir, "access_responses")), output, "url-error-rates")
 
 
 ERRORS_PER_URL_SQL = """

@@ -9,10 +9,11 @@ and a reason when rejects are requested.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.sources.feeds import deliveries
+from eventide.sources.outputs import read_output, write_run
 
 # Field layouts of the five CSV event logs, in line order; "epoch_s" becomes ts.
 LAYOUTS = {
@@ -90,6 +91,30 @@ def fail_on_bad(parsed: DataFrame, keys) -> DataFrame:
     return parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), stop))
 
 
+def store_parsed(records: DataFrame, keys, folder: str, layout, rejects: bool = False, progress=None) -> None:
+    """Parse the ``value`` of ``records`` and add them, with their ``keys``, to the table in ``folder``.
+
+    A bad record fails the job unless ``rejects`` is set; then it goes to the
+    quarantine table beside the rows. Both are written in one pass; for
+    ``progress`` see :func:`~eventide.sources.outputs.write_run`.
+    """
+    parsed = parse_fields(records, layout)
+    if not rejects:
+        parsed = fail_on_bad(parsed, keys)
+    bad = F.col("reason").isNotNull()
+    write_run(parsed.withColumn("value", F.when(bad, F.col("value"))), folder, {"rows": ~bad, "rejects": bad}, progress)
+
+
+def stored_rows(spark: SparkSession, folder: str, layout, keys: str = "seq long") -> DataFrame:
+    """The typed rows in ``folder``, with their ``keys`` (SQL definitions) first."""
+    return read_output(spark, folder, "rows", ", ".join([keys, *typed_columns(layout)]))
+
+
+def stored_rejects(spark: SparkSession, folder: str, keys: str = "seq long") -> DataFrame:
+    """``keys``, value and reason of the records set aside in ``folder``."""
+    return read_output(spark, folder, "rejects", f"{keys}, value string, reason string")
+
+
 def parse_csv_lines(lines: DataFrame, layout, rejects: bool = False, value: str = "value"):
     """Typed rows of ``lines`` (``value`` text and ``seq``) by ``layout``.
 

@@ -25,11 +25,15 @@ def new_output(spark: SparkSession, output: str | None, job: str) -> str:
     return output or f"{checkpoint_root(spark)}/{job}-{uuid4().hex}"
 
 
-def delivered(df: DataFrame, output: str | None, job: str) -> DataFrame:
-    """The new table that ``df`` is written to; see :func:`new_output`."""
+def delivered(df: DataFrame, output: str | None, job: str, by: str | None = None) -> DataFrame:
+    """The new table that ``df`` is written to; see :func:`new_output`.
+
+    With ``by``, each value of that column has an output of its own, the
+    subfolder ``<by>=<value>``; all are written in one pass.
+    """
     path = new_output(df.sparkSession, output, job)
-    write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    write_table(df, path, partition_by=[by] if by else None)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def write_console(df: DataFrame, label: str | None = None, rows: int = 20) -> None:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.sources.csv_lines import fail_on_bad, parse_fields, typed_columns
-from eventide.sources.outputs import read_output, write_run
+from eventide.sources.csv_lines import store_parsed, stored_rejects, stored_rows
 
 LINE = ["file", "line_no"]
 LINE_COLUMNS = "file string, line_no long"
@@ -38,18 +37,14 @@ def load_files(spark: SparkSession, path: str, folder: str, layout, rejects: boo
     A bad line fails the load unless `rejects` is set; then it goes to the
     quarantine table beside the rows, with its file and number.
     """
-    parsed = parse_fields(numbered_lines(spark, path), layout)
-    if not rejects:
-        parsed = fail_on_bad(parsed, LINE)
-    bad = F.col("reason").isNotNull()
-    write_run(parsed.withColumn("value", F.when(bad, F.col("value"))), folder, {"rows": ~bad, "rejects": bad})
+    store_parsed(numbered_lines(spark, path), LINE, folder, layout, rejects)
 
 
 def file_rows(spark: SparkSession, folder: str, layout) -> DataFrame:
     """The typed rows loaded so far, with file and line_no."""
-    return read_output(spark, folder, "rows", ", ".join([LINE_COLUMNS, *typed_columns(layout)]))
+    return stored_rows(spark, folder, layout, LINE_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """file, line_no, value and reason of the lines set aside."""
-    return read_output(spark, folder, "rejects", f"{LINE_COLUMNS}, value string, reason string")
+    return stored_rejects(spark, folder, LINE_COLUMNS)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.sources.csv_lines import fail_on_bad, parse_fields, typed_columns
-from eventide.sources.outputs import read_output, read_runs, write_run
+from eventide.sources.csv_lines import store_parsed, stored_rejects, stored_rows
+from eventide.sources.outputs import read_runs
 
 RECORD = ["topic", "partition", "offset"]
 RECORD_COLUMNS = "topic string, partition int, offset long"
@@ -43,12 +43,8 @@ def load_records(records: DataFrame, folder: str, layout="behavior", rejects: bo
     last = last_offsets(records.sparkSession, folder)
     new = records.select(*RECORD, "value").join(last, ["topic", "partition"], "left").where(
         F.col("last").isNull() | (F.col("offset") > F.col("last"))).drop("last").distinct()
-    parsed = parse_fields(new, layout)
-    if not rejects:
-        parsed = fail_on_bad(parsed, RECORD)
-    bad = F.col("reason").isNotNull()
-    write_run(parsed.withColumn("value", F.when(bad, F.col("value"))), folder, {"rows": ~bad, "rejects": bad},
-              lambda written: written.groupBy("topic", "partition").agg(F.max("offset").alias("last")))
+    store_parsed(new, RECORD, folder, layout, rejects,
+                 lambda written: written.groupBy("topic", "partition").agg(F.max("offset").alias("last")))
 
 
 def follow_topic(records: DataFrame, folder: str, checkpoint: str, layout="behavior", rejects: bool = False,
@@ -64,9 +60,9 @@ def follow_topic(records: DataFrame, folder: str, checkpoint: str, layout="behav
 
 def topic_rows(spark: SparkSession, folder: str, layout="behavior") -> DataFrame:
     """The typed rows loaded so far, with topic, partition and offset."""
-    return read_output(spark, folder, "rows", ", ".join([RECORD_COLUMNS, *typed_columns(layout)]))
+    return stored_rows(spark, folder, layout, RECORD_COLUMNS)
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """topic, partition, offset, value and reason of the records set aside."""
-    return read_output(spark, folder, "rejects", f"{RECORD_COLUMNS}, value string, reason string")
+    return stored_rejects(spark, folder, RECORD_COLUMNS)
