@@ -10,10 +10,10 @@ import sys
 from ast import literal_eval
 from inspect import signature
 
-from eventide.plans import ads, customers, logins, marketing, payments, streams, traffic, trending, weblog
+from eventide.plans import ads, customers, logins, marketing, payments, publishing, streams, traffic, trending, weblog
 from eventide.session import build_session
 
-MODULES = (ads, customers, logins, marketing, payments, streams, traffic, trending, weblog)
+MODULES = (ads, customers, logins, marketing, payments, publishing, streams, traffic, trending, weblog)
 
 
 def jobs() -> dict:

@@ -7,7 +7,8 @@ value among rows of smaller ``seq`` without an unpartitioned window:
 1. rows are cut into contiguous ``seq`` buckets; each bucket's maximum is one
    row of a small table (one row per bucket);
 2. a running maximum over that small table gives, per bucket, the maximum of
-   all earlier buckets;
+   all earlier buckets. It is taken within groups of buckets and then over the
+   groups, so no task sees all buckets of a long feed;
 3. inside a bucket (partitioned by bucket, sorted by seq) a running maximum
    over the preceding rows finishes the job.
 
@@ -21,6 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_WIDTH = 1 << 16
+BUCKETS_PER_GROUP = 1 << 12
+
+
+def _max_of_earlier(per_bucket: DataFrame) -> DataFrame:
+    """_bkt and _before: the largest _bmax among all buckets before each one."""
+    rows = per_bucket.withColumn("_grp", F.floor(F.col("_bkt") / F.lit(BUCKETS_PER_GROUP)))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("_grp").agg(F.max("_bmax").alias("_gmax")).select(
+        "_grp", F.max("_gmax").over(before(Window.orderBy("_grp"))).alias("_outside"))
+    inside = F.max("_bmax").over(before(Window.partitionBy("_grp").orderBy("_bkt")))
+    return rows.withColumn("_inside", inside).join(groups, "_grp").select(
+        "_bkt", F.greatest("_inside", "_outside").alias("_before"))
 
 
 def prior_max(df: DataFrame, value: str = "ts", order: str = "seq", name: str = "prior_max",
@@ -32,8 +45,7 @@ def prior_max(df: DataFrame, value: str = "ts", order: str = "seq", name: str =
     bucket = F.floor(F.col(order) / F.lit(bucket_width))
     rows = df.withColumn("_bkt", bucket)
     per_bucket = rows.groupBy("_bkt").agg(F.max(value).alias("_bmax"))
-    earlier = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bkt", F.max("_bmax").over(earlier).alias("_before"))
+    prefix = _max_of_earlier(per_bucket)
     inside = Window.partitionBy("_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_within", F.max(value).over(inside))
     out = rows.join(prefix, "_bkt", "left")

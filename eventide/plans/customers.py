@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import from_micros, local_day, micros, ts_micros
+from eventide.operators.ranking import top_n
+from eventide.session import stored
 from eventide.sources.feeds import deliveries, load_events
 from eventide.sources.sinks import delivered
 
@@ -94,6 +96,42 @@ def category_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     return category_conversion_of(load_events(spark, sf_dir, "user_behavior"))
 
 
+ITEMS_PER_BLOCK = 256
+
+
+def items_bought_together_of(events: DataFrame, n: int = 10) -> DataFrame:
+    """item_id, rank, other_item_id and users: the `n` items that most buyers of an item have bought too.
+
+    Ties go to the smaller other_item_id. A user's items are cut into blocks and
+    the blocks paired, so the pairs of one heavy buyer are formed by many tasks;
+    each task adds its pairs up before they are shuffled. Rows without a user are left out.
+    """
+    bought = events.where("behavior = 'buy' AND user_id IS NOT NULL").select("user_id", "item_id").distinct()
+    blocks = bought.groupBy("user_id").agg(F.ceil(F.count("*") / ITEMS_PER_BLOCK).alias("blocks"))
+    dealt = stored(bought.join(blocks, "user_id").withColumn("block", F.pmod(F.xxhash64("item_id"), F.col("blocks"))))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    pairs = dealt.select("user_id", F.col("item_id").alias("low"), every).join(
+        dealt.select("user_id", F.col("item_id").alias("high"), "block"), ["user_id", "block"]).where("low < high")
+    counts = pairs.groupBy("low", "high").agg(F.count("*").alias("users"))
+    both = F.inline(F.array(F.struct(F.col("low").alias("item_id"), F.col("high").alias("other_item_id")),
+                            F.struct(F.col("high").alias("item_id"), F.col("low").alias("other_item_id"))))
+    return top_n(counts.select("users", both), ["item_id"], [F.desc("users"), F.col("other_item_id")], n).select(
+        "item_id", "rank", "other_item_id", "users")
+
+
+def items_bought_together(spark: SparkSession, sf_dir: str, output: str | None = None, **params) -> DataFrame:
+    """What buyers of an item also buy, written to the new table `output`."""
+    return delivered(items_bought_together_of(load_events(spark, sf_dir, "user_behavior"), **params), output, "items-bought-together")
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy'),
+p AS (SELECT a.item_id, o.item_id AS other_item_id, count(*) AS users
+      FROM b AS a JOIN b AS o ON a.user_id = o.user_id AND a.item_id != o.item_id GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY users DESC, other_item_id))::INT AS rank, other_item_id, users
+FROM p QUALIFY rank <= 10
+"""
+
 VISITS_PER_USER_SQL = """
 WITH e AS (SELECT DISTINCT user_id, item_id, behavior, epoch_s, seq FROM user_behavior),
 g AS (SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS gap FROM e),

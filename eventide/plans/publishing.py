@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.sources.csv_lines import to_csv_lines
 from eventide.sources.feeds import read_feed
+from eventide.sources.sinks import new_output, publish_lines
 
 BEHAVIOR_FIELDS = ["user_id", "item_id", "category_id", "behavior", "epoch_s"]
 
@@ -16,8 +17,14 @@ def behavior_lines_of(raw_behavior: DataFrame) -> DataFrame:
     return to_csv_lines(raw_behavior, BEHAVIOR_FIELDS)
 
 
-def publish_behavior_lines(spark: SparkSession, base: str) -> DataFrame:
-    return behavior_lines_of(read_feed(spark, base, "user_behavior"))
+def publish_behavior_lines(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish the feed's rows as text records below ``<output>/records``; with the same output again, only new ones.
+
+    Returns value and seq of all rows of the feed.
+    """
+    lines = behavior_lines_of(read_feed(spark, base, "user_behavior"))
+    publish_lines(lines, new_output(spark, output, "behavior-lines"))
+    return lines
 
 
 BEHAVIOR_LINES_SQL = """

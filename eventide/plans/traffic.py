@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import bitmap_offset
-from eventide.functions.timecols import tumbling_end
+from eventide.functions.timecols import tumbling_end, tumbling_start
 from eventide.sources.feeds import deliveries, load_events
-from eventide.sources.sinks import delivered
+from eventide.sources.sinks import delivered, new_output
 
 HOUR = "1 hour"
 
@@ -63,6 +63,26 @@ def unique_visitors_bitmap_of(events: DataFrame, size=HOUR, bits: int = 29) -> D
             .agg(F.sum(F.bitmap_count("bits")).cast("long").alias("uv")))
 
 
+def visitor_sketches_of(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """hour (its start) and sketch: a summary of each hour's viewing users.
+
+    It takes at most about 2^lg_k bytes, however many users there are, and can
+    be merged with those of other hours. Copies of a delivery change nothing.
+    """
+    return (events.where(F.col("behavior") == "pv").groupBy(tumbling_start("ts", HOUR).alias("hour"))
+            .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")))
+
+
+def visitors_per_period_of(sketches: DataFrame) -> DataFrame:
+    """period (hour, day or week), period_start and uv from hourly sketches; weeks begin on Mondays, all in UTC."""
+    day = F.floor(F.unix_seconds("hour") / 86400)
+    monday = day - F.pmod(day + 3, F.lit(7))  # 1970-01-01 was a Thursday
+    starts = {"hour": F.col("hour"), "day": F.timestamp_seconds(day * 86400), "week": F.timestamp_seconds(monday * 86400)}
+    periods = F.inline(F.array(*(F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items())))
+    return sketches.select("sketch", periods).groupBy("period", "period_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("uv"))
+
+
 def hourly_traffic_summary_of(events: DataFrame, size=HOUR) -> DataFrame:
     """window_end, pv, uv, items, carts, favs, buys per tumbling window."""
     rows = deliveries(events.select("user_id", "item_id", "behavior", "ts", "seq"))
@@ -108,6 +128,16 @@ def unique_visitors_bitmap(spark: SparkSession, base: str, output: str | None =
     return delivered(unique_visitors_bitmap_of(_behavior(spark, base), **params), output, "unique-visitors-bitmap")
 
 
+def unique_visitors_rollup(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Approximate distinct viewing users per hour, day and week, written to ``<output>/visitors``.
+
+    Days and weeks are made from the hourly sketches in ``<output>/hours``, not from the views.
+    """
+    folder = new_output(spark, output, "unique-visitors-rollup")
+    hours = delivered(visitor_sketches_of(_behavior(spark, base), **params), f"{folder}/hours", "hours")
+    return delivered(visitors_per_period_of(hours), f"{folder}/visitors", "visitors")
+
+
 def hourly_traffic_summary(spark: SparkSession, base: str) -> DataFrame:
     return hourly_traffic_summary_of(_behavior(spark, base))
 

@@ -3,12 +3,14 @@ latest-value table merged batch by batch."""
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_root
+from eventide.session import checkpoint_root, stored
 from eventide.sources.feeds import deliveries
 
 
@@ -43,14 +45,32 @@ def write_console(df: DataFrame, label: str | None = None, rows: int = 20) -> No
     df.show(rows, truncate=False)
 
 
-def publish_lines(lines: DataFrame, path: str, batch: int) -> None:
-    """Publish ``value`` records keylessly as text files under ``path``.
+def finished_runs(spark: SparkSession, folder: str) -> list[str]:
+    """Ids of the runs with text files below ``folder``. Spark shows the files of a run only once all are complete."""
+    try:
+        files = spark.read.text(folder).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted({re.search("run=([0-9a-f]+)", file)[1] for file in files})
 
-    Each batch has a folder of its own. Publishing a batch again after a
-    failure replaces what its first attempt left there and nothing else, so no
-    record is lost or published twice.
+
+def publish_lines(lines: DataFrame, folder: str) -> None:
+    """Publish the ``value`` of rows whose ``seq`` was not published before, keylessly as text files below ``<folder>/records``.
+
+    The seqs of a run are noted before its records appear, and count once the
+    records are there. So after a failure nothing is lost or published twice,
+    however the rows are cut into runs.
     """
-    deliveries(lines.select("value", "seq")).select("value").write.mode("overwrite").text(f"{path}/batch={batch}")
+    spark, run = lines.sparkSession, uuid4().hex
+    fresh = deliveries(lines.select("value", "seq"))
+    if finished := finished_runs(spark, f"{folder}/records"):
+        noted = spark.read.schema("seq long, run string").parquet(f"{folder}/seqs").where(F.col("run").isin(finished))
+        fresh = fresh.join(noted, "seq", "left_anti")
+    fresh = stored(fresh)
+    fresh.select("seq").write.parquet(f"{folder}/seqs/run={run}")
+    fresh.select("value").write.text(f"{folder}/records/run={run}")
 
 
 def publish_to_kafka(lines: DataFrame, servers: str, topic: str) -> None:

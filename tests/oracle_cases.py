@@ -1,4 +1,4 @@
-from eventide.plans import ads, customers, logins, marketing, payments, publishing, traffic, trending, weblog
+from eventide.plans import ads, customers, lateness, logins, marketing, payments, publishing, traffic, trending, weblog
 
 # (job, DuckDB statement of its result)
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (customers.user_sessions, customers.VISITS_PER_USER_SQL),
     (customers.user_retention_daily, customers.RETENTION_PER_FIRST_DAY_SQL),
     (customers.category_conversion, customers.CONVERSION_PER_CATEGORY_SQL),
+    (customers.items_bought_together, customers.ITEMS_BOUGHT_TOGETHER_SQL),
+    (lateness.feed_lateness_report, lateness.FEED_LATENESS_SQL),
     (traffic.page_views, traffic.VIEWS_PER_HOUR_SQL),
     (traffic.unique_visitors, traffic.VISITORS_PER_HOUR_SQL),
     (traffic.unique_visitors_bitmap, traffic.BITMAP_VISITORS_PER_HOUR_SQL),

@@ -41,3 +41,16 @@ def test_bitmap_never_exceeds_exact(spark):
     exact = dict(traffic.unique_visitors(spark, base).collect())
     assert set(bitmap) == set(exact)
     assert all(bitmap[k] <= exact[k] for k in exact)
+
+
+def test_days_and_weeks_come_from_the_stored_sketches(spark, sf001, scratch):
+    found = traffic.unique_visitors_rollup(spark, sf001, f"{scratch}/out")
+    rows = [(r["period"], r["period_start"].replace(tzinfo=None), r["uv"]) for r in found.collect()]
+    _within(rows, duckdb_rows(sf001, """
+        WITH v AS (SELECT user_id, make_timestamp(epoch_s * 1000000) AS ts FROM user_behavior WHERE behavior = 'pv')
+        SELECT p, date_trunc(p, ts)::TIMESTAMP AS period_start, count(DISTINCT user_id)
+        FROM v, (SELECT unnest(['hour', 'day', 'week']) AS p) GROUP BY ALL"""))
+    hours = spark.read.parquet(f"{scratch}/out/hours")
+    assert hours.selectExpr("max(octet_length(sketch)) AS n").first()["n"] < 40_000
+    again = traffic.visitors_per_period_of(hours.union(hours))
+    assert sorted(map(str, again.collect())) == sorted(map(str, found.collect()))

@@ -18,3 +18,14 @@ def test_visits_run_across_midnight_and_end_after_the_gap(spark):
 def test_visits_are_written_to_the_output_table(spark, sf0001, scratch):
     written = customers.user_sessions(spark, sf0001, f"{scratch}/visits")
     assert written.count() == customers.user_sessions(spark, sf0001).count() == spark.read.parquet(f"{scratch}/visits").count()
+
+
+def test_pairs_of_a_heavy_buyer_are_all_counted(spark, monkeypatch):
+    monkeypatch.setattr(customers, "ITEMS_PER_BLOCK", 4)
+    bought = [(1, i) for i in range(30)] + [(2, i) for i in range(0, 30, 3)] + [(3, 3), (3, 6), (None, 1), (None, 2)]
+    events = spark.createDataFrame([(u, i, "buy") for u, i in bought + bought[:9]], "user_id long, item_id long, behavior string")
+    found = {(r["item_id"], r["other_item_id"]): r["users"] for r in customers.items_bought_together_of(events, n=100).collect()}
+    users = {}
+    for u, i in set(bought):
+        users.setdefault(i, set()).add(u)
+    assert found == {(a, b): len(users[a] & users[b] - {None}) for a in range(30) for b in range(30) if a != b}

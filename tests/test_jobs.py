@@ -7,7 +7,8 @@ from eventide.compare import diff, spark_rows
 from eventide.plans import ads, payments, trending, weblog
 
 SINGLE = [name for name, job in jobs().items() if not name.endswith("_stream") and name not in (
-    "hot_pages", "ad_clicks_by_province", "ingest_access_log", "order_settlement")]
+    "hot_pages", "ad_clicks_by_province", "ingest_access_log", "order_settlement",
+    "publish_behavior_lines", "unique_visitors_rollup")]
 
 
 @pytest.mark.parametrize("name", SINGLE)

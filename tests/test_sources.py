@@ -30,14 +30,16 @@ def test_a_feed_without_a_column_fails(spark, scratch):
         trending.hot_items(spark, scratch)
 
 
-def test_publishing_a_batch_keeps_the_others(spark, scratch):
-    def publish(rows, batch):
-        publish_lines(spark.createDataFrame(rows, "value string, seq long"), f"{scratch}/topic", batch)
-
-    publish([("a", 1), ("b", 2), ("b", 2)], 0)
-    publish([("c", 3)], 1)
-    publish([("c", 3)], 1)
-    assert sorted(r["value"] for r in spark.read.text(f"{scratch}/topic").collect()) == ["a", "b", "c"]
+def test_no_seq_is_published_twice(spark, scratch):
+    def publish(rows):
+        publish_lines(spark.createDataFrame(rows, "value string, seq long"), scratch)
+        return sorted(r["value"] for r in spark.read.text(f"{scratch}/records").collect())
+
+    assert publish([("a", 1), ("b", 2), ("b", 2)]) == ["a", "b"]
+    assert publish([("b", 2), ("a", 3)]) == ["a", "a", "b"]
+    # A run that broke off before its records appeared: its seqs do not count.
+    spark.range(4, 6).select(F.col("id").alias("seq")).write.parquet(f"{scratch}/seqs/run=abc")
+    assert publish([("a", 3), ("c", 4)]) == ["a", "a", "b", "c"]
 
 
 def test_rows_behind_the_newest_seq_are_new_unless_seen(spark):
