@@ -96,6 +96,38 @@ def category_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     return category_conversion_of(load_events(spark, sf_dir, "user_behavior"))
 
 
+def abandoned_carts_of(events: DataFrame, after="24 hours") -> DataFrame:
+    """user_id, item_id, cart_ts and cart_actions: items put in the cart and not bought since, `after` or more before the newest event.
+
+    cart_ts is the latest cart action; cart_actions are those later than the
+    last purchase. A purchase in the same second settles a cart action.
+    """
+    rows = deliveries(events.where(F.col("behavior").isin("cart", "buy")).select("user_id", "item_id", "behavior", "ts", "seq"))
+    carts = rows.where("behavior = 'cart'")
+    pairs = rows.groupBy("user_id", "item_id").agg(
+        F.max(F.when(F.col("behavior") == "cart", F.col("ts"))).alias("cart_ts"),
+        F.max(F.when(F.col("behavior") == "buy", F.col("ts"))).alias("bought"))
+    newest = events.agg(F.max(F.unix_micros("ts"))).first()[0]
+    left = pairs.where(F.col("bought").isNull() | (F.col("bought") < F.col("cart_ts"))).where(
+        F.unix_micros("cart_ts") <= F.lit(newest) - micros(after))
+    since = carts.join(left, ["user_id", "item_id"]).where(F.col("bought").isNull() | (F.col("ts") > F.col("bought")))
+    return since.groupBy("user_id", "item_id", "cart_ts").agg(F.count("*").alias("cart_actions"))
+
+
+def abandoned_carts(spark: SparkSession, sf_dir: str, output: str | None = None, **params) -> DataFrame:
+    """Reminders of items left in the cart, written to the new table `output`."""
+    return delivered(abandoned_carts_of(load_events(spark, sf_dir, "user_behavior"), **params), output, "abandoned-carts")
+
+
+ABANDONED_CARTS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, item_id, behavior, epoch_s AS t, seq FROM user_behavior),
+p AS (SELECT user_id, item_id, max(t) FILTER (behavior = 'cart') AS cart, max(t) FILTER (behavior = 'buy') AS buy FROM e GROUP BY ALL)
+SELECT user_id, item_id, make_timestamp(cart * 1000000) AS cart_ts,
+       (SELECT count(*) FROM e WHERE e.user_id = p.user_id AND e.item_id = p.item_id AND e.behavior = 'cart' AND e.t > coalesce(buy, -1))
+         AS cart_actions
+FROM p WHERE cart IS NOT NULL AND coalesce(buy, -1) < cart AND cart <= (SELECT max(t) FROM e) - 86400
+"""
+
 ITEMS_PER_BLOCK = 256
 
 

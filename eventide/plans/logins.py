@@ -8,7 +8,9 @@ is seq.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import from_micros, local_day, micros
@@ -117,6 +119,34 @@ def login_alerts_daily_of(logins: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"))
 
 
+def new_address_logins_of(feeds: dict[str, DataFrame]) -> DataFrame:
+    """user_id, ip, login_ts, feed, seq, known_ips and failures: first successes from addresses new to an account.
+
+    The address of an account's very first success is no news. known_ips counts
+    the addresses it had succeeded from before, failures its own failed attempts
+    from the new one before that success. Events of all ``feeds`` are taken
+    together by time, then feed, then seq; those without an address are left out.
+    """
+    parts = [deliveries(rows.where("ip IS NOT NULL").select("user_id", "ip", "event_type", "ts", "seq")).withColumn("feed", F.lit(name))
+             for name, rows in feeds.items()]
+    events = reduce(DataFrame.unionByName, parts).select(
+        "user_id", "ip", F.struct("ts", "feed", "seq").alias("at"), F.coalesce(_fail(), F.lit(False)).alias("fail"))
+    firsts = events.where("NOT fail").groupBy("user_id", "ip").agg(F.min("at").alias("first"))
+    known = F.row_number().over(Window.partitionBy("user_id").orderBy("first")) - 1
+    new = firsts.withColumn("known_ips", known.cast("long")).where("known_ips > 0")
+    failed = events.where("fail").join(new, ["user_id", "ip"]).where(F.col("at") < F.col("first")).groupBy("user_id", "ip").agg(
+        F.count("*").alias("failures"))
+    return new.join(failed, ["user_id", "ip"], "left").select(
+        "user_id", "ip", F.col("first.ts").alias("login_ts"), "first.feed", "first.seq", "known_ips",
+        F.coalesce("failures", F.lit(0)).alias("failures"))
+
+
+def new_address_logins(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Logins from addresses new to an account, at the site or the gateway, written to the new table ``output``."""
+    feeds = {name: load_events(spark, base, name) for name in ("gateway_logins", "logins")}
+    return delivered(new_address_logins_of(feeds), output, "new-address-logins")
+
+
 def _logins(spark: SparkSession, base: str) -> DataFrame:
     return load_events(spark, base, "logins")
 
@@ -231,6 +261,17 @@ WHERE c.n >= 2
 GROUP BY c.user_id, c.ft, c.n, c.fs
 """
 
+NEW_ADDRESS_LOGINS_SQL = """
+WITH e AS (SELECT 'logins' AS feed, * FROM (SELECT DISTINCT * FROM logins)
+           UNION ALL SELECT 'gateway_logins', * FROM (SELECT DISTINCT * FROM gateway_logins)),
+a AS (SELECT user_id, ip, (epoch_s, feed, seq) AS moment, coalesce(event_type = 'fail', false) AS f FROM e WHERE ip IS NOT NULL),
+s AS (SELECT user_id, ip, min(moment) AS first FROM a WHERE NOT f GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first) - 1 AS known FROM s)
+SELECT user_id, ip, make_timestamp(first[1] * 1000000) AS login_ts, first[2] AS feed, first[3] AS seq, known AS known_ips,
+       (SELECT count(*) FROM a WHERE a.user_id = k.user_id AND a.ip = k.ip AND a.f AND a.moment < k.first) AS failures
+FROM k WHERE known > 0
+"""
+
 # The same scan per address.
 FAILURE_BURSTS_BY_IP_SQL = """
 WITH RECURSIVE a AS (SELECT DISTINCT ip, user_id, event_type, epoch_s AS t, seq FROM gateway_logins WHERE ip IS NOT NULL),

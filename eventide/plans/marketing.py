@@ -134,3 +134,48 @@ SELECT day, channel, count(*) FILTER (stage = 1) AS viewed, count(*) FILTER (sta
   count(*) FILTER (stage = 3) AS installed, count(*) FILTER (stage = 4) AS uninstalled
 FROM reached GROUP BY day, channel
 """
+
+
+def install_attribution_of(events: DataFrame) -> DataFrame:
+    """day, channel, first_touch, last_touch and shared: what each channel contributed to the new installs of a day.
+
+    An install's touches are the user's earlier views, or the install itself
+    without any; only a user's first install counts. `shared` adds up the
+    fraction of each install's touches that lie in the channel.
+    """
+    rows = deliveries(events.where(F.col("behavior").isin("view", "install")).select("user_id", "behavior", "channel", "ts", "seq"))
+    at = F.struct("ts", "seq", "channel")
+    installs = rows.where("behavior = 'install'").groupBy("user_id").agg(F.min(at).alias("install"))
+    views = rows.where("behavior = 'view'").join(installs, "user_id").where(
+        F.struct("ts", "seq") < F.struct("install.ts", "install.seq")).select("user_id", at.alias("touch"))
+    # The install stands in for its views where there are none.
+    touches = installs.select("user_id", "install").join(views, "user_id", "left").select(
+        "user_id", local_day("install.ts").alias("day"), F.coalesce("touch", "install").alias("touch"))
+    users = touches.groupBy("user_id").agg(F.count("*").alias("all"), F.min("touch").alias("first"), F.max("touch").alias("last"))
+    parts = touches.groupBy("user_id", "day", F.col("touch.channel").alias("channel")).agg(F.count("*").alias("n")).join(users, "user_id")
+    return parts.groupBy("day", "channel").agg(
+        F.count_if(F.col("first.channel").eqNullSafe(F.col("channel"))).alias("first_touch"),
+        F.count_if(F.col("last.channel").eqNullSafe(F.col("channel"))).alias("last_touch"),
+        F.sum(F.col("n") / F.col("all")).alias("shared"))
+
+
+def install_attribution(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Which channels earned each day's new installs, written to the new table `output`."""
+    return delivered(install_attribution_of(load_events(spark, sf_dir, "app_events")), output, "install-attribution")
+
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM app_events WHERE behavior IN ('view', 'install')),
+i AS (SELECT user_id, min((epoch_ms, seq)) AS installed, arg_min(coalesce(channel, '-'), (epoch_ms, seq)) AS channel
+      FROM e WHERE behavior = 'install' GROUP BY ALL),
+t AS (SELECT user_id, i.installed, coalesce(e.channel, '-') AS channel, (epoch_ms, seq) AS touched FROM i JOIN e USING (user_id)
+      WHERE behavior = 'view' AND (epoch_ms, seq) < i.installed
+      UNION ALL SELECT user_id, installed, channel, installed FROM i WHERE NOT EXISTS (
+        SELECT 1 FROM e WHERE e.user_id = i.user_id AND behavior = 'view' AND (epoch_ms, seq) < i.installed)),
+u AS (SELECT make_timestamp(installed[1] * 1000)::DATE AS day, channel,
+             (row_number() OVER (PARTITION BY user_id ORDER BY touched) = 1)::INT AS f,
+             (row_number() OVER (PARTITION BY user_id ORDER BY touched DESC) = 1)::INT AS l,
+             1 / count(*) OVER (PARTITION BY user_id) AS share FROM t)
+SELECT day, nullif(channel, '-') AS channel, sum(f)::BIGINT AS first_touch, sum(l)::BIGINT AS last_touch, sum(share) AS shared
+FROM u GROUP BY ALL
+"""

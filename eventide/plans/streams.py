@@ -30,7 +30,7 @@ from eventide.plans.payments import order_outcomes
 from eventide.streaming.buckets import DailyCounts, OpenOrders, remembered_rows, run_by_bucket
 from eventide.streaming.keyed import (Chain, CreateTimeouts, DailyCap, FailureEpisodes, FailureRuns,
                                      LastFailurePairs)
-from eventide.streaming.microbatch import (Where, new_run, read_latest, read_output, read_side,
+from eventide.streaming.microbatch import (Run, Where, read_latest, read_output, read_side,
                                            read_table, run_stream)
 from eventide.streaming.windowed import (LateWindowCounts, LateWindowDistinct, RunningWindowDistinct,
                                         UpsertedWindowDistinct)
@@ -47,10 +47,15 @@ def feed_stream(spark: SparkSession, base: str, feed: str, *cols,
     return stream.select(*cols, "ts", "seq")
 
 
-def run_job(spark: SparkSession, stream: DataFrame, job, name: str, close_input: bool = True):
-    """Run ``job`` over ``stream`` in a fresh run folder; returns the run."""
-    run = new_run(spark, name)
-    run_stream(stream, job, run, close_input=close_input)
+def run_job(spark: SparkSession, stream: DataFrame, job, name: str, output: str | None = None, ended: bool = True):
+    """Run ``job`` over ``stream`` in the folder ``output``, by default a new one; returns the run.
+
+    With ``ended=False`` more input may follow: called again with the same
+    folder, the job goes on where it stopped. Otherwise what is still open is
+    released at the end.
+    """
+    run = Run(new_output(spark, output, name))
+    run_stream(stream, job, run, close_input=ended)
     return run
 
 
@@ -209,44 +214,44 @@ def hot_pages_job(n: int = 3, size="10 minutes", slide="5 seconds", lateness="1
 
 # Runnable queries ------------------------------------------------------------
 
-def page_views_stream(spark: SparkSession, base: str) -> DataFrame:
+def page_views_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = page_views_job()
-    run = run_job(spark, feed_stream(spark, base, "user_behavior", "behavior"), job, "page-views")
+    run = run_job(spark, feed_stream(spark, base, "user_behavior", "behavior"), job, "page-views", output, ended)
     return read_output(spark, run, job)
 
 
-def unique_visitors_stream(spark: SparkSession, base: str) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = unique_visitors_job()
     stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior")
-    return read_output(spark, run_job(spark, stream, job, "unique-visitors"), job)
+    return read_output(spark, run_job(spark, stream, job, "unique-visitors", output, ended), job)
 
 
-def hot_items_stream(spark: SparkSession, base: str) -> DataFrame:
+def hot_items_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = hot_items_job()
     stream = feed_stream(spark, base, "user_behavior", "item_id", "behavior")
-    return read_output(spark, run_job(spark, stream, job, "hot-items"), job)
+    return read_output(spark, run_job(spark, stream, job, "hot-items", output, ended), job)
 
 
-def market_channel_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+def market_channel_counts_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = market_channel_counts_job()
     stream = feed_stream(spark, base, "app_events", "channel", "behavior")
-    return read_output(spark, run_job(spark, stream, job, "market-channels"), job)
+    return read_output(spark, run_job(spark, stream, job, "market-channels", output, ended), job)
 
 
-def unique_visitors_bitmap_stream(spark: SparkSession, base: str) -> DataFrame:
+def unique_visitors_bitmap_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = unique_visitors_bitmap_job()
     stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior")
     stream = stream.select(bitmap_offset("user_id").alias("offset"), "behavior", "ts", "seq")
-    run = run_job(spark, stream, job, "bitmap-visitors")
+    run = run_job(spark, stream, job, "bitmap-visitors", output, ended)
     return read_table(spark, run, job, "stored")
 
 
-def upsert_latest_visitor_counts(spark: SparkSession, base: str) -> DataFrame:
+def upsert_latest_visitor_counts(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     """The target table after every view has been merged in."""
     job = latest_visitor_counts_job()
     stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior")
     stream = stream.select(bitmap_offset("user_id").alias("offset"), "behavior", "ts", "seq")
-    return read_table(spark, run_job(spark, stream, job, "latest-visitors"), job, "target")
+    return read_table(spark, run_job(spark, stream, job, "latest-visitors", output, ended), job, "target")
 
 
 CAPPED_CLICKS = "user_id long, ad_id long, province string, city string, ts timestamp, seq long, day date, output string"
@@ -280,22 +285,22 @@ def ad_click_warnings(spark: SparkSession, folder: str, max_clicks: int = 100) -
         "user_id", "ad_id", F.lit(f"Click ad over {max_clicks} times today.").alias("msg"), "day", "ts", "seq")
 
 
-def ad_clicks_by_province_stream(spark: SparkSession, base: str) -> DataFrame:
+def ad_clicks_by_province_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = clicks_by_province_job()
     stream = feed_stream(spark, base, "ad_clicks", "user_id", "ad_id", "province", "city")
-    return read_output(spark, run_job(spark, stream, job, "clicks-by-province"), job)
+    return read_output(spark, run_job(spark, stream, job, "clicks-by-province", output, ended), job)
 
 
-def login_fail_pairs_stream(spark: SparkSession, base: str) -> DataFrame:
+def login_fail_pairs_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = adjacent_failures_job()
     stream = feed_stream(spark, base, "logins", "user_id", "event_type")
-    return read_output(spark, run_job(spark, stream, job, "adjacent-failures"), job)
+    return read_output(spark, run_job(spark, stream, job, "adjacent-failures", output, ended), job)
 
 
-def order_timeouts_stream(spark: SparkSession, base: str) -> DataFrame:
+def order_timeouts_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = order_timeouts_job()
     stream = feed_stream(spark, base, "order_events", "order_id", "event_type")
-    return read_output(spark, run_job(spark, stream, job, "order-timeouts"), job)
+    return read_output(spark, run_job(spark, stream, job, "order-timeouts", output, ended), job)
 
 
 ORDER_OUTCOMES = ("order_id long, status string, create_ts timestamp, pay_ts timestamp, tx_id string, deadline timestamp")
@@ -323,16 +328,16 @@ def order_payment_status_stream(spark: SparkSession, base: str, output: str | No
     return written.unionByName(outcomes(remembered_rows(spark, folder, job)))
 
 
-def login_fail_bursts_stream(spark: SparkSession, base: str) -> DataFrame:
+def login_fail_bursts_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = failure_bursts_job()
     stream = feed_stream(spark, base, "logins", "user_id", "event_type")
-    return read_output(spark, run_job(spark, stream, job, "failure-bursts"), job)
+    return read_output(spark, run_job(spark, stream, job, "failure-bursts", output, ended), job)
 
 
-def login_fail_pattern_stream(spark: SparkSession, base: str) -> DataFrame:
+def login_fail_pattern_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     job = failure_runs_job()
     stream = feed_stream(spark, base, "logins", "user_id", "event_type")
-    return read_output(spark, run_job(spark, stream, job, "failure-runs"), job)
+    return read_output(spark, run_job(spark, stream, job, "failure-runs", output, ended), job)
 
 
 def access_line_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None):
@@ -341,10 +346,10 @@ def access_line_stream(spark: SparkSession, base: str, max_files_per_trigger: in
     return classify_lines(read_feed_stream(spark, base, "access_lines", max_files_per_trigger))
 
 
-def hot_pages_stream(spark: SparkSession, base: str) -> DataFrame:
+def hot_pages_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
     """The newest ranking of every window."""
     job = hot_pages_job()
-    run = run_job(spark, access_line_stream(spark, base), job, "hot-pages")
+    run = run_job(spark, access_line_stream(spark, base), job, "hot-pages", output, ended)
     return read_latest(spark, run, job, "window_end")
 
 
@@ -357,21 +362,20 @@ PAIR_SCHEMA = StructType([
     StructField("receipt_seq", LongType())])
 
 
-# A watermark this far behind the newest row passes none, so a row counts however
-# late it comes. The join then keeps all rows; a shorter delay bounds that.
-KEEP_ALL_ROWS = "36500 days"
+# Rows may come this late. The join keeps the rows of that time, and unmatched ones are reported after it.
+PAYMENT_DELAY = "7 days"
 
 
 def payment_pairs_stream(payments: DataFrame, receipts: DataFrame, before="3 seconds",
-                         after="5 seconds", delay=KEEP_ALL_ROWS) -> DataFrame:
+                         after="5 seconds", delay=PAYMENT_DELAY) -> DataFrame:
     """Pairs of a payment and a receipt with equal tx_id and receipt time in
     [pay - before, pay + after], on two streams.
 
     Both sides carry a watermark ``delay`` behind their largest time; copies
     of a delivery (equal seq, hence equal ts) are dropped within it, and join
-    state older than the watermark plus the time bound is evicted. By
-    default no row is too late. A shorter ``delay`` must exceed the feeds'
-    worst lateness, since Spark drops rows later than their side's watermark.
+    state older than the watermark plus the time bound is evicted. ``delay``
+    must exceed the feeds' worst lateness, since Spark drops rows later than
+    their side's watermark.
     """
     pays = (payments.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
             .select("order_id", F.col("tx_id").alias("p_tx"), F.col("ts").alias("pay_ts"),
@@ -387,14 +391,15 @@ def payment_pairs_stream(payments: DataFrame, receipts: DataFrame, before="3 sec
                         "pay_channel", "receipt_ts", "receipt_seq")
 
 
-def match_payments_stream(spark: SparkSession, base: str, delay=KEEP_ALL_ROWS,
+def match_payments_stream(spark: SparkSession, base: str, output: str | None = None, delay=PAYMENT_DELAY,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payments with their receipts, written as they meet; with the same ``output`` again, the job goes on."""
     orders = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id",
                          max_files_per_trigger=max_files_per_trigger)
     payments = orders.where(F.col("event_type") == "pay")
     receipts = feed_stream(spark, base, "receipts", "tx_id", "pay_channel",
                            max_files_per_trigger=max_files_per_trigger)
-    run = new_run(spark, "payment-pairs")
+    run = Run(new_output(spark, output, "payment-pairs"))
     query = (payment_pairs_stream(payments, receipts, delay=delay).writeStream
              .format("parquet").option("path", run.output)
              .option("checkpointLocation", run.checkpoint)
@@ -411,16 +416,16 @@ RECONCILED_PARTS = {"matched": "matched", "unmatched_payment": "unmatched-paymen
 
 
 def reconciled_stream(payments: DataFrame, receipts: DataFrame, before="3 seconds", after="5 seconds",
-                      delay=KEEP_ALL_ROWS) -> DataFrame:
+                      delay=PAYMENT_DELAY) -> DataFrame:
     """Every pair of a payment and a receipt (equal tx_id, receipt time in
     [pay - before, pay + after]) as ``matched``, and every row in no pair as
     ``unmatched_payment`` or ``unmatched_receipt``, on two streams.
 
     Spark's full outer stream-stream join: a side's row is reported unmatched
     once the other side's watermark (``delay`` behind its largest time) has
-    passed the row's time range, and then leaves the join state. By
-    default no row is too late. A shorter ``delay`` must exceed the feeds'
-    worst lateness, since Spark drops rows later than their side's watermark.
+    passed the row's time range, and then leaves the join state. ``delay``
+    must exceed the feeds' worst lateness, since Spark drops rows later than
+    their side's watermark.
     """
     pays = (payments.withWatermark("ts", delay).dropDuplicates(["seq", "ts"])
             .select("order_id", F.col("tx_id").alias("p_tx"), F.col("ts").alias("pay_ts"),
@@ -463,10 +468,11 @@ def _join_state(spark: SparkSession, checkpoint: str, side: str) -> DataFrame:
     return held.select("value.*")
 
 
-def release_unmatched(spark: SparkSession, checkpoint: str, folder: str) -> None:
-    """Ends a bounded run: rows still held by the join that are in no matched
-    pair are written as unmatched. Their range would pass only once later
-    rows moved the watermarks, and a bounded input has none."""
+def waiting_rows(spark: SparkSession, checkpoint: str, folder: str) -> DataFrame:
+    """Rows that the join still holds and that are in no matched pair, as unmatched.
+
+    They are written only once later rows have moved the watermarks past their range.
+    """
     matched = spark.read.schema(RECONCILED_SCHEMA).parquet(f"{folder}/{RECONCILED_PARTS['matched']}")
     pays = (_join_state(spark, checkpoint, "left")
             .join(matched.select("pay_seq"), "pay_seq", "left_anti")
@@ -480,16 +486,13 @@ def release_unmatched(spark: SparkSession, checkpoint: str, folder: str) -> None
             .select(F.lit(None).cast("long").alias("order_id"), F.col("r_tx").alias("tx_id"),
                     F.lit(None).cast("timestamp").alias("pay_ts"), F.lit(None).cast("long").alias("pay_seq"),
                     "pay_channel", "receipt_ts", "receipt_seq", F.lit("unmatched_receipt").alias("status")))
-    _write_reconciled(folder)(pays.unionByName(recs), END_OF_INPUT)
-
-
-END_OF_INPUT = 1 << 62
+    return pays.unionByName(recs)
 
 
 def run_reconciliation(spark: SparkSession, payments: DataFrame, receipts: DataFrame, run,
-                       delay=KEEP_ALL_ROWS) -> DataFrame:
-    """Runs the reconciliation over what both streams hold now, releases the
-    rows still waiting, and returns matched and unmatched rows together."""
+                       delay=PAYMENT_DELAY) -> DataFrame:
+    """Runs the reconciliation over what both streams hold now, and returns
+    matched and unmatched rows together, those still waiting included."""
     query = (reconciled_stream(payments, receipts, delay=delay).writeStream
              .foreachBatch(_write_reconciled(run.output))
              .option("checkpointLocation", run.checkpoint)
@@ -497,22 +500,22 @@ def run_reconciliation(spark: SparkSession, payments: DataFrame, receipts: DataF
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    release_unmatched(spark, run.checkpoint, run.output)
     parts = [spark.read.schema(RECONCILED_SCHEMA).parquet(f"{run.output}/{part}")
              .select(*RECONCILED_SCHEMA.fieldNames()) for part in RECONCILED_PARTS.values()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    waiting = waiting_rows(spark, run.checkpoint, run.output)
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(waiting)
 
 
-def reconcile_payments_stream(spark: SparkSession, base: str, delay=KEEP_ALL_ROWS,
+def reconcile_payments_stream(spark: SparkSession, base: str, output: str | None = None, delay=PAYMENT_DELAY,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Matched pairs and unmatched payments and receipts, written to separate
-    folders as the stream goes."""
+    folders as the stream goes; with the same ``output`` again, the job goes on."""
     orders = feed_stream(spark, base, "order_events", "order_id", "event_type", "tx_id",
                          max_files_per_trigger=max_files_per_trigger)
     payments = orders.where(F.col("event_type") == "pay")
     receipts = feed_stream(spark, base, "receipts", "tx_id", "pay_channel",
                            max_files_per_trigger=max_files_per_trigger)
-    return run_reconciliation(spark, payments, receipts, new_run(spark, "reconciliation"), delay)
+    return run_reconciliation(spark, payments, receipts, Run(new_output(spark, output, "reconciliation")), delay)
 
 
 # DuckDB statements of the same results, used to test the jobs ------------------

@@ -11,7 +11,7 @@ aside as late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import floor_to, from_micros, local_day, micros
@@ -309,3 +309,39 @@ SELECT url, count(*) AS requests, count(status) AS answered,
   coalesce(sum(bytes), 0)::BIGINT AS bytes
 FROM requests LEFT JOIN answers USING (seq) GROUP BY url
 """
+
+
+def page_flows_of(requests: DataFrame, gap="30 minutes") -> DataFrame:
+    """from_url, to_url, moves, visitors and share: which page visitors request after each page.
+
+    to_url is null where a visit ends, that is where the address sends no further
+    request within `gap`. Each hour of an address is ordered by itself and then
+    led on to the address's next busy hour, so a crawler is spread over many tasks.
+    """
+    rows = gets_of(requests).select("ip", F.unix_micros("ts").alias("us"), "seq", "url",
+                                    F.floor(F.unix_seconds("ts") / 3600).alias("hour"))
+    request = F.struct("us", "seq", "url")
+    hours = rows.groupBy("ip", "hour").agg(F.min(request).alias("first"))
+    onward = hours.select("ip", "hour", F.lead("first").over(Window.partitionBy("ip").orderBy("hour")).alias("onward"))
+    within = F.lead(request).over(Window.partitionBy("ip", "hour").orderBy("us", "seq"))
+    moves = rows.withColumn("within", within).join(onward, ["ip", "hour"]).withColumn("next", F.coalesce("within", "onward")).select(
+        "ip", F.col("url").alias("from_url"), F.when(F.col("next.us") - F.col("us") <= micros(gap), F.col("next.url")).alias("to_url"))
+    counts = moves.groupBy("from_url", "to_url").agg(F.count("*").alias("moves"), F.count_distinct("ip").alias("visitors"))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_url")))
+
+
+def page_flows(spark: SparkSession, sf_dir: str, output: str | None = None, **params) -> DataFrame:
+    """Where visitors go from each page, written to the new table `output`."""
+    return delivered(page_flows_of(_requests(spark, sf_dir), **params), output, "page-flows")
+
+
+PAGE_FLOWS_SQL = """
+WITH l AS (SELECT DISTINCT seq, string_split(line, ' ') AS f FROM access_lines),
+r AS (SELECT seq, f[1] AS ip, f[7] AS url, epoch(try_strptime(f[4], '%d/%m/%Y:%H:%M:%S')) AS t FROM l
+      WHERE len(f) >= 7 AND f[6] = 'GET' AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL),
+n AS (SELECT ip, url, CASE WHEN lead(t) OVER w - t <= 1800 THEN lead(url) OVER w END AS next
+      FROM r WINDOW w AS (PARTITION BY ip ORDER BY t, seq))
+SELECT url AS from_url, next AS to_url, count(*) AS moves, count(DISTINCT ip) AS visitors,
+       count(*) / sum(count(*)) OVER (PARTITION BY url) AS share
+FROM n GROUP BY url, next
+"""

@@ -27,6 +27,10 @@ CASES = [
     (customers.category_conversion, customers.CONVERSION_PER_CATEGORY_SQL),
     (customers.items_bought_together, customers.ITEMS_BOUGHT_TOGETHER_SQL),
     (lateness.feed_lateness_report, lateness.FEED_LATENESS_SQL),
+    (customers.abandoned_carts, customers.ABANDONED_CARTS_SQL),
+    (marketing.install_attribution, marketing.INSTALL_ATTRIBUTION_SQL),
+    (weblog.page_flows, weblog.PAGE_FLOWS_SQL),
+    (logins.new_address_logins, logins.NEW_ADDRESS_LOGINS_SQL),
     (traffic.page_views, traffic.VIEWS_PER_HOUR_SQL),
     (traffic.unique_visitors, traffic.VISITORS_PER_HOUR_SQL),
     (traffic.unique_visitors_bitmap, traffic.BITMAP_VISITORS_PER_HOUR_SQL),

@@ -348,3 +348,31 @@ def test_a_payment_long_after_the_deadline_counts_by_itself(spark, scratch):
         found = streams.order_payment_status_stream(spark, scratch, f"{scratch}/out", grace="1 hour", delay="1 hour")
     assert sorted((r["order_id"], r["status"]) for r in found.collect()) == [
         (1, "pay_without_create"), (1, "timeout"), (2, "paid"), (4, "timeout")]
+
+
+RESUMED = [(streams.page_views_stream, "user_behavior", streams.ON_TIME_VIEWS_PER_HOUR_SQL),
+           (streams.login_fail_pairs_stream, "logins", logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
+           (streams.order_timeouts_stream, "order_events", streams.ON_TIME_ORDER_TIMEOUTS_SQL)]
+
+
+@pytest.mark.parametrize("job,feed,sql", RESUMED, ids=[c[0].__name__ for c in RESUMED])
+def test_jobs_go_on_in_their_output_folder(spark, scratch, job, feed, sql):
+    source, growing = _base("sf0.001"), f"{scratch}/feed"
+    full = split_feed(source, f"{scratch}/all", feed, 4)
+    files = sorted(os.listdir(f"{full}/{feed}.parquet"))
+    land(full, growing, feed, files[:2])
+    first = job(spark, growing, f"{scratch}/out", ended=False).count()
+    land(full, growing, feed, files[2:])
+    result = job(spark, growing, f"{scratch}/out")
+    assert 0 < first < result.count()
+    assert diff(spark_rows(result), duckdb_rows(source, sql)) == ""
+
+
+def test_reconciliation_goes_on_after_a_stop(spark, scratch):
+    source, growing = _base("sf0.001"), f"{scratch}/feed"
+    for half in (slice(0, 2), slice(2, 4)):
+        for feed in ("order_events", "receipts"):
+            full = split_feed(source, f"{scratch}/all", feed, 4)
+            land(full, growing, feed, sorted(os.listdir(f"{full}/{feed}.parquet"))[half])
+        result = streams.reconcile_payments_stream(spark, growing, f"{scratch}/out", delay="1 day")
+    assert diff(spark_rows(result), duckdb_rows(source, payments.RECONCILED_PAYMENTS_SQL)) == ""
