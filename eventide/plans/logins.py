@@ -292,3 +292,11 @@ SELECT e.ip, make_timestamp(first * 1000000) AS first_fail_ts, make_timestamp(la
 FROM e LEFT JOIN o ON o.ip = e.ip AND o.i = e.li + 1
 WHERE n >= 2 AND (o.i IS NULL OR o.f OR o.t > e.dl)
 """
+
+LOGIN_ALERTS_PER_DAY_SQL = f"""
+SELECT first_fail_ts::DATE AS day, count(*) FILTER (kind = 'burst') AS bursts, count(*) FILTER (kind = 'pair') AS pairs,
+       count(*) FILTER (kind = 'pattern') AS patterns, count(DISTINCT user_id) AS users
+FROM (SELECT 'burst' AS kind, user_id, first_fail_ts FROM ({FAILURE_BURSTS_SQL})
+      UNION ALL SELECT 'pair', user_id, first_fail_ts FROM ({ADJACENT_FAILURES_SQL})
+      UNION ALL SELECT 'pattern', user_id, first_fail_ts FROM ({THREE_FAILURES_SQL})) GROUP BY ALL
+"""

@@ -157,11 +157,6 @@ def reconcile_payments_of(orders: DataFrame, receipts: DataFrame, before=BEFORE,
     return matched.unionByName(lonely_pays).unionByName(lonely_recs)
 
 
-def split_by_status(df: DataFrame, statuses, column: str = "status") -> dict[str, DataFrame]:
-    """One DataFrame per status value, for writing each to its own output."""
-    return {s: df.where(F.col(column) == s) for s in statuses}
-
-
 RECONCILED = ("order_id long, tx_id string, pay_us long, pay_seq long, pay_channel string, receipt_us long, "
               "receipt_seq long, status string")
 

@@ -152,17 +152,16 @@ def bot_filtered_hot_items(spark: SparkSession, base: str) -> DataFrame:
     return bot_filtered_hot_items_of(_behavior(spark, base))
 
 
-def median_seq_cut(events: DataFrame) -> int:
-    """A cut in the middle of the feed's arrival order (one scalar aggregate)."""
-    row = events.agg(F.percentile_approx("seq", 0.5, 1000).alias("cut")).first()
-    return int(row["cut"]) if row and row["cut"] is not None else 0
+def middle_seq(events: DataFrame) -> int:
+    """The seq halfway between the feed's first and last one."""
+    return events.agg(F.expr("coalesce((min(seq) + max(seq)) div 2, 0)")).first()[0]
 
 
 def ranking_changes_job(spark: SparkSession, base: str, cut: int | None = None) -> DataFrame:
-    """Ranking changes for an arrival cut; by default the feed's median seq."""
+    """Ranking changes for an arrival cut; by default the middle of the feed."""
     events = _behavior(spark, base)
     if cut is None:
-        cut = median_seq_cut(events)
+        cut = middle_seq(events)
     return ranking_changes_of(events, cut)
 
 
@@ -179,6 +178,18 @@ SELECT make_timestamp(end_s * 1000000) AS window_end, rank, item_id, cnt FROM (
 WHERE rank <= 5
 """
 
+RANKING_CHANGES_SQL = """
+WITH cut AS (SELECT (min(seq) + max(seq)) // 2 AS cut FROM user_behavior),
+v AS (SELECT DISTINCT item_id, epoch_s, seq, seq < cut AS early FROM user_behavior, cut WHERE behavior = 'pv'),
+c AS (SELECT item_id, epoch_s - epoch_s % 300 + 300 * k AS end_s, count(*) AS cnt, count(*) FILTER (early) AS before
+      FROM v, range(1, 13) t(k) GROUP BY ALL),
+new AS (SELECT end_s, row_number() OVER (PARTITION BY end_s ORDER BY cnt DESC, item_id) AS rank, item_id, cnt FROM c QUALIFY rank <= 5),
+old AS (SELECT end_s, row_number() OVER (PARTITION BY end_s ORDER BY before DESC, item_id) AS rank, item_id, before AS cnt
+        FROM c WHERE before > 0 QUALIFY rank <= 5)
+SELECT is_add, make_timestamp(end_s * 1000000) AS window_end, rank, item_id, cnt
+FROM (SELECT true AS is_add, * FROM (FROM new EXCEPT FROM old) UNION ALL SELECT false, * FROM (FROM old EXCEPT FROM new))
+"""
+
 ITEM_VIEWS_PER_WINDOW_SQL = """
 WITH v AS (SELECT DISTINCT item_id, epoch_s, seq FROM user_behavior WHERE behavior = 'pv')
 SELECT item_id, make_timestamp((epoch_s - epoch_s % 300 + 300 * k) * 1000000) AS window_end,

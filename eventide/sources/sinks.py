@@ -81,21 +81,3 @@ def publish_to_kafka(lines: DataFrame, servers: str, topic: str) -> None:
     (lines.select(F.col("value").cast("string").alias("value"))
      .write.format("kafka").option("kafka.bootstrap.servers", servers)
      .option("topic", topic).save())
-
-
-def read_kafka_lines(spark: SparkSession, servers: str, topic: str, streaming: bool = True) -> DataFrame:
-    """String records of a topic as ``value`` with the offset as ``seq``.
-
-    Offsets order records within a partition, so ``seq`` is arrival order
-    when the topic has one partition per key range.
-    """
-    reader = spark.readStream if streaming else spark.read
-    df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-          .option("subscribe", topic).load())
-    return df.select(F.col("value").cast("string").alias("value"), F.col("offset").alias("seq"))
-
-
-def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Text files as ``value`` lines."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(path)

@@ -31,6 +31,8 @@ CASES = [
     (marketing.install_attribution, marketing.INSTALL_ATTRIBUTION_SQL),
     (weblog.page_flows, weblog.PAGE_FLOWS_SQL),
     (logins.new_address_logins, logins.NEW_ADDRESS_LOGINS_SQL),
+    (trending.ranking_changes_job, trending.RANKING_CHANGES_SQL),
+    (logins.login_alerts_daily, logins.LOGIN_ALERTS_PER_DAY_SQL),
     (traffic.page_views, traffic.VIEWS_PER_HOUR_SQL),
     (traffic.unique_visitors, traffic.VISITORS_PER_HOUR_SQL),
     (traffic.unique_visitors_bitmap, traffic.BITMAP_VISITORS_PER_HOUR_SQL),
