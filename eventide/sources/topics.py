@@ -40,7 +40,8 @@ def load_records(records: DataFrame, folder: str, layout="behavior", rejects: bo
     to the quarantine table beside the rows. Both are written in one pass, and
     become visible together with the offsets.
     """
-    last = last_offsets(records.sparkSession, folder)
+    # One row per partition of the topic, so it is small; dealing the records by partition would leave few tasks.
+    last = F.broadcast(last_offsets(records.sparkSession, folder))
     new = records.select(*RECORD, "value").join(last, ["topic", "partition"], "left").where(
         F.col("last").isNull() | (F.col("offset") > F.col("last"))).drop("last").distinct()
     store_parsed(new, RECORD, folder, layout, rejects,
