@@ -30,7 +30,7 @@ from eventide.plans.payments import order_outcomes
 from eventide.streaming.buckets import DailyCounts, OpenOrders, remembered_rows, run_by_bucket
 from eventide.streaming.keyed import (Chain, CreateTimeouts, DailyCap, FailureEpisodes, FailureRuns,
                                      LastFailurePairs)
-from eventide.streaming.microbatch import (Run, Where, read_latest, read_output, read_side,
+from eventide.streaming.microbatch import (Run, Where, read_latest, read_output,
                                            read_table, run_stream)
 from eventide.streaming.windowed import (LateWindowCounts, LateWindowDistinct, RunningWindowDistinct,
                                         UpsertedWindowDistinct)
