@@ -2,9 +2,10 @@
 repeats across many of its documents.
 
 A line found in many documents of its host is boilerplate and is removed. A
-document that loses most of its words that way is rejected. Copies of one text
-also repeat their lines, but all of them together; so documents that share
-nearly all their lines count once, and large groups of copies stay.
+document that loses most of its words that way is rejected. An article with
+many copies repeats its lines too, and must not be lost with them. So one
+document of each group of copies, its original, is judged by a second count in
+which only originals take part; the copies are judged by the count of all.
 """
 
 from __future__ import annotations
@@ -110,63 +111,82 @@ def line_bands(lines: np.ndarray) -> np.ndarray:
 def document_lines(docs: DataFrame) -> DataFrame:
     """Every line that has a word: its document (doc_id and text hash), host, place, hash and word count.
 
-    `content` is a hash of the set of the document's lines. The first line also has the document's `bands`.
+    `fresh` is false where the line stood in the document before. `content` is
+    a hash of the set of the document's lines. The first line also has the
+    document's `bands`.
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [worded_lines(text) for text in batch["text"]]
             sizes = [len(lines) for lines, _ in found]
-            sets = [np.unique(lines) for lines, _ in found]
+            sets = [np.unique(lines, return_index=True) for lines, _ in found]
+            starts = np.cumsum(sizes) - sizes
             out = batch[["doc_id", "text_hash", "host"]].loc[batch.index.repeat(sizes)].reset_index(drop=True)
             out["place"] = np.concatenate([np.arange(n) for n in sizes])
             for i, name in enumerate(["line", "words"]):
                 out[name] = np.concatenate([f[i] for f in found])
-            out["content"] = np.repeat(np.array([xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64), sizes)
-            bands = np.full(len(out), None, object)
-            for first, lines in zip(np.cumsum(sizes) - sizes, sets):
+            fresh, bands = np.zeros(len(out), bool), np.full(len(out), None, object)
+            for start, (lines, places) in zip(starts, sets):
+                fresh[start + places] = True
                 if len(lines):
-                    bands[first] = line_bands(lines)
-            out["bands"] = bands
+                    bands[start] = line_bands(lines)
+            hashes = np.array([xxh64_intdigest(lines.tobytes()) for lines, _ in sets], np.uint64)
+            out["fresh"], out["content"], out["bands"] = fresh, np.repeat(hashes.view(np.int64), sizes), bands
             yield out
 
-    hosted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                         F.coalesce("source", F.lit("")).alias("host"), "text")
+    hosted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), host_name().alias("host"), "text")
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, host string"
-    return hosted.mapInPandas(split, f"{key}, place long, line long, words long, content long, bands array<long>")
+    return hosted.mapInPandas(
+        split, f"{key}, place long, line long, words long, fresh boolean, content long, bands array<long>")
 
 
-def copies(lines: DataFrame, among: DataFrame) -> DataFrame:
-    """host and content of those in `among` that share nearly all lines with one of smaller hash."""
-    sketched = lines.where("bands IS NOT NULL").select("host", "content", "bands").join(
-        among.select("host", "content").distinct(), ["host", "content"], "left_semi").dropDuplicates(["host", "content"])
+def host_name() -> Column:
+    return F.coalesce("source", F.lit(""))
+
+
+def near_copies(sketched: DataFrame) -> DataFrame:
+    """host and content of those in `sketched` that share nearly all lines with one of smaller hash."""
     banded = sketched.select("host", "content", F.explode("bands").alias("band"))
     shared = banded.groupBy("host", "band").agg(
         F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
     return banded.join(shared, ["host", "band"]).where("content != first").select("host", "content").distinct()
 
 
-def frequent_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Hosts and hashes of the lines above the limits."""
-    per_host = docs.groupBy(F.coalesce("source", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
-
-    def above(seen: DataFrame) -> DataFrame:
-        counts = seen.groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") >= LINE_DOCUMENTS)
-        return counts.join(per_host, "host").where(F.col("found") > LINE_SHARE * F.col("documents")).select("host", "line")
-
-    # Copies are looked for only among the documents of lines that would be frequent with them.
-    seen = lines.select("host", "line", "content").distinct()
-    held = checkpointed(lines.join(above(seen), ["host", "line"]).select("host", "line", "content").distinct())
-    return above(held.join(copies(lines, held), ["host", "content"], "left_anti"))
+def too_frequent(found: str, documents: str) -> Column:
+    """Whether a line in `found` of a host's `documents` is above the limits."""
+    return (F.col(found) >= LINE_DOCUMENTS) & (F.col(found) > LINE_SHARE * F.col(documents))
 
 
 def boilerplate_by_document(docs: DataFrame) -> DataFrame:
-    """Documents with boilerplate lines: doc_id, text_hash, `frequent` (their hashes) and `frequent_words`."""
-    lines = written(document_lines(docs))  # read twice: to count them, and to find the frequent ones
-    found = lines.join(frequent_lines(docs, lines), ["host", "line"])
+    """Documents with boilerplate lines: doc_id, text_hash, host, `frequent` (their hashes) and `frequent_words`."""
+    lines = written(document_lines(docs))  # read several times, different columns each
+    contents = lines.where("bands IS NOT NULL").groupBy("host", "content").agg(F.count("*").alias("documents"))
+    hosts = contents.groupBy("host").agg(F.sum("documents").alias("documents"), F.count("*").alias("contents"))
+
+    # Only lines that reach the lower limit among all documents can reach it among the originals.
+    counts = lines.where("fresh").groupBy("host", "line").agg(F.count("*").alias("found")).where(
+        F.col("found") >= LINE_DOCUMENTS)
+    often = counts.join(hosts, "host").select("host", "line", too_frequent("found", "documents").alias("often"))
     # A row that occurs twice has its lines twice.
-    once = found.dropDuplicates(["doc_id", "text_hash", "place"])
-    return once.groupBy("doc_id", "text_hash").agg(
+    held = checkpointed(lines.join(often, ["host", "line"]).drop("bands").dropDuplicates(
+        ["doc_id", "text_hash", "host", "place"]))
+
+    # The original of equal line sets is the smallest document; that of nearly equal ones has the smallest set hash.
+    firsts = held.groupBy("host", "content").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    sketched = lines.where("bands IS NOT NULL").select("host", "content", "bands").join(
+        firsts.select("host", "content"), ["host", "content"], "left_semi").dropDuplicates(["host", "content"])
+    copies = checkpointed(near_copies(sketched))
+    originals = firsts.join(copies, ["host", "content"], "left_anti").select(
+        "host", "first.*", F.lit(True).alias("original"))
+    marked = checkpointed(held.join(originals, ["doc_id", "text_hash", "host"], "left"))
+
+    apart = hosts.join(copies.groupBy("host").agg(F.count("*").alias("copies")), "host", "left").select(
+        "host", (F.col("contents") - F.coalesce("copies", F.lit(0))).alias("originals"))
+    among_originals = marked.where("original AND fresh").groupBy("host", "line").agg(F.count("*").alias("found")).join(
+        apart, "host").where(too_frequent("found", "originals")).select("host", "line", F.lit(True).alias("everywhere"))
+    removed = marked.join(among_originals, ["host", "line"], "left").where("everywhere OR (often AND original IS NULL)")
+    return removed.groupBy("doc_id", "text_hash", "host").agg(
         F.collect_set("line").alias("frequent"), F.sum("words").alias("frequent_words"))
 
 
@@ -188,21 +208,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """`docs` with the measures, base_failed, kept, and `clean_text` without boilerplate lines.
 
     Null and empty texts have no words and fail the base rules. A null source
-    is a host of its own. Rows without an id keep all their lines. Columns of
-    those names in `docs` are replaced.
+    is a host of its own. Rows without an id keep all their lines. Of a text
+    copied above the limits, one document stays. Columns of those names in
+    `docs` are replaced.
     """
     found = boilerplate_by_document(docs.select("doc_id", "text", "source")).select(
-        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text_hash"),
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text_hash"), F.col("host").alias("__found_host"),
         F.col("frequent").alias("__frequent"), F.col("frequent_words").alias("__frequent_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("__frequent_words", F.lit(0))
     measured = docs.withColumn("__m", text_measures("text")).withColumns({f: F.col("__m")[f] for f in FIELDS})
-    keyed = measured.withColumn("__hash", F.xxhash64("text"))
-    same = (F.col("doc_id") == F.col("__id")) & (F.col("__hash") == F.col("__text_hash"))
+    keyed = measured.withColumn("__hash", F.xxhash64("text")).withColumn("__host", host_name())
+    same = ((F.col("doc_id") == F.col("__id")) & (F.col("__hash") == F.col("__text_hash"))
+            & (F.col("__host") == F.col("__found_host")))
     return (keyed.join(found, same, "left").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= KEPT_SHARE * F.col("n_words")))
             .withColumn("clean_text", without_lines("text", "__frequent"))
-            .drop("__m", "__hash", "__id", "__text_hash", "__frequent", "__frequent_words"))
+            .drop("__m", "__hash", "__host", "__id", "__text_hash", "__found_host", "__frequent", "__frequent_words"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,7 @@ def test_contamination_equals_a_search_of_every_window(spark):
             assert row["text"][span["start"]:span["end"]]
 
 
-def test_line_quality_rejects_documents_of_boilerplate_and_keeps_copies(spark):
+def test_line_quality_rejects_documents_of_boilerplate_and_keeps_one_copy(spark):
     rng = random.Random(5)
     common = [prose(rng, 12) for _ in range(6)]
     copy = "\n".join(prose(rng, 12) for _ in range(6))
@@ -125,8 +125,9 @@ def test_line_quality_rejects_documents_of_boilerplate_and_keeps_copies(spark):
     first = len(ODD)
     assert all(out[i]["base_failed"] and not out[i]["kept"] for i in range(first))
     assert not any(out[i]["kept"] for i in range(first, first + 60))
-    assert all(out[i]["kept"] for i in range(first + 60, len(texts)))
-    assert common[0] not in out[first + 60]["clean_text"] and out[len(texts) - 1]["clean_text"] == copy
+    assert all(out[i]["kept"] and common[0] not in out[i]["clean_text"] for i in range(first + 60, first + 120))
+    assert [i for i in range(first + 120, len(texts)) if out[i]["kept"]] == [first + 120]
+    assert out[first + 120]["clean_text"] == copy
 
 
 def test_line_quality_finds_boilerplate_that_always_stands_together(spark):
@@ -139,7 +140,22 @@ def test_line_quality_finds_boilerplate_that_always_stands_together(spark):
     out = {r["doc_id"]: r for r in line_quality.judge_quality(rows(spark, texts, source=["h"] * len(texts))).collect()}
     assert not any(out[i]["kept"] for i in range(60))
     assert all(out[i]["kept"] and out[i]["clean_text"] == "\n".join(texts[i].split("\n")[:12]) for i in range(60, 90))
-    assert all(out[i]["kept"] and out[i]["clean_text"] == texts[i] for i in range(90, len(texts)))
+    assert any(out[i]["kept"] and out[i]["clean_text"] == texts[i] for i in range(90, len(texts)))
+
+
+def test_line_quality_judges_pages_of_one_notice_and_lines_beside_many_copies(spark):
+    rng = random.Random(11)
+    shared, notice = [prose(rng, 8) for _ in range(20)], "\n".join(prose(rng, 12) for _ in range(6))
+    pages = ["\n".join([*shared, prose(rng, 8)]) for _ in range(200)]
+    banner, story = prose(rng, 9), "\n".join(prose(rng, 15) for _ in range(5))
+    articles = ["\n".join([banner, *(prose(rng, 12) for _ in range(6))]) for _ in range(60)]
+    texts = pages + [notice] * 300 + articles + [story] * 4000
+    hosts = ["pages"] * 200 + ["notices"] * 300 + ["news"] * 4060
+    out = {r["doc_id"]: r for r in line_quality.judge_quality(rows(spark, texts, source=hosts)).collect()}
+    kept = [i for i in range(len(texts)) if out[i]["kept"]]
+    assert 1 <= sum(i < 200 for i in kept) <= 10
+    assert [i for i in kept if i >= 200] == [200, *range(500, 560), 560]
+    assert all(banner not in out[i]["clean_text"] for i in range(500, 560))
 
 
 def test_repeated_words_are_counted_by_window():
