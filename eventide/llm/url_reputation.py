@@ -114,8 +114,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=URL_RULES) -> DataFr
 
 
 def letters_hash(text: Column) -> Column:
-    """Identity of a text by its unaccented letters alone."""
-    return F.xxhash64(F.regexp_replace(text, "[^A-Za-z]+", ""))
+    """Identity of a text by its letters alone, of whatever script."""
+    return F.xxhash64(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
 
 
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -203,6 +203,14 @@ def test_url_rules_and_reputation(spark):
         7: ("bad.org", "/1", None, "block"), 8: ("good.org", "/1", None, "allow")}
 
 
+def test_pages_take_the_outcome_of_their_own_text_in_any_script(spark):
+    texts = ["Плохой текст", "Хороший текст", "悪い文章", "良い文章", "bad words", None]
+    labels = spark.createDataFrame([(i, int(i % 2 == 1), 0) for i in range(5)], "doc_id long, quality int, toxic int")
+    html = [(i, f"http://h{i}.org/", f"<h1>T</h1><p>{t} &amp;</p></article>") for i, t in enumerate(texts)]
+    found = url_reputation.page_outcomes(spark.createDataFrame(html, "page_id long, url string, html string"), rows(spark, texts), labels)
+    assert dict(map(tuple, found.collect())) == {"h0.org": 1, "h1.org": 0, "h2.org": 1, "h3.org": 0, "h4.org": 1, "h5.org": None}
+
+
 def test_page_text_leaves_out_all_other_parts(spark):
     pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
     labeller = page_text.train_labeller(pages)
