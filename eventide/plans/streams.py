@@ -27,13 +27,13 @@ from eventide.sources.access_log import classify_lines
 from eventide.sources.feeds import read_feed_stream, typed_events
 from eventide.sources.sinks import new_output
 from eventide.plans.payments import order_outcomes
+from eventide.streaming.arrivals import run_windows
 from eventide.streaming.buckets import DailyCounts, OpenOrders, remembered_rows, run_by_bucket
 from eventide.streaming.keyed import (Chain, CreateTimeouts, DailyCap, FailureEpisodes, FailureRuns,
                                      LastFailurePairs)
 from eventide.streaming.microbatch import (Run, Where, read_latest, read_output,
                                            read_table, run_stream)
-from eventide.streaming.windowed import (LateWindowCounts, LateWindowDistinct, RunningWindowDistinct,
-                                        UpsertedWindowDistinct)
+from eventide.streaming.windowed import LateWindowCounts, UpsertedWindowDistinct
 
 
 def _is_view():
@@ -61,34 +61,6 @@ def run_job(spark: SparkSession, stream: DataFrame, job, name: str, output: str
 
 # Job definitions ---------------------------------------------------------------
 
-def page_views_job(size="1 hour"):
-    """window_end, pv: on-time views per tumbling window, each window once."""
-    out = StructType([StructField("window_end", TimestampType()), StructField("pv", LongType())])
-    counts = LateWindowCounts([], size, name="pv", output_schema=out,
-                              on_emit=lambda c: c.select("window_end", "pv"))
-    return Where(counts, _is_view())
-
-
-def unique_visitors_job(size="1 hour"):
-    """window_end, uv: distinct users among on-time views per window."""
-    return Where(LateWindowDistinct(StructField("user_id", LongType()), size, "uv"), _is_view())
-
-
-def hot_items_job(n: int = 5, size="1 hour", slide="5 minutes"):
-    """window_end, rank, item_id, cnt: the n items with most on-time views in
-    each closed window, ties to the smaller item_id."""
-    out = StructType([StructField("window_end", TimestampType()), StructField("rank", IntegerType()),
-                      StructField("item_id", LongType()), StructField("cnt", LongType())])
-
-    def rank(counts: DataFrame) -> DataFrame:
-        ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n)
-        return ranked.select("window_end", "rank", "item_id", "cnt")
-
-    counts = LateWindowCounts([StructField("item_id", LongType())], size, slide, "cnt",
-                              on_emit=rank, output_schema=out)
-    return Where(counts, _is_view())
-
-
 def market_channel_counts_job(size="1 day", slide="5 seconds"):
     """window_start, window_end, channel, behavior, cnt of on-time events other
     than uninstalls; a null channel or behaviour is its own group."""
@@ -97,12 +69,6 @@ def market_channel_counts_job(size="1 day", slide="5 seconds"):
     return Where(LateWindowCounts(keys, size, slide, "cnt"), kept)
 
 
-def unique_visitors_bitmap_job(size="1 hour"):
-    """A stored table window_end, uv of distinct bitmap offsets among on-time
-    views, updated by every batch that brings views of a window."""
-    return Where(RunningWindowDistinct(StructField("offset", LongType()), size, "uv"), _is_view())
-
-
 def latest_visitor_counts_job(size="1 hour"):
     """A table window_end, uv, last_seq of distinct bitmap offsets among views
     per window, merged batch by batch keeping each window's newest update."""
@@ -214,22 +180,35 @@ def hot_pages_job(n: int = 3, size="10 minutes", slide="5 seconds", lateness="1
 
 # Runnable queries ------------------------------------------------------------
 
-def page_views_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
-    job = page_views_job()
-    run = run_job(spark, feed_stream(spark, base, "user_behavior", "behavior"), job, "page-views", output, ended)
-    return read_output(spark, run, job)
+def page_views_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True, size="1 hour",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """window_end, pv: on-time views per tumbling window, each window once."""
+    stream = feed_stream(spark, base, "user_behavior", "behavior", max_files_per_trigger=max_files_per_trigger)
+    return run_windows(stream, new_output(spark, output, "page-views"), _is_view(), size,
+                       lambda views: views.groupBy("window_end").agg(F.count("*").alias("pv")),
+                       "window_end timestamp, pv long", ended=ended)
 
 
-def unique_visitors_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
-    job = unique_visitors_job()
-    stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior")
-    return read_output(spark, run_job(spark, stream, job, "unique-visitors", output, ended), job)
+def unique_visitors_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True, size="1 hour",
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """window_end, uv: distinct users among on-time views per window, each window once."""
+    def visitors(views: DataFrame) -> DataFrame:
+        return views.dropDuplicates(["window_end", "user_id"]).groupBy("window_end").agg(F.count("*").alias("uv"))
+
+    stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior", max_files_per_trigger=max_files_per_trigger)
+    return run_windows(stream, new_output(spark, output, "unique-visitors"), _is_view(), size, visitors,
+                       "window_end timestamp, uv long", ended=ended)
 
 
-def hot_items_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
-    job = hot_items_job()
-    stream = feed_stream(spark, base, "user_behavior", "item_id", "behavior")
-    return read_output(spark, run_job(spark, stream, job, "hot-items", output, ended), job)
+def hot_items_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True, n: int = 5,
+                     size="1 hour", slide="5 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """window_end, rank, item_id, cnt: the n items with most on-time views in
+    each closed window, ties to the smaller item_id."""
+    stream = feed_stream(spark, base, "user_behavior", "item_id", "behavior", max_files_per_trigger=max_files_per_trigger)
+    return run_windows(stream, new_output(spark, output, "hot-items"), _is_view(), size,
+                       lambda views: views.groupBy("window_end", "item_id").agg(F.count("*").alias("cnt")),
+                       "window_end timestamp, rank int, item_id long, cnt long", slide,
+                       lambda counts: top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n), ended=ended)
 
 
 def market_channel_counts_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
@@ -238,12 +217,24 @@ def market_channel_counts_stream(spark: SparkSession, base: str, output: str | N
     return read_output(spark, run_job(spark, stream, job, "market-channels", output, ended), job)
 
 
-def unique_visitors_bitmap_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
-    job = unique_visitors_bitmap_job()
-    stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior")
-    stream = stream.select(bitmap_offset("user_id").alias("offset"), "behavior", "ts", "seq")
-    run = run_job(spark, stream, job, "bitmap-visitors", output, ended)
-    return read_table(spark, run, job, "stored")
+def unique_visitors_bitmap_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True,
+                                  size="1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
+    """window_end, uv: distinct bitmap offsets among on-time views, updated by every batch that brings views of a window.
+
+    What is kept of an open window is its bitmap, in pieces of 4 KB, however many visitors there are.
+    """
+    def bitmaps(views: DataFrame) -> DataFrame:
+        place = bitmap_offset("user_id") + 1
+        return views.groupBy("window_end", F.bitmap_bucket_number(place).alias("piece")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+
+    stream = feed_stream(spark, base, "user_behavior", "user_id", "behavior", max_files_per_trigger=max_files_per_trigger)
+    updates = run_windows(stream, new_output(spark, output, "bitmap-visitors"), _is_view(), size, bitmaps,
+                          "window_end timestamp, piece long, visitors long", mode="update", ended=ended,
+                          shape=lambda found: found.withColumn("visitors", F.bitmap_count("bits")))
+    # The count of a piece only grows, so its largest is its newest.
+    newest = updates.groupBy("window_end", "piece").agg(F.max("visitors").alias("visitors"))
+    return newest.groupBy("window_end").agg(F.sum("visitors").alias("uv"))
 
 
 def upsert_latest_visitor_counts(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from eventide.compare import diff, duckdb_rows, spark_rows
 from eventide.functions.hashing import bitmap_offset
 from eventide.plans import ads, logins, payments, streams, weblog
 from eventide.sources.feeds import ad_click_events
+from eventide.streaming.arrivals import note_arrivals
 from eventide.streaming.buckets import DailyCounts
 from eventide.streaming.microbatch import (batch_handler, new_run, read_latest, read_output, read_side,
                                            read_table, run_stream)
@@ -69,14 +70,11 @@ def split_feed(source: str, folder: str, name: str, parts: int) -> str:
     return folder
 
 
-MANY_BATCHES = [
-    (streams.page_views_job, ("behavior",), streams.ON_TIME_VIEWS_PER_HOUR_SQL, None),
-    (streams.unique_visitors_job, ("user_id", "behavior"), streams.ON_TIME_VISITORS_PER_HOUR_SQL, None),
-    (streams.hot_items_job, ("item_id", "behavior"), streams.ON_TIME_TOP_ITEMS_PER_WINDOW_SQL, None),
-    (streams.unique_visitors_bitmap_job, ("offset", "behavior"),
-     streams.ON_TIME_BITMAP_VISITORS_PER_HOUR_SQL, "stored"),
-    (streams.latest_visitor_counts_job, ("offset", "behavior"),
-     streams.LATEST_BITMAP_VISITORS_PER_HOUR_SQL, "target"),
+WINDOW_JOBS = [
+    (streams.page_views_stream, streams.ON_TIME_VIEWS_PER_HOUR_SQL),
+    (streams.unique_visitors_stream, streams.ON_TIME_VISITORS_PER_HOUR_SQL),
+    (streams.hot_items_stream, streams.ON_TIME_TOP_ITEMS_PER_WINDOW_SQL),
+    (streams.unique_visitors_bitmap_stream, streams.ON_TIME_BITMAP_VISITORS_PER_HOUR_SQL),
 ]
 
 
@@ -87,68 +85,57 @@ def _behavior_stream(spark, folder, cols, files_per_batch):
     return stream.select(*cols, "ts", "seq")
 
 
-def _result(spark, run, job, table):
-    return read_table(spark, run, job, table) if table else read_output(spark, run, job)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", WINDOW_JOBS, ids=[c[0].__name__ for c in WINDOW_JOBS])
+def test_window_jobs_go_on_after_a_stop(spark, scratch, job, sql, scale):
+    """Half the files, a stop, then the rest: the same rows as one full run, each once."""
+    source, growing, out = _base(scale), f"{scratch}/feed", f"{scratch}/out"
+    full = split_feed(source, f"{scratch}/all", "user_behavior", 6)
+    files = sorted(os.listdir(f"{full}/user_behavior.parquet"))
+    land(full, growing, "user_behavior", files[:3])
+    first = job(spark, growing, out, ended=False, max_files_per_trigger=1).count()
+    open_windows = spark.read.format("statestore").load(f"{out}/checkpoints/windows").select("key.window_end").distinct().count()
+    assert 0 < open_windows <= 13  # the state does not grow with the feed
+    land(full, growing, "user_behavior", files[3:])
+    result = job(spark, growing, out, max_files_per_trigger=2)
+    assert 0 < first < result.count()
+    assert diff(spark_rows(result), duckdb_rows(source, sql)) == ""
 
 
-@pytest.mark.parametrize("make_job,cols,sql,table", MANY_BATCHES,
-                         ids=[c[0].__name__ for c in MANY_BATCHES])
-def test_stream_over_many_batches(spark, make_job, cols, sql, table):
-    source = _base("sf0.001")
-    folder = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "user_behavior", 5)
-    job = make_job()
-    run = new_run(spark, "many-batches")
-    run_stream(_behavior_stream(spark, folder, cols, 1), job, run)
-    assert diff(spark_rows(_result(spark, run, job, table)), duckdb_rows(source, sql)) == ""
+def test_window_jobs_repeat_an_unfinished_batch(spark, scratch):
+    """A stop after a batch was written, but before Spark recorded it."""
+    source, out = _base("sf0.001"), f"{scratch}/out"
+    folder = split_feed(source, f"{scratch}/feed", "user_behavior", 3)
+    note_arrivals(streams.feed_stream(spark, folder, "user_behavior", "behavior", max_files_per_trigger=1), out)
+    shutil.copytree(out, f"{scratch}/stopped", ignore=lambda path, names: [
+        n for n in names if path.endswith("arrivals/commits") and n.strip(".").startswith("2")])
+    result = streams.page_views_stream(spark, folder, f"{scratch}/stopped")
+    assert diff(spark_rows(result), duckdb_rows(source, streams.ON_TIME_VIEWS_PER_HOUR_SQL)) == ""
 
 
-def test_stream_restarts_without_loss_or_repeats(spark):
-    """Half the files, a stop, then the rest: the same rows as one full run,
-    each window emitted once."""
+def test_latest_visitor_counts_over_many_batches(spark, scratch):
     source = _base("sf0.001")
-    full = split_feed(source, tempfile.mkdtemp(prefix="eventide-feed-"), "user_behavior", 6)
-    growing = tempfile.mkdtemp(prefix="eventide-feed-")
-    target = os.path.join(growing, "user_behavior.parquet")
-    os.makedirs(target)
-    files = sorted(os.listdir(os.path.join(full, "user_behavior.parquet")))
-
-    def land(names):
-        for name in names:
-            src = os.path.join(full, "user_behavior.parquet", name)
-            dst = os.path.join(target, name)
-            with open(src, "rb") as a, open(dst, "wb") as b:
-                b.write(a.read())
-            stat = os.stat(src)
-            os.utime(dst, (stat.st_atime, stat.st_mtime))
-
-    job = streams.hot_items_job()
-    run = new_run(spark, "restart")
-    land(files[:3])
-    run_stream(_behavior_stream(spark, growing, ("item_id", "behavior"), 1), job, run, close_input=False)
-    first = read_output(spark, run, job).count()
-    land(files[3:])
-    run_stream(_behavior_stream(spark, growing, ("item_id", "behavior"), 2), job, run)
-    result = read_output(spark, run, job)
-    assert first > 0
-    assert result.groupBy("window_end", "rank").count().where(F.col("count") > 1).count() == 0
-    expected = duckdb_rows(source, streams.ON_TIME_TOP_ITEMS_PER_WINDOW_SQL)
-    assert diff(spark_rows(result), expected) == ""
+    folder = split_feed(source, scratch, "user_behavior", 5)
+    job, run = streams.latest_visitor_counts_job(), new_run(spark, "many-batches")
+    run_stream(_behavior_stream(spark, folder, ("offset", "behavior"), 1), job, run)
+    assert diff(spark_rows(read_table(spark, run, job, "target")),
+                duckdb_rows(source, streams.LATEST_BITMAP_VISITORS_PER_HOUR_SQL)) == ""
 
 
 def test_replayed_batch_changes_nothing(spark):
     """A batch run twice with the same id (as after a crash before Spark
     records it) leaves the same output and state as running it once."""
     source = _base("sf0.001")
-    batch = (spark.read.parquet(f"{source}/user_behavior.parquet")
-             .select("behavior", F.timestamp_seconds("epoch_s").alias("ts"), "seq"))
-    job = streams.page_views_job()
+    batch = (spark.read.parquet(f"{source}/logins.parquet")
+             .select("user_id", "event_type", F.timestamp_seconds("epoch_s").alias("ts"), "seq"))
+    job = streams.adjacent_failures_job()
     run = new_run(spark, "replay")
     handle = batch_handler(run, job)
     handle(batch.where(F.col("seq") < 2000), 0)
     handle(batch.where(F.col("seq") >= 2000), 1)
     once = sorted(spark_rows(read_output(spark, run, job)))
     handle(batch.where(F.col("seq") >= 2000), 1)
-    assert sorted(spark_rows(read_output(spark, run, job))) == once
+    assert once and sorted(spark_rows(read_output(spark, run, job))) == once
 
 
 def _click_stream(spark, folder):
@@ -350,8 +337,7 @@ def test_a_payment_long_after_the_deadline_counts_by_itself(spark, scratch):
         (1, "pay_without_create"), (1, "timeout"), (2, "paid"), (4, "timeout")]
 
 
-RESUMED = [(streams.page_views_stream, "user_behavior", streams.ON_TIME_VIEWS_PER_HOUR_SQL),
-           (streams.login_fail_pairs_stream, "logins", logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
+RESUMED = [(streams.login_fail_pairs_stream, "logins", logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
            (streams.order_timeouts_stream, "order_events", streams.ON_TIME_ORDER_TIMEOUTS_SQL)]
 
 
