@@ -27,7 +27,7 @@ from eventide.sources.access_log import classify_lines
 from eventide.sources.feeds import read_feed_stream, typed_events
 from eventide.sources.sinks import new_output
 from eventide.plans.payments import order_outcomes
-from eventide.streaming.arrivals import run_windows
+from eventide.streaming.arrivals import run_fine_windows, run_windows
 from eventide.streaming.buckets import DailyCounts, OpenOrders, remembered_rows, run_by_bucket
 from eventide.streaming.keyed import (Chain, CreateTimeouts, DailyCap, FailureEpisodes, FailureRuns,
                                      LastFailurePairs)
@@ -61,14 +61,6 @@ def run_job(spark: SparkSession, stream: DataFrame, job, name: str, output: str
 
 # Job definitions ---------------------------------------------------------------
 
-def market_channel_counts_job(size="1 day", slide="5 seconds"):
-    """window_start, window_end, channel, behavior, cnt of on-time events other
-    than uninstalls; a null channel or behaviour is its own group."""
-    keys = [StructField("channel", StringType()), StructField("behavior", StringType())]
-    kept = F.col("behavior").isNull() | (F.col("behavior") != "uninstall")
-    return Where(LateWindowCounts(keys, size, slide, "cnt"), kept)
-
-
 def latest_visitor_counts_job(size="1 hour"):
     """A table window_end, uv, last_seq of distinct bitmap offsets among views
     per window, merged batch by batch keeping each window's newest update."""
@@ -211,10 +203,13 @@ def hot_items_stream(spark: SparkSession, base: str, output: str | None = None,
                        lambda counts: top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n), ended=ended)
 
 
-def market_channel_counts_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True) -> DataFrame:
-    job = market_channel_counts_job()
-    stream = feed_stream(spark, base, "app_events", "channel", "behavior")
-    return read_output(spark, run_job(spark, stream, job, "market-channels", output, ended), job)
+def market_channel_counts_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True, size="1 day",
+                                 slide="5 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
+    """window_start, window_end, channel, behavior, cnt of on-time events other
+    than uninstalls; a null channel or behaviour is its own group."""
+    kept = F.col("seq").isNotNull() & (F.col("behavior").isNull() | (F.col("behavior") != "uninstall"))
+    stream = feed_stream(spark, base, "app_events", "channel", "behavior", max_files_per_trigger=max_files_per_trigger)
+    return run_fine_windows(stream, new_output(spark, output, "market-channels"), kept, ["channel", "behavior"], size, slide, ended)
 
 
 def unique_visitors_bitmap_stream(spark: SparkSession, base: str, output: str | None = None, ended: bool = True,

@@ -48,9 +48,15 @@ def test_stream_matches_oracle(spark, job, sql, scale):
     assert diff(spark_rows(job(spark, base)), duckdb_rows(base, sql)) == ""
 
 
-def test_fine_sliding_stream_matches_oracle(spark):
-    base = _base("sf0.001")
-    result = spark_rows(streams.market_channel_counts_stream(spark, base))
+def test_fine_sliding_stream_goes_on_after_a_stop(spark, scratch):
+    base, growing, out = _base("sf0.001"), f"{scratch}/feed", f"{scratch}/out"
+    full = split_feed(base, f"{scratch}/all", "app_events", 6)
+    files = sorted(os.listdir(f"{full}/app_events.parquet"))
+    land(full, growing, "app_events", files[:3])
+    first = streams.market_channel_counts_stream(spark, growing, out, ended=False, max_files_per_trigger=1).count()
+    land(full, growing, "app_events", files[3:])
+    result = spark_rows(streams.market_channel_counts_stream(spark, growing, out, max_files_per_trigger=2))
+    assert 0 < first < len(result)
     expected = duckdb_rows(base, streams.ON_TIME_CHANNEL_BEHAVIOR_PER_DAY_WINDOW_SQL)
     assert diff(result, expected) == ""
 
