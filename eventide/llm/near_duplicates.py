@@ -28,7 +28,8 @@ SIMILARITY = 0.8
 RECALL = 0.9999
 MAX_HASHES = 200
 NODES_PER_BLOCK = 256
-COLUMNS_PER_PRODUCT = 8192
+COLUMNS_PER_PRODUCT = 2048
+HASHES_AT_ONCE = 250_000
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[int, int]:
@@ -98,17 +99,20 @@ def candidate_groups(found: DataFrame) -> DataFrame:
 
 def linked(sets: list[np.ndarray], others: list[np.ndarray], similarity: float) -> np.ndarray:
     """Matrix of which sets are similar to which others."""
-    flat = np.concatenate([*sets, *others])
-    owner = np.repeat(np.arange(len(sets) + len(others)), [len(s) for s in [*sets, *others]])
-    _, column, count = np.unique(flat, return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
     common = np.zeros((len(sets), len(others)), np.float32)
-    for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS_PER_PRODUCT):
-        here = (column >= first) & (column < first + COLUMNS_PER_PRODUCT)
-        table = np.zeros((len(sets) + len(others), COLUMNS_PER_PRODUCT), np.float32)
-        table[owner[here], column[here] - first] = 1
-        common += table[:len(sets)] @ table[len(sets):].T
+    # The sets are sorted hashes, so a range of values is a slice of each. Ranges keep the memory small, however long the texts.
+    parts = 1 + sum(map(len, [*sets, *others])) // HASHES_AT_ONCE
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    for pieces in zip(*(np.split(s, np.searchsorted(s, bounds)) for s in [*sets, *others])):
+        owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        _, column, count = np.unique(np.concatenate(pieces), return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+        for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS_PER_PRODUCT):
+            here = (column >= first) & (column < first + COLUMNS_PER_PRODUCT)
+            table = np.zeros((len(pieces), COLUMNS_PER_PRODUCT), np.float32)
+            table[owner[here], column[here] - first] = 1
+            common += table[:len(sets)] @ table[len(sets):].T
     total = np.add.outer([len(s) for s in sets], [len(s) for s in others])
     return common >= similarity * (total - common) - 1e-6
 
