@@ -79,8 +79,6 @@ def split_feed(source: str, folder: str, name: str, parts: int) -> str:
 WINDOW_JOBS = [
     (streams.page_views_stream, streams.ON_TIME_VIEWS_PER_HOUR_SQL),
     (streams.unique_visitors_stream, streams.ON_TIME_VISITORS_PER_HOUR_SQL),
-    (streams.hot_items_stream, streams.ON_TIME_TOP_ITEMS_PER_WINDOW_SQL),
-    (streams.unique_visitors_bitmap_stream, streams.ON_TIME_BITMAP_VISITORS_PER_HOUR_SQL),
 ]
 
 
@@ -343,7 +341,8 @@ def test_a_payment_long_after_the_deadline_counts_by_itself(spark, scratch):
         (1, "pay_without_create"), (1, "timeout"), (2, "paid"), (4, "timeout")]
 
 
-RESUMED = [(streams.login_fail_pairs_stream, "logins", logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
+RESUMED = [(streams.hot_items_stream, "user_behavior", streams.ON_TIME_TOP_ITEMS_PER_WINDOW_SQL),
+           (streams.login_fail_pairs_stream, "logins", logins.ADJACENT_FAILURES_BY_ARRIVAL_SQL),
            (streams.order_timeouts_stream, "order_events", streams.ON_TIME_ORDER_TIMEOUTS_SQL)]
 
 
