@@ -127,29 +127,26 @@ def noted_input(stream: DataFrame, folder: str, ended: bool) -> DataFrame:
     return arrivals
 
 
-def run_aggregate(found: DataFrame, folder: str, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    found.writeStream.outputMode(mode).foreachBatch(write).option(
+def run_aggregate(found: DataFrame, folder: str, write: Callable[[DataFrame, int], None]) -> None:
+    found.writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{folder}/checkpoints/windows").trigger(availableNow=True).start().awaitTermination()
 
 
 def run_windows(stream: DataFrame, folder: str, counted: Column, size, aggregate: Callable[[DataFrame], DataFrame], schema: str,
-                slide=None, shape: Callable[[DataFrame], DataFrame] = lambda found: found, mode: str = "append",
-                ended: bool = True) -> DataFrame:
+                slide=None, ended: bool = True) -> DataFrame:
     """Run ``aggregate`` over the on-time rows of each window, and return all that it gave so far.
 
-    In the mode "append" each window comes once, when it closes, and all of it
-    in one batch, which ``shape`` may rank; in the mode "update" it comes
-    whenever it changes. With ``ended=False`` more rows may follow: called again
-    with the same folder, the job goes on where it stopped. Otherwise all
-    windows close, and later rows count no more.
+    Each window comes once, when it closes. With ``ended=False`` more rows may
+    follow: called again with the same folder, the job goes on where it stopped.
+    Otherwise all windows close, and later rows count no more.
     """
     start_table(stream.sparkSession, schema, f"{folder}/output/batch=-1")
     columns = [column.split()[0] for column in schema.split(", ")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).select(columns).write.mode("overwrite").parquet(f"{folder}/output/batch={batch_id}")
+        batch.select(columns).write.mode("overwrite").parquet(f"{folder}/output/batch={batch_id}")
 
-    run_aggregate(aggregate(in_open_windows(noted_input(stream, folder, ended), counted, size, slide)), folder, write, mode)
+    run_aggregate(aggregate(in_open_windows(noted_input(stream, folder, ended), counted, size, slide)), folder, write)
     return stream.sparkSession.read.schema(schema).parquet(f"{folder}/output").select(columns)
 
 
