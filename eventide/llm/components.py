@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import checkpointed
+from eventide.llm.tables import passing_tables, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,15 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = checkpointed(links.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = state(edges)
-    while before[0]:
-        edges = checkpointed(moved(moved(edges, True), False))
-        now = state(edges)
-        if now == before:
-            break
-        before = now
-    roots = edges.select(F.col("b").alias("node")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-        roots.select("node", F.col("node").alias("root")))
+    with passing_tables(links.sparkSession) as passing:
+        edges = passing(links.where("a != b").select(
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        before = state(edges)
+        while before[0]:
+            edges = passing(moved(moved(edges, True), False))
+            now = state(edges)
+            if now == before:
+                break
+            before = now
+        roots = edges.select(F.col("b").alias("node")).distinct()
+        return written(edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+            roots.select("node", F.col("node").alias("root"))))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from eventide.llm.tables import checkpointed, read_table, written
+from eventide.llm.tables import passing_tables, read_table, written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -160,34 +160,35 @@ def too_frequent(found: str, documents: str) -> Column:
 
 def boilerplate_by_document(docs: DataFrame) -> DataFrame:
     """Documents with boilerplate lines: doc_id, text_hash, host, `frequent` (their hashes) and `frequent_words`."""
-    lines = written(document_lines(docs))  # read several times, different columns each
-    contents = lines.where("bands IS NOT NULL").groupBy("host", "content").agg(F.count("*").alias("documents"))
-    hosts = contents.groupBy("host").agg(F.sum("documents").alias("documents"), F.count("*").alias("contents"))
-
-    # Only lines that reach the lower limit among all documents can reach it among the originals.
-    counts = lines.where("fresh").groupBy("host", "line").agg(F.count("*").alias("found")).where(
-        F.col("found") >= LINE_DOCUMENTS)
-    often = counts.join(hosts, "host").select("host", "line", too_frequent("found", "documents").alias("often"))
-    # A row that occurs twice has its lines twice.
-    held = checkpointed(lines.join(often, ["host", "line"]).drop("bands").dropDuplicates(
-        ["doc_id", "text_hash", "host", "place"]))
-
-    # The original of equal line sets is the smallest document; that of nearly equal ones has the smallest set hash.
-    firsts = held.groupBy("host", "content").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    sketched = lines.where("bands IS NOT NULL").select("host", "content", "bands").join(
-        firsts.select("host", "content"), ["host", "content"], "left_semi").dropDuplicates(["host", "content"])
-    copies = checkpointed(near_copies(sketched))
-    originals = firsts.join(copies, ["host", "content"], "left_anti").select(
-        "host", "first.*", F.lit(True).alias("original"))
-    marked = checkpointed(held.join(originals, ["doc_id", "text_hash", "host"], "left"))
-
-    apart = hosts.join(copies.groupBy("host").agg(F.count("*").alias("copies")), "host", "left").select(
-        "host", (F.col("contents") - F.coalesce("copies", F.lit(0))).alias("originals"))
-    among_originals = marked.where("original AND fresh").groupBy("host", "line").agg(F.count("*").alias("found")).join(
-        apart, "host").where(too_frequent("found", "originals")).select("host", "line", F.lit(True).alias("everywhere"))
-    removed = marked.join(among_originals, ["host", "line"], "left").where("everywhere OR (often AND original IS NULL)")
-    return removed.groupBy("doc_id", "text_hash", "host").agg(
-        F.collect_set("line").alias("frequent"), F.sum("words").alias("frequent_words"))
+    with passing_tables(docs.sparkSession) as passing:
+        lines = passing(document_lines(docs))  # read several times, different columns each
+        contents = lines.where("bands IS NOT NULL").groupBy("host", "content").agg(F.count("*").alias("documents"))
+        hosts = contents.groupBy("host").agg(F.sum("documents").alias("documents"), F.count("*").alias("contents"))
+
+        # Only lines that reach the lower limit among all documents can reach it among the originals.
+        counts = lines.where("fresh").groupBy("host", "line").agg(F.count("*").alias("found")).where(
+            F.col("found") >= LINE_DOCUMENTS)
+        often = counts.join(hosts, "host").select("host", "line", too_frequent("found", "documents").alias("often"))
+        # A row that occurs twice has its lines twice.
+        held = passing(lines.join(often, ["host", "line"]).drop("bands").dropDuplicates(
+            ["doc_id", "text_hash", "host", "place"]))
+
+        # The original of equal line sets is the smallest document; that of nearly equal ones has the smallest set hash.
+        firsts = held.groupBy("host", "content").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+        sketched = lines.where("bands IS NOT NULL").select("host", "content", "bands").join(
+            firsts.select("host", "content"), ["host", "content"], "left_semi").dropDuplicates(["host", "content"])
+        copies = passing(near_copies(sketched))
+        originals = firsts.join(copies, ["host", "content"], "left_anti").select(
+            "host", "first.*", F.lit(True).alias("original"))
+        marked = passing(held.join(originals, ["doc_id", "text_hash", "host"], "left"))
+
+        apart = hosts.join(copies.groupBy("host").agg(F.count("*").alias("copies")), "host", "left").select(
+            "host", (F.col("contents") - F.coalesce("copies", F.lit(0))).alias("originals"))
+        among_originals = marked.where("original AND fresh").groupBy("host", "line").agg(F.count("*").alias("found")).join(
+            apart, "host").where(too_frequent("found", "originals")).select("host", "line", F.lit(True).alias("everywhere"))
+        removed = marked.join(among_originals, ["host", "line"], "left").where("everywhere OR (often AND original IS NULL)")
+        return written(removed.groupBy("doc_id", "text_hash", "host").agg(
+            F.collect_set("line").alias("frequent"), F.sum("words").alias("frequent_words")))
 
 
 @F.pandas_udf(StringType())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.contamination import normalised
-from eventide.llm.tables import checkpointed, read_table
+from eventide.llm.tables import read_table, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -155,7 +155,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recal
     a null doc_id has a null class.
     """
     bands, rows = choose_bands(similarity, recall)
-    found = checkpointed(sketches(docs, bands, rows))
+    found = written(sketches(docs, bands, rows))
     nodes = found.where("node IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash")).alias("least"))
     groups = candidate_groups(found)
@@ -176,7 +176,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recal
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
              .select("root", "low", "high", "block", "node", "copies", "shingles"))
-    compared = checkpointed(units.groupBy("root", "low", "high").applyInPandas(
+    compared = written(units.groupBy("root", "low", "high").applyInPandas(
         compare_blocks(similarity), "node long, first long, links long"))
 
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("first").alias("b")))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest, xxh64_intdigest
 
-from eventide.llm.tables import read_table, written
+from eventide.llm.tables import passing_tables, read_table, written
 
 REPEAT_BYTES = 400
 GRAM_BYTES = 32
@@ -203,24 +203,35 @@ def name_stretches(batches: Iterator[pd.DataFrame], code: Callable[[str | None],
                                 "last": last - begin[text], "sample": sample - begin[text], "inner": inner, "whole": whole})
 
 
-def pieces(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray) -> dict[str, np.ndarray | list]:
+def all_starts(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every start from `first` to `last`, and the place it is of."""
+    count = last - first + 1
+    return np.repeat(np.arange(len(first)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+
+
+def pieces(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray) -> dict[str, np.ndarray]:
     """The given stretches in pieces of PIECE_STARTS starts, counted from the sample; `of` tells the stretch."""
-    hashes, count = Hashes(raw), last - first + 1
-    of = np.repeat(np.arange(len(first)), count)
-    start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+    hashes = Hashes(raw)
+    of, start = all_starts(first, last)
     piece = (sample[of] - start) // PIECE_STARTS
     begin, end = changes(start, piece, of)
     low, high, at, number = start[begin], start[end], sample[of[begin]], piece[begin]
     # Every string of a piece contains the bytes from its latest possible start to its earliest possible end.
     inner = joined(hashes.at(at - number * PIECE_STARTS, REPEAT_BYTES - PIECE_STARTS + 1), number.astype(np.uint64))
-    strings = hashes.at(start, REPEAT_BYTES).view(np.int64)
-    return {"of": of[begin], "first": low, "last": high, "inner": inner.view(np.int64),
-            "whole": whole_names(hashes, low, high, at).view(np.int64),
-            "strings": [strings[a:b + 1] for a, b in zip(begin, end)]}
+    return {"of": of[begin], "first": low, "last": high, "sample": at, "inner": inner.view(np.int64),
+            "whole": whole_names(hashes, low, high, at).view(np.int64)}
+
 
+def strings(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray) -> dict[str, np.ndarray]:
+    """The strings of REPEAT_BYTES that start in the given places."""
+    of, start = all_starts(first, last)
+    return {"of": of, "first": start, "last": start, "sample": sample[of],
+            "string": Hashes(raw).at(start, REPEAT_BYTES).view(np.int64)}
 
-def name_pieces(batches: Iterator[pd.DataFrame], code: Callable[[str | None], bytes]) -> Iterator[pd.DataFrame]:
-    """Pieces of the given stretches. Only the bytes under them are hashed, put together from many texts."""
+
+def name_parts(batches: Iterator[pd.DataFrame], code: Callable[[str | None], bytes],
+               parts: Callable[..., dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Parts of the given places. Only the bytes under them are hashed, put together from many texts."""
     for batch in batches:
         for pack in packs((row, b"".join(raw[a:b] for a, b in runs(places)), [runs(places), places]) for row, raw, places
                           in zip(batch["row"], map(code, batch["text"]), batch["places"])):
@@ -234,11 +245,11 @@ def name_pieces(batches: Iterator[pd.DataFrame], code: Callable[[str | None], by
                 found.append(own + shifts[-1][:, None])
                 rows += [row] * len(own)
                 begin += len(under)
-            named = pieces(b"".join(under for _, under, _ in pack), *np.concatenate(found).T)
+            named = parts(b"".join(under for _, under, _ in pack), *np.concatenate(found).T)
             of = named.pop("of")
             shift = np.concatenate(shifts)[of]
             yield pd.DataFrame(named | {"row": np.array(rows)[of], "first": named["first"] - shift,
-                                        "last": named["last"] - shift})
+                                        "last": named["last"] - shift, "sample": named["sample"] - shift})
 
 
 def runs(places: np.ndarray | None) -> list[tuple[int, int]]:
@@ -252,35 +263,40 @@ def runs(places: np.ndarray | None) -> list[tuple[int, int]]:
     return out
 
 
-def settle(named: DataFrame, details: list[str]) -> tuple[DataFrame, DataFrame]:
+def settle(named: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Places of `named` that repeat as a whole, and one of each kind of those that may repeat in part.
 
-    Nothing can repeat in a place whose inner part is unique.
+    Nothing can repeat in a place whose inner part is unique. `passing` stores what both are read from.
     """
-    again = named.groupBy("inner").agg(
-        F.count("*").alias("n"), F.min("whole").alias("one"), F.max("whole").alias("other")).where("n > 1")
-    known = written(named.join(again.select("inner", (F.col("one") == F.col("other")).alias("alike")), "inner"))
+    with passing_tables(named.sparkSession) as briefly:
+        named = briefly(named)
+        again = named.groupBy("inner").agg(
+            F.count("*").alias("n"), F.min("whole").alias("one"), F.max("whole").alias("other")).where("n > 1")
+        known = passing(named.join(again.select("inner", (F.col("one") == F.col("other")).alias("alike")), "inner"))
     edges = known.where("NOT alike")
     kinds = edges.groupBy("inner", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "first", "last", *details)).alias("place"))
+        F.count("*").alias("n"), F.min(F.struct("row", "first", "last", "sample")).alias("place"))
     repeated = edges.join(kinds.where("n > 1").select("inner", "whole"), ["inner", "whole"])
     place = ["row", "first", "last"]
     return known.where("alike").select(place).union(repeated.select(place)), kinds.select("place.*")
 
 
 def repeated_places(rows: DataFrame, code: Callable[[str | None], bytes]) -> DataFrame:
-    """row and first to last start of repeated strings in the code of the text, for `rows` of row and text."""
-    stretches_of = "row long, first int, last int, sample int, inner long, whole long"
-    settled, edges = settle(written(rows.mapInPandas(lambda batches: name_stretches(batches, code), stretches_of)), ["sample"])
-    places = edges.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sample"))).alias("places"))
-    pieces_of = "row long, first int, last int, inner long, whole long, strings array<long>"
-    named = rows.join(places, "row").mapInPandas(lambda batches: name_pieces(batches, code), pieces_of)
-    settled_pieces, ends = settle(named, ["strings"])
-    strings = ends.select("row", "first", F.posexplode("strings").alias("at", "string"))
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    start = F.col("first") + F.col("at")
-    single = strings.join(twice, "string").select("row", start.alias("first"), start.alias("last"))
-    return settled.union(settled_pieces).union(single)
+    """row and `places` (first to last start) of repeated strings in the code of the text, for `rows` of row and text."""
+    place, names = "row long, first int, last int, sample int", "inner long, whole long"
+
+    def parts_of(open_places: DataFrame, parts: Callable[..., dict[str, np.ndarray]], names: str) -> DataFrame:
+        places = open_places.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sample"))).alias("places"))
+        return rows.join(places, "row").mapInPandas(lambda batches: name_parts(batches, code, parts), f"{place}, {names}")
+
+    with passing_tables(rows.sparkSession) as passing:
+        stretched = rows.mapInPandas(lambda batches: name_stretches(batches, code), f"{place}, {names}")
+        settled, edges = settle(stretched, passing)
+        settled_pieces, ends = settle(parts_of(edges, pieces, names), passing)
+        single = passing(parts_of(ends, strings, "string long"))
+        twice = single.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+        found = settled.union(settled_pieces).union(single.join(twice, "string").select("row", "first", "last"))
+        return written(found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("places")))
 
 
 def remove_repeated_spans(docs: DataFrame, passages: bool = False) -> DataFrame:
@@ -296,8 +312,7 @@ def remove_repeated_spans(docs: DataFrame, passages: bool = False) -> DataFrame:
     """
     row = F.xxhash64(*(F.col(c) for c in ("doc_id", "text") if c in docs.columns))
     texts = docs.select(row.alias("row"), "text")
-    places = repeated_places(texts, as_passages if passages else as_bytes).groupBy("row").agg(
-        F.collect_list(F.struct("first", "last")).alias("__places")).withColumnRenamed("row", "__row")
+    places = repeated_places(texts, as_passages if passages else as_bytes).toDF("__row", "__places")
 
     @F.pandas_udf("spans array<struct<start: int, end: int>>, kept binary")
     def cut(text: pd.Series, places: pd.Series) -> pd.DataFrame:

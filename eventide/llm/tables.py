@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,28 @@ def written(df: DataFrame) -> DataFrame:
     Its columns are compressed and read one by one, so this suits large tables
     of which later steps need different columns.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/rows-{uuid4().hex}"
+    return written_below(df, checkpoint_root(df.sparkSession))
+
+
+def written_below(df: DataFrame, folder: str) -> DataFrame:
+    """`df`, written to a new table in `folder`.
+
+    From then on Spark removes the shuffle files of each write when it ends.
+    They would otherwise stay until the driver collects its garbage, and add up
+    to many times the input.
+    """
+    spark, path = df.sparkSession, f"{folder}/rows-{uuid4().hex}"
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `written` for tables that only the steps inside the block read; their files go with its end."""
+    folder = f"{checkpoint_root(spark)}/steps-{uuid4().hex}"
+    try:
+        yield lambda df: written_below(df, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from eventide.llm import (bpe, contamination, language_mixture, line_quality, near_duplicates, page_text,
                           repeated_spans, sharding, url_reputation)
+from eventide.session import checkpoint_root
 
 ODD = [None, "", " \n ", "one", "one", "Ärger über 漢字 \x00", "to " * 300]
 
@@ -251,3 +252,14 @@ def test_line_quality_counts_the_lines_of_a_repeated_row_once(spark):
     out = line_quality.judge_quality(docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 3"))).collect()
     assert len(out) == 32 and all(r["kept"] is True and common not in r["clean_text"] for r in out)
     assert line_quality.judge_quality(docs.limit(0)).count() == 0
+
+
+def test_repeated_spans_leave_one_small_table_on_disk(spark):
+    text = " ".join(f"word{i}" for i in range(200))  # made up for the test
+    texts = rows(spark, [f"{i} {text} {i}" for i in range(4)])
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = repeated_spans.remove_repeated_spans(texts)
+    made = set(os.listdir(folder)) - before
+    assert len(made) == 1 and made.pop().startswith("rows-")
+    assert found.where("size(spans) = 1").count() == 4
