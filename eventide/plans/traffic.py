@@ -52,15 +52,16 @@ def unique_visitors_bitmap_of(events: DataFrame, size=HOUR, bits: int = 29) -> D
     """window_end, uv: distinct one-hash offsets per window, a count that can
     only undercount distinct users.
 
-    Offsets are set in Spark bitmaps of 32,768 bits per bucket
-    (``bitmap_construct_agg``), so a window never needs more than the
-    2^bits-bit map, split over buckets that different tasks build.
+    The 2^bits-bit map of a window is kept in words of 64 bits, and only words
+    with a bit set exist, so few visitors take little memory and many never
+    more than all words. Different tasks build them. A copy of a delivery sets
+    the same bit again.
     """
-    offsets = visitor_offsets(events, size, bits).withColumn("pos", F.col("offset") + 1)
-    per_bucket = (offsets.groupBy("window_end", F.bitmap_bucket_number("pos").alias("bucket"))
-                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("pos")).alias("bits")))
-    return (per_bucket.groupBy("window_end")
-            .agg(F.sum(F.bitmap_count("bits")).cast("long").alias("uv")))
+    views = events.where("behavior = 'pv'").select(
+        tumbling_end("ts", size).alias("window_end"), bitmap_offset("user_id", bits=bits).alias("offset"))
+    words = views.groupBy("window_end", F.shiftright("offset", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(offset & 63 AS INT))")).alias("bits"))
+    return words.groupBy("window_end").agg(F.sum(F.bit_count("bits")).cast("long").alias("uv"))
 
 
 def visitor_sketches_of(events: DataFrame, lg_k: int = 14) -> DataFrame:

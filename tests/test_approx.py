@@ -5,6 +5,8 @@ import os
 from eventide.compare import duckdb_rows
 from eventide.plans import marketing, traffic, weblog
 
+from rows import BASE, behavior
+
 
 def _within(approx_rows, exact_rows, tolerance=0.05):
     exact = {tuple(r[:-1]): r[-1] for r in exact_rows}
@@ -54,3 +56,10 @@ def test_days_and_weeks_come_from_the_stored_sketches(spark, sf001, scratch):
     assert hours.selectExpr("max(octet_length(sketch)) AS n").first()["n"] < 40_000
     again = traffic.visitors_per_period_of(hours.union(hours))
     assert sorted(map(str, again.collect())) == sorted(map(str, found.collect()))
+
+
+def test_a_visitor_takes_one_word_of_the_bitmap(spark):
+    views = behavior(spark, [(user, 1, 1, "pv", BASE, user) for user in range(1000, 1100)])
+    counted = traffic.unique_visitors_bitmap_of(views)
+    assert "bitmap_construct_agg" not in counted._jdf.queryExecution().optimizedPlan().toString()  # 4 KB for each
+    assert counted.first()["uv"] == 100
