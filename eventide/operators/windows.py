@@ -15,14 +15,14 @@ and hopeless for thousands, so :func:`sliding_counts` picks a plan by ratio:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import floor_to, from_micros, micros, ts_micros
 
-EXPAND_LIMIT = 24
+EXPAND_LIMIT = 4
 
 
 def _ratio(size, slide) -> int:
@@ -92,8 +92,31 @@ def _sliding_counts_by_runs(df, keys, size_us, slide_us, ts, with_start, name):
     return out.select(*cols, *keys, name)
 
 
+def sliding_sums(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], size, slide,
+                 ts: str = "ts", name: str = "cnt") -> DataFrame:
+    """window_end, *keys, cnt and the totals of `sums` (long columns by name) per key and sliding window."""
+    _ratio(size, slide)
+    pane = floor_to(ts, slide)
+    rows = df.select(*keys, (pane + F.lit(micros(slide))).alias("_lo"), (pane + F.lit(micros(size))).alias("_hi"),
+                     *(value.alias(total) for total, value in sums.items()))
+    out = counts_over_ends(rows, keys, "_lo", "_hi", micros(slide), name, list(sums))
+    return out.select(from_micros(F.col("end_us")).alias("window_end"), *keys, name, *sums)
+
+
+def tumbling_series(panes: DataFrame, size, slide, pane_end: str = "window_end") -> list[DataFrame]:
+    """`panes` (rows per slide, with its end) with `end_us`, the end of their window in microseconds, once per series.
+
+    Sliding windows are `size / slide` series of tumbling windows. A step that
+    must sort or hold the rows of its windows can take one series at a time,
+    and then holds each row once.
+    """
+    at, size_us = ts_micros(pane_end), F.lit(micros(size))
+    return [panes.withColumn("end_us", at + F.pmod(F.lit(k * micros(slide)) - at, size_us)).drop(pane_end)
+            for k in range(_ratio(size, slide))]
+
+
 def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int,
-                     name: str = "cnt") -> DataFrame:
+                     name: str = "cnt", totals: Sequence[str] = ()) -> DataFrame:
     """Rows active per key and window end: output *keys, end_us, ``name``.
 
     Each row is active for the window ends ``lo, lo + slide, ..., hi`` (epoch
@@ -101,29 +124,27 @@ def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int,
     becomes +1 at ``lo`` and -1 at ``hi + slide``; deltas are summed per key
     and change point (map-side first), a running sum per key gives the level,
     and each run of one level is expanded to its window ends. Cost follows the
-    input rows plus the output rows, however many windows a row spans.
+    input rows plus the output rows, however many windows a row spans. The long
+    columns ``totals`` are summed in the same way.
     """
     keys = list(keys)
     active = df.where(F.col(hi) >= F.col(lo))
     change = F.explode(F.array(
-        F.struct(F.col(lo).alias("t"), F.lit(1).cast("long").alias("d")),
-        F.struct((F.col(hi) + F.lit(slide_us)).alias("t"), F.lit(-1).cast("long").alias("d")),
+        F.struct(F.col(lo).alias("t"), F.lit(1).cast("long").alias("d"), *totals),
+        F.struct((F.col(hi) + F.lit(slide_us)).alias("t"), F.lit(-1).cast("long").alias("d"),
+                 *((-F.col(c)).alias(c) for c in totals)),
     ))
-    deltas = (active.select(*keys, change.alias("c")).select(*keys, "c.t", "c.d")
-              .groupBy(*keys, "t").agg(F.sum("d").alias("d")))
+    deltas = (active.select(*keys, change.alias("c")).select(*keys, "c.*")
+              .groupBy(*keys, "t").agg(F.sum("d").alias("d"), *(F.sum(c).alias(c) for c in totals)))
     order = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("t")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     runs = (deltas
-            .withColumn("level", F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("next_t", F.lead("t").over(order))
+            .withColumns({"level": F.sum("d").over(so_far), "next_t": F.lead("t").over(order)}
+                         | {c: F.sum(c).over(so_far) for c in totals})
             .where(F.col("level") != 0))
     ends = F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(slide_us), F.lit(slide_us)))
-    return runs.select(*keys, ends.alias("end_us"), F.col("level").alias(name))
-
-
-def mean_epoch_seconds(ts: str = "ts") -> Column:
-    """Integer mean of the epoch seconds of ``ts``, truncated toward zero."""
-    return F.expr(f"sum(unix_seconds({ts})) div count(*)")
+    return runs.select(*keys, ends.alias("end_us"), F.col("level").alias(name), *totals)
 
 
-__all__ = ["sliding_counts", "counts_over_ends", "tumbling_counts", "windowed_agg", "window_ends",
-           "mean_epoch_seconds", "ts_micros", "EXPAND_LIMIT"]
+__all__ = ["sliding_counts", "sliding_sums", "tumbling_series", "counts_over_ends", "tumbling_counts", "windowed_agg", "window_ends",
+           "ts_micros", "EXPAND_LIMIT"]

@@ -3,29 +3,43 @@ minutes, the top items per window, and reports built on them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timecols import from_micros, micros
 from eventide.operators.caps import first_per_group
-from eventide.operators.ranking import leaderboard_report, ranking_changes, top_n
-from eventide.operators.windows import mean_epoch_seconds, sliding_counts, windowed_agg
+from eventide.operators.ranking import SHARES, contenders, leaderboard_report, ranking_changes, top_n
+from eventide.operators.windows import sliding_counts, sliding_sums, tumbling_counts, tumbling_series
 from eventide.sources.feeds import deliveries, load_events
 from eventide.sources.sinks import delivered
 
 SIZE, SLIDE, TOP = "1 hour", "5 minutes", 5
 
 # SQL form of the trending-items ranking over a view named ``user_behavior``
-# with item_id, behavior and ts: count views per sliding window, then keep the
-# n most viewed items per window end.
+# with item_id, behavior and ts. A view raises its item's count at the first
+# window end that holds it and lowers it after the last one; the running sum is
+# the count of each window. Only items that reach a count which n items are
+# known to have are ranked. Sizes are in microseconds.
 HOT_ITEMS_SQL = """
-SELECT window_end, rank, item_id, cnt FROM (
-  SELECT window_end, item_id, cnt,
-         ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank
-  FROM (
-    SELECT window(ts, '{size}', '{slide}').end AS window_end, item_id, COUNT(*) AS cnt
-    FROM (SELECT DISTINCT item_id, ts, seq FROM {view} WHERE behavior = 'pv')
-    GROUP BY window(ts, '{size}', '{slide}'), item_id
-  )
+WITH views AS (SELECT DISTINCT item_id, ts, seq FROM {view} WHERE behavior = 'pv'),
+panes AS (SELECT item_id, unix_micros(ts) - pmod(unix_micros(ts), {slide}) + {slide} AS t FROM views WHERE ts IS NOT NULL),
+changes AS (
+  SELECT item_id, t, SUM(d) AS d
+  FROM (SELECT item_id, INLINE(ARRAY(STRUCT(t, 1L AS d), STRUCT(t + {size} AS t, -1L AS d))) FROM panes)
+  GROUP BY item_id, t),
+runs AS (
+  SELECT item_id, t, SUM(d) OVER (PARTITION BY item_id ORDER BY t) AS cnt,
+         LEAD(t) OVER (PARTITION BY item_id ORDER BY t) AS next_t
+  FROM changes),
+counts AS (SELECT item_id, cnt, EXPLODE(SEQUENCE(t, next_t - {slide}, {slide})) AS end_us FROM runs WHERE cnt > 0),
+shares AS (SELECT end_us, MAX(cnt) AS best FROM counts GROUP BY end_us, pmod(xxhash64(item_id), {shares})),
+reached AS (SELECT end_us, GET(SORT_ARRAY(COLLECT_LIST(best), FALSE), {n} - 1) AS least FROM shares GROUP BY end_us)
+SELECT timestamp_micros(end_us) AS window_end, rank, item_id, cnt FROM (
+  SELECT /*+ BROADCAST(reached) */ counts.end_us, item_id, cnt,
+         ROW_NUMBER() OVER (PARTITION BY counts.end_us ORDER BY cnt DESC, item_id) AS rank
+  FROM counts JOIN reached ON counts.end_us = reached.end_us WHERE least IS NULL OR cnt >= least
 ) WHERE rank <= {n}
 """
 
@@ -44,7 +58,7 @@ def item_view_counts_of(events: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
 def hot_items_of(events: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE) -> DataFrame:
     """window_end, rank, item_id, cnt: the n most viewed items per window,
     ties to the smaller item_id."""
-    counts = item_view_counts_of(events, size, slide)
+    counts = contenders(item_view_counts_of(events, size, slide), "window_end", "item_id", "cnt", n)
     ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n)
     return ranked.select("window_end", "rank", "item_id", "cnt")
 
@@ -54,7 +68,7 @@ def hot_items_sql_of(events: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE,
     """The ranking declared in Spark SQL over a temp view of the feed."""
     events.select("item_id", "behavior", "ts", "seq").createOrReplaceTempView(view)
     spark = events.sparkSession
-    return spark.sql(HOT_ITEMS_SQL.format(size=size, slide=slide, n=int(n), view=view))
+    return spark.sql(HOT_ITEMS_SQL.format(size=micros(size), slide=micros(slide), n=int(n), view=view, shares=SHARES))
 
 
 def report_header(prefix: str = "window end: ") -> F.Column:
@@ -71,10 +85,17 @@ def hot_items_report_of(events: DataFrame, n: int = TOP) -> DataFrame:
 def hot_items_by_category_of(events: DataFrame, n: int = TOP) -> DataFrame:
     """window_end, category_id, rank, item_id, cnt: top items per category."""
     views = page_views_of(events.where(F.col("category_id").isNotNull()), "category_id", "item_id")
-    counts = sliding_counts(views, ["category_id", "item_id"], SIZE, SLIDE)
-    ranked = top_n(counts, ["window_end", "category_id"],
-                   [F.col("cnt").desc(), F.col("item_id")], n)
-    return ranked.select("window_end", "category_id", "rank", "item_id", "cnt")
+    keys = ["end_us", "category_id", "item_id"]
+    panes = tumbling_counts(views, keys[1:], SLIDE)
+
+    def ranked(series: DataFrame) -> DataFrame:
+        counts = series.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+        top = top_n(counts, keys[:2], [F.col("cnt").desc(), F.col("item_id")], n)
+        # The end becomes a timestamp before the union: of columns dealt alike, Spark would put all series into the same tasks.
+        return top.select(from_micros(F.col("end_us")).alias("window_end"), "category_id", "rank", "item_id", "cnt")
+
+    # Most items of small categories are ranked, so all counts are sorted, those of one series of windows at a time.
+    return reduce(DataFrame.union, map(ranked, tumbling_series(panes, SIZE, SLIDE)))
 
 
 def hot_categories_of(events: DataFrame, n: int = TOP) -> DataFrame:
@@ -87,9 +108,8 @@ def hot_categories_of(events: DataFrame, n: int = TOP) -> DataFrame:
 
 def item_mean_event_time_of(events: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
     """item_id, window_end, mean_epoch_s: integer mean view time per window."""
-    out = windowed_agg(page_views_of(events, "item_id"), ["item_id"],
-                       [mean_epoch_seconds("ts").alias("mean_epoch_s")], size, slide)
-    return out.select("item_id", "window_end", "mean_epoch_s")
+    out = sliding_sums(page_views_of(events, "item_id"), ["item_id"], {"seconds": F.unix_seconds("ts")}, size, slide)
+    return out.select("item_id", "window_end", F.expr("seconds div cnt").alias("mean_epoch_s"))
 
 
 def bot_filtered_hot_items_of(events: DataFrame, max_views: int = 100, tz: str = "+08:00",

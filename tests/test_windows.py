@@ -1,13 +1,15 @@
 """The sliding-window plans agree, and counts sum to rows times windows."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import sliding_counts
 from eventide.operators.lateness import prior_max
+from eventide.plans import trending
 
-from rows import BASE
+from rows import BASE, behavior
 
 
 @settings(max_examples=8, deadline=None)
@@ -32,3 +34,13 @@ def test_prior_max_small_buckets(spark):
         expected[s] = None if best is None else best - BASE
         best = e if best is None else max(best, e)
     assert got == expected
+
+
+@pytest.mark.parametrize("job", [
+    trending.hot_items_of, trending.hot_items_sql_of, trending.hot_items_report_of, trending.item_view_counts_of,
+    trending.item_mean_event_time_of, trending.hot_items_by_category_of, trending.bot_filtered_hot_items_of,
+    lambda views: trending.ranking_changes_of(views, 3)])
+def test_views_are_not_copied_into_their_windows(spark, job):
+    found = job(behavior(spark, [(1, item, 1, "pv", BASE + 400 * item, item) for item in range(6)]))
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() > 0
