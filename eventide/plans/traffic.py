@@ -41,13 +41,6 @@ def unique_visitors_approx_of(events: DataFrame, size=HOUR, rsd: float = 0.01) -
             .agg(F.approx_count_distinct("user_id", rsd).alias("uv")))
 
 
-def visitor_offsets(events: DataFrame, size=HOUR, bits: int = 29) -> DataFrame:
-    """Delivered views with window_end and their one-hash bitmap ``offset``."""
-    views = _views(events, "user_id")
-    return views.select(tumbling_end("ts", size).alias("window_end"),
-                        bitmap_offset("user_id", bits=bits).alias("offset"), "seq")
-
-
 def unique_visitors_bitmap_of(events: DataFrame, size=HOUR, bits: int = 29) -> DataFrame:
     """window_end, uv: distinct one-hash offsets per window, a count that can
     only undercount distinct users.
