@@ -92,15 +92,36 @@ def _sliding_counts_by_runs(df, keys, size_us, slide_us, ts, with_start, name):
     return out.select(*cols, *keys, name)
 
 
-def sliding_sums(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], size, slide,
-                 ts: str = "ts", name: str = "cnt") -> DataFrame:
-    """window_end, *keys, cnt and the totals of `sums` (long columns by name) per key and sliding window."""
+def dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """`df` with the rows of equal `keys` in one of `tasks` tasks; unchanged if `tasks` is None."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
+def pane_totals(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], tasks: int | None = None,
+                pane: str = "pane_end", name: str = "cnt") -> DataFrame:
+    """*keys, pane, cnt and the totals of `sums` (long columns by name) of the distinct rows of `df` per key and pane.
+
+    Rows are dealt out by key and pane, so that a key with many rows does not
+    fill one task, and copies, counts and totals take a single shuffle.
+    """
+    rows = dealt(df.where(F.col(pane).isNotNull()), tasks, *keys, pane).distinct()
+    return rows.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias(name), *(F.sum(c).alias(total) for total, c in sums.items()))
+
+
+def sliding_totals(panes: DataFrame, keys: Sequence[str], totals: Sequence[str], size, slide,
+                   pane: str = "pane_end") -> DataFrame:
+    """window_end, *keys and the sums of `totals` per key and sliding window.
+
+    `panes` has one row per key and pane (one slide) with the pane's end in
+    microseconds; the first of `totals` is its number of rows. A key's rows are
+    read in order of time, so memory does not follow the number of windows.
+    """
     _ratio(size, slide)
-    pane = floor_to(ts, slide)
-    rows = df.select(*keys, (pane + F.lit(micros(slide))).alias("_lo"), (pane + F.lit(micros(size))).alias("_hi"),
-                     *(value.alias(total) for total, value in sums.items()))
-    out = counts_over_ends(rows, keys, "_lo", "_hi", micros(slide), name, list(sums))
-    return out.select(from_micros(F.col("end_us")).alias("window_end"), *keys, name, *sums)
+    changes = F.explode(F.array(F.struct(F.col(pane).alias("t"), *totals),
+                                F.struct((F.col(pane) + F.lit(micros(size))).alias("t"), *((-F.col(c)).alias(c) for c in totals))))
+    runs = _levels(panes.select(*keys, changes.alias("c")).select(*keys, "c.*"), keys, {c: c for c in totals}, totals[0])
+    out = runs.select(*keys, _ends(micros(slide)).alias("end_us"), *totals)
+    return out.select(from_micros(F.col("end_us")).alias("window_end"), *keys, *totals)
 
 
 def tumbling_series(panes: DataFrame, size, slide, pane_end: str = "window_end") -> list[DataFrame]:
@@ -115,8 +136,24 @@ def tumbling_series(panes: DataFrame, size, slide, pane_end: str = "window_end")
             for k in range(_ratio(size, slide))]
 
 
-def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int,
-                     name: str = "cnt", totals: Sequence[str] = ()) -> DataFrame:
+def _levels(changes: DataFrame, keys: Sequence[str], totals: Mapping[str, str], count: str) -> DataFrame:
+    """Running sums per key over the changes at `t`, each with `next_t`, where the next one begins; none where `count` is 0.
+
+    Of several changes at one time, only the last has the whole sum.
+    """
+    order = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("t")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return (changes
+            .select(*keys, "t", F.lead("t").over(order).alias("next_t"), *(F.sum(c).over(so_far).alias(out) for out, c in totals.items()))
+            .where((F.col(count) != 0) & (F.col("next_t") > F.col("t"))))
+
+
+def _ends(slide_us: int) -> Column:
+    """The window ends from `t` to just before `next_t`, one row each."""
+    return F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(slide_us), F.lit(slide_us)))
+
+
+def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int, name: str = "cnt") -> DataFrame:
     """Rows active per key and window end: output *keys, end_us, ``name``.
 
     Each row is active for the window ends ``lo, lo + slide, ..., hi`` (epoch
@@ -124,27 +161,18 @@ def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int,
     becomes +1 at ``lo`` and -1 at ``hi + slide``; deltas are summed per key
     and change point (map-side first), a running sum per key gives the level,
     and each run of one level is expanded to its window ends. Cost follows the
-    input rows plus the output rows, however many windows a row spans. The long
-    columns ``totals`` are summed in the same way.
+    input rows plus the output rows, however many windows a row spans.
     """
     keys = list(keys)
     active = df.where(F.col(hi) >= F.col(lo))
     change = F.explode(F.array(
-        F.struct(F.col(lo).alias("t"), F.lit(1).cast("long").alias("d"), *totals),
-        F.struct((F.col(hi) + F.lit(slide_us)).alias("t"), F.lit(-1).cast("long").alias("d"),
-                 *((-F.col(c)).alias(c) for c in totals)),
+        F.struct(F.col(lo).alias("t"), F.lit(1).cast("long").alias("d")),
+        F.struct((F.col(hi) + F.lit(slide_us)).alias("t"), F.lit(-1).cast("long").alias("d")),
     ))
     deltas = (active.select(*keys, change.alias("c")).select(*keys, "c.*")
-              .groupBy(*keys, "t").agg(F.sum("d").alias("d"), *(F.sum(c).alias(c) for c in totals)))
-    order = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("t")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    runs = (deltas
-            .withColumns({"level": F.sum("d").over(so_far), "next_t": F.lead("t").over(order)}
-                         | {c: F.sum(c).over(so_far) for c in totals})
-            .where(F.col("level") != 0))
-    ends = F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(slide_us), F.lit(slide_us)))
-    return runs.select(*keys, ends.alias("end_us"), F.col("level").alias(name), *totals)
+              .groupBy(*keys, "t").agg(F.sum("d").alias("d")))
+    return _levels(deltas, keys, {name: "d"}, name).select(*keys, _ends(slide_us).alias("end_us"), name)
 
 
-__all__ = ["sliding_counts", "sliding_sums", "tumbling_series", "counts_over_ends", "tumbling_counts", "windowed_agg", "window_ends",
+__all__ = ["sliding_counts", "dealt", "pane_totals", "sliding_totals", "tumbling_series", "counts_over_ends", "tumbling_counts", "windowed_agg", "window_ends",
            "ts_micros", "EXPAND_LIMIT"]

@@ -5,18 +5,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import from_micros, micros
+from eventide.functions.timecols import floor_to, from_micros, micros
 from eventide.operators.caps import first_per_group
 from eventide.operators.ranking import SHARES, contenders, leaderboard_report, ranking_changes, top_n
-from eventide.operators.windows import sliding_counts, sliding_sums, tumbling_counts, tumbling_series
+from eventide.operators.windows import dealt, pane_totals, sliding_counts, sliding_totals, tumbling_counts, tumbling_series
 from eventide.sources.feeds import deliveries, load_events
 from eventide.sources.sinks import delivered
 
 SIZE, SLIDE, TOP = "1 hour", "5 minutes", 5
 
+# Rows of the feed for each task: the tasks grow in number with the feed, not in size.
+TASK_ROWS = 500_000
+
 # SQL form of the trending-items ranking over a view named ``user_behavior``
 # with item_id, behavior and ts. A view raises its item's count at the first
 # window end that holds it and lowers it after the last one; the running sum is
@@ -49,6 +52,18 @@ def page_views_of(events: DataFrame, *cols: str) -> DataFrame:
     return deliveries(events.where(F.col("behavior") == "pv").select(*cols, "ts", "seq"))
 
 
+def tasks_for(events: DataFrame) -> int:
+    """The number of tasks that take about TASK_ROWS rows each, at least one per core. Counting a feed reads no column."""
+    return max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // TASK_ROWS))
+
+
+def item_panes_of(events: DataFrame, slide, tasks: int, **sums: Column) -> DataFrame:
+    """item_id, pane_end, cnt and the totals of ``sums``: delivered views per item and slide, all of an item in one task."""
+    pane_end = floor_to("ts", slide) + F.lit(micros(slide))
+    views = events.where(F.col("behavior") == "pv").select("item_id", pane_end.alias("pane_end"), "ts", "seq")
+    return dealt(pane_totals(views, ["item_id"], sums, tasks), tasks, "item_id")
+
+
 def item_view_counts_of(events: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
     """item_id, window_end, cnt: views per item per sliding window."""
     counts = sliding_counts(page_views_of(events, "item_id"), ["item_id"], size, slide)
@@ -108,7 +123,8 @@ def hot_categories_of(events: DataFrame, n: int = TOP) -> DataFrame:
 
 def item_mean_event_time_of(events: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
     """item_id, window_end, mean_epoch_s: integer mean view time per window."""
-    out = sliding_sums(page_views_of(events, "item_id"), ["item_id"], {"seconds": F.unix_seconds("ts")}, size, slide)
+    panes = item_panes_of(events, slide, tasks_for(events), seconds=F.unix_seconds("ts"))
+    out = sliding_totals(panes, ["item_id"], ["cnt", "seconds"], size, slide)
     return out.select("item_id", "window_end", F.expr("seconds div cnt").alias("mean_epoch_s"))
 
 

@@ -1,5 +1,8 @@
 """The sliding-window plans agree, and counts sum to rows times windows."""
 
+import re
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,3 +47,25 @@ def test_views_are_not_copied_into_their_windows(spark, job):
     found = job(behavior(spark, [(1, item, 1, "pv", BASE + 400 * item, item) for item in range(6)]))
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert found.count() > 0
+
+
+@pytest.mark.parametrize("job", [
+    trending.item_mean_event_time_of,
+])
+def test_a_longer_feed_takes_more_tasks(spark, monkeypatch, job):
+    kept = []
+    monkeypatch.setattr(trending, "TASK_ROWS", 1)
+    monkeypatch.setattr(trending, "stored", lambda rows: kept.append(rows) or rows, raising=False)
+    found = job(behavior(spark, [(1, n % 7, 1, "pv", BASE + 400 * n, n) for n in range(37)]))
+    plan = "".join(df._jdf.queryExecution().optimizedPlan().toString() for df in [found, *kept])
+    assert re.search(r"RepartitionByExpression \[item_id#\d+L, \w+#\d+L\], 37", plan)
+    assert re.search(r"RepartitionByExpression \[item_id#\d+L\], 37", plan)
+
+
+def test_a_view_that_leaves_as_another_comes(spark):
+    # Item 1 is seen again exactly one hour later, item 2 twice in one pane and once after a gap.
+    views = [(1, 1, 1, "pv", BASE, 0), (1, 1, 1, "pv", BASE + 3600, 1), (2, 2, 1, "pv", BASE, 2), (2, 2, 1, "pv", BASE + 299, 3),
+             (2, 2, 1, "pv", BASE + 299, 3), (2, 2, 1, "pv", BASE + 9000, 4)]
+    expected = Counter((item, time - time % 300 + 300 * k) for _, item, _, _, time, _ in set(views) for k in range(1, 13))
+    got = trending.item_view_counts_of(behavior(spark, views)).select("item_id", F.unix_seconds("window_end"), "cnt").collect()
+    assert sorted(map(tuple, got)) == sorted((*key, n) for key, n in expected.items())
