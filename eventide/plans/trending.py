@@ -66,8 +66,8 @@ def item_panes_of(events: DataFrame, slide, tasks: int, **sums: Column) -> DataF
 
 def item_view_counts_of(events: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
     """item_id, window_end, cnt: views per item per sliding window."""
-    counts = sliding_counts(page_views_of(events, "item_id"), ["item_id"], size, slide)
-    return counts.select("item_id", "window_end", "cnt")
+    panes = item_panes_of(events, slide, tasks_for(events))
+    return sliding_totals(panes, ["item_id"], ["cnt"], size, slide).select("item_id", "window_end", "cnt")
 
 
 def hot_items_of(events: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE) -> DataFrame:
