@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timecols import floor_to, from_micros, micros
 from eventide.operators.caps import first_per_group
-from eventide.operators.ranking import SHARES, contenders, leaderboard_report, ranking_changes, top_n
+from eventide.operators.ranking import SHARES, contenders, leaderboard_report, ranking_changes, reached, top_n
 from eventide.operators.windows import dealt, pane_totals, sliding_counts, sliding_totals, tumbling_counts, tumbling_series
 from eventide.sources.feeds import deliveries, load_events
 from eventide.sources.sinks import delivered
@@ -70,12 +70,22 @@ def item_view_counts_of(events: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
     return sliding_totals(panes, ["item_id"], ["cnt"], size, slide).select("item_id", "window_end", "cnt")
 
 
-def hot_items_of(events: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE) -> DataFrame:
+def contending_items(panes: DataFrame, values: list[str], n: int, size, slide) -> DataFrame:
+    """window_end, item_id and ``values`` of each window's items that can be among the ``n`` with the most of one of them."""
+    counts = sliding_totals(panes, ["item_id"], values, size, slide)
+    return contenders(counts, reached(panes, "pane_end", "item_id", values, n, micros(size), micros(slide)), values)
+
+
+def top_items(counts: DataFrame, n: int, value: str = "cnt") -> DataFrame:
+    ranked = top_n(counts, ["window_end"], [F.col(value).desc(), F.col("item_id")], n)
+    return ranked.select("window_end", "rank", "item_id", F.col(value).alias("cnt"))
+
+
+def hot_items_of(events: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE, tasks: int | None = None) -> DataFrame:
     """window_end, rank, item_id, cnt: the n most viewed items per window,
     ties to the smaller item_id."""
-    counts = contenders(item_view_counts_of(events, size, slide), "window_end", "item_id", "cnt", n)
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n)
-    return ranked.select("window_end", "rank", "item_id", "cnt")
+    panes = item_panes_of(events, slide, tasks or tasks_for(events))
+    return top_items(contending_items(panes, ["cnt"], n, size, slide), n)
 
 
 def hot_items_sql_of(events: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE,
