@@ -53,6 +53,7 @@ def test_views_are_not_copied_into_their_windows(spark, job):
     trending.item_mean_event_time_of,
     trending.item_view_counts_of,
     trending.hot_items_of,
+    trending.hot_items_report_of,
 ])
 def test_a_longer_feed_takes_more_tasks(spark, monkeypatch, job):
     kept = []
