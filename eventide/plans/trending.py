@@ -21,23 +21,25 @@ SIZE, SLIDE, TOP = "1 hour", "5 minutes", 5
 TASK_ROWS = 500_000
 
 # SQL form of the trending-items ranking over a view named ``user_behavior``
-# with item_id, behavior and ts. A view raises its item's count at the first
-# window end that holds it and lowers it after the last one; the running sum is
-# the count of each window. Only items that reach a count which n items are
-# known to have are ranked. Sizes are in microseconds.
+# with item_id, behavior and ts. A pane (one slide) raises its item's count at
+# the first window end that holds it and lowers it after the last one; the
+# running sum is the count of each window. Only items that reach a count which
+# n items are known to have are ranked. Sizes are in microseconds.
 HOT_ITEMS_SQL = """
-WITH views AS (SELECT DISTINCT item_id, ts, seq FROM {view} WHERE behavior = 'pv'),
-panes AS (SELECT item_id, unix_micros(ts) - pmod(unix_micros(ts), {slide}) + {slide} AS t FROM views WHERE ts IS NOT NULL),
-changes AS (
-  SELECT item_id, t, SUM(d) AS d
-  FROM (SELECT item_id, INLINE(ARRAY(STRUCT(t, 1L AS d), STRUCT(t + {size} AS t, -1L AS d))) FROM panes)
-  GROUP BY item_id, t),
+WITH views AS (
+  SELECT /*+ REPARTITION({tasks}, item_id, t) */ item_id, unix_micros(ts) - pmod(unix_micros(ts), {slide}) + {slide} AS t, ts, seq
+  FROM {view} WHERE behavior = 'pv' AND ts IS NOT NULL),
+totals AS (SELECT item_id, t, COUNT(*) AS cnt FROM (SELECT DISTINCT * FROM views) GROUP BY item_id, t),
+panes AS (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM totals),
+changes AS (SELECT item_id, INLINE(ARRAY(STRUCT(t, cnt AS d), STRUCT(t + {size} AS t, -cnt AS d))) FROM panes),
 runs AS (
-  SELECT item_id, t, SUM(d) OVER (PARTITION BY item_id ORDER BY t) AS cnt,
+  SELECT item_id, t, SUM(d) OVER (PARTITION BY item_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS cnt,
          LEAD(t) OVER (PARTITION BY item_id ORDER BY t) AS next_t
   FROM changes),
-counts AS (SELECT item_id, cnt, EXPLODE(SEQUENCE(t, next_t - {slide}, {slide})) AS end_us FROM runs WHERE cnt > 0),
-shares AS (SELECT end_us, MAX(cnt) AS best FROM counts GROUP BY end_us, pmod(xxhash64(item_id), {shares})),
+counts AS (SELECT item_id, cnt, EXPLODE(SEQUENCE(t, next_t - {slide}, {slide})) AS end_us FROM runs WHERE cnt > 0 AND next_t > t),
+best AS (SELECT t, pmod(xxhash64(item_id), {shares}) AS share, MAX(cnt) AS cnt FROM panes GROUP BY ALL),
+ends AS (SELECT EXPLODE(SEQUENCE(t, t + {size} - {slide}, {slide})) AS end_us, share, cnt FROM best),
+shares AS (SELECT end_us, MAX(cnt) AS best FROM ends GROUP BY end_us, share),
 reached AS (SELECT end_us, GET(SORT_ARRAY(COLLECT_LIST(best), FALSE), {n} - 1) AS least FROM shares GROUP BY end_us)
 SELECT timestamp_micros(end_us) AS window_end, rank, item_id, cnt FROM (
   SELECT /*+ BROADCAST(reached) */ counts.end_us, item_id, cnt,
@@ -93,7 +95,8 @@ def hot_items_sql_of(events: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE,
     """The ranking declared in Spark SQL over a temp view of the feed."""
     events.select("item_id", "behavior", "ts", "seq").createOrReplaceTempView(view)
     spark = events.sparkSession
-    return spark.sql(HOT_ITEMS_SQL.format(size=micros(size), slide=micros(slide), n=int(n), view=view, shares=SHARES))
+    return spark.sql(HOT_ITEMS_SQL.format(size=micros(size), slide=micros(slide), n=int(n), view=view, shares=SHARES,
+                                          tasks=tasks_for(events)))
 
 
 def report_header(prefix: str = "window end: ") -> F.Column:

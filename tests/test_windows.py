@@ -54,6 +54,7 @@ def test_views_are_not_copied_into_their_windows(spark, job):
     trending.item_view_counts_of,
     trending.hot_items_of,
     trending.hot_items_report_of,
+    trending.hot_items_sql_of,
 ])
 def test_a_longer_feed_takes_more_tasks(spark, monkeypatch, job):
     kept = []
