@@ -12,6 +12,7 @@ from eventide.functions.timecols import floor_to, from_micros, micros
 from eventide.operators.caps import first_per_group
 from eventide.operators.ranking import SHARES, contenders, leaderboard_report, ranking_changes, reached, top_n
 from eventide.operators.windows import dealt, pane_totals, sliding_counts, sliding_totals, tumbling_counts, tumbling_series
+from eventide.session import stored
 from eventide.sources.feeds import deliveries, load_events
 from eventide.sources.sinks import delivered
 
@@ -155,10 +156,11 @@ def bot_filtered_hot_items_of(events: DataFrame, max_views: int = 100, tz: str =
 def ranking_changes_of(events: DataFrame, cut: int, n: int = TOP) -> DataFrame:
     """is_add, window_end, rank, item_id, cnt: changes that turn the ranking of
     views with seq < cut into the ranking of all views."""
-    views = page_views_of(events, "item_id").withColumn("behavior", F.lit("pv"))
-    old = hot_items_of(views.where(F.col("seq") < F.lit(cut)), n)
-    new = hot_items_of(views, n)
-    return ranking_changes(old, new)
+    early = F.when(F.col("seq") < F.lit(cut), 1).otherwise(0)
+    panes = item_panes_of(events, SLIDE, tasks_for(events), before=early)
+    # Both rankings are of the same few items, which are found once.
+    counts = stored(contending_items(panes, ["cnt", "before"], n, SIZE, SLIDE))
+    return ranking_changes(top_items(counts.where("before > 0"), n, "before"), top_items(counts, n))
 
 
 # Jobs over a folder of raw feeds ------------------------------------------------

@@ -55,11 +55,12 @@ def test_views_are_not_copied_into_their_windows(spark, job):
     trending.hot_items_of,
     trending.hot_items_report_of,
     trending.hot_items_sql_of,
+    lambda views: trending.ranking_changes_of(views, 20),
 ])
 def test_a_longer_feed_takes_more_tasks(spark, monkeypatch, job):
     kept = []
     monkeypatch.setattr(trending, "TASK_ROWS", 1)
-    monkeypatch.setattr(trending, "stored", lambda rows: kept.append(rows) or rows, raising=False)
+    monkeypatch.setattr(trending, "stored", lambda rows: kept.append(rows) or rows)
     found = job(behavior(spark, [(1, n % 7, 1, "pv", BASE + 400 * n, n) for n in range(37)]))
     plan = "".join(df._jdf.queryExecution().optimizedPlan().toString() for df in [found, *kept])
     assert re.search(r"RepartitionByExpression \[item_id#\d+L, \w+#\d+L\], 37", plan)
