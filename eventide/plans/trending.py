@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import floor_to, from_micros, micros
+from eventide.functions.timecols import floor_to, from_micros, local_day, micros
 from eventide.operators.caps import first_per_group
 from eventide.operators.ranking import SHARES, contenders, leaderboard_report, ranking_changes, reached, top_n
 from eventide.operators.windows import dealt, pane_totals, sliding_counts, sliding_totals, tumbling_counts, tumbling_series
@@ -146,11 +146,14 @@ def bot_filtered_hot_items_of(events: DataFrame, max_views: int = 100, tz: str =
                               n: int = TOP) -> DataFrame:
     """Trending items after keeping only each user's first ``max_views`` views
     per calendar day at ``tz``, in (ts, seq) order."""
-    from eventide.functions.timecols import local_day
-
-    views = page_views_of(events, "user_id", "item_id").withColumn("day", local_day("ts", tz))
-    kept = first_per_group(views, ["user_id", "day"], [F.col("ts"), F.col("seq")], max_views)
-    return hot_items_of(kept.withColumn("behavior", F.lit("pv")), n)
+    tasks, user_hour, user_day = tasks_for(events), ["user_id", "hour"], ["user_id", "day"]
+    views = events.where(F.col("behavior") == "pv").select("user_id", "item_id", "ts", "seq", local_day("ts", tz).alias("day"),
+                                                          floor_to("ts", "1 hour").alias("hour"))
+    # A day's first views are among the first of each of its hours; so a user with very many views does not fill one task.
+    order = [F.col("ts"), F.col("seq")]
+    early = first_per_group(deliveries(dealt(views, tasks, *user_hour)), [*user_hour, "day"], order, max_views)
+    kept = first_per_group(dealt(early, tasks, *user_day), user_day, order, max_views)
+    return hot_items_of(kept.withColumn("behavior", F.lit("pv")), n, tasks=tasks)
 
 
 def ranking_changes_of(events: DataFrame, cut: int, n: int = TOP) -> DataFrame:

@@ -56,6 +56,7 @@ def test_views_are_not_copied_into_their_windows(spark, job):
     trending.hot_items_report_of,
     trending.hot_items_sql_of,
     lambda views: trending.ranking_changes_of(views, 20),
+    trending.bot_filtered_hot_items_of,
 ])
 def test_a_longer_feed_takes_more_tasks(spark, monkeypatch, job):
     kept = []
