@@ -16,7 +16,9 @@ settled string by string.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -28,14 +30,16 @@ from eventide.llm.tables import passing_tables, read_table, written
 
 REPEAT_BYTES = 400
 GRAM_BYTES = 32
-SAMPLE_REACH = REPEAT_BYTES - GRAM_BYTES + 1
-HALF_REACH = (SAMPLE_REACH - 1) // 2
-INNER_BYTES = REPEAT_BYTES - HALF_REACH
+NAMED_BYTES = 256
 PIECE_STARTS = 16
-# A pair of neighbouring words is coded in 8 bytes, so REPEAT_BYTES hold the pairs of one word more than this.
-PASSAGE_WORDS = REPEAT_BYTES // 8
+# REPEAT_BYTES hold this many pairs of neighbouring words, which are made of one word more.
+PAIR_BYTES = 8
+PASSAGE_WORDS = REPEAT_BYTES // PAIR_BYTES
 # Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
 PACKED_BYTES = 1 << 14
+# Makes of a text the parts in which repeats are searched, each with the bytes of a symbol. No string crosses their borders.
+Code = Callable[[str | None], list[tuple[bytes, int]]]
+SPANS_AND_KEPT = {"spans": "array<struct<start: int, end: int>>", "kept": "binary"}
 
 BYTE_CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 JOIN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -52,18 +56,21 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Hashes:
-    """Hashes of all strings of 1, 2, 4, ... 256 bytes of a text, and from them of any length."""
+    """Hashes of all strings of 1, 2, 4, ... symbols, up to NAMED_BYTES, and from them of any length.
 
-    def __init__(self, raw: bytes):
-        self.of = {1: BYTE_CODES[np.frombuffer(raw, np.uint8)]}
+    A symbol is a byte, or with a `unit` of PAIR_BYTES a pair of words.
+    """
+
+    def __init__(self, raw: bytes, unit: int = 1):
+        self.of = {1: BYTE_CODES[np.frombuffer(raw, np.uint8)] if unit == 1 else np.frombuffer(raw, np.uint64)}
         size = 1
-        while size < 256 and 2 * size <= len(raw):
+        while size < NAMED_BYTES // unit and 2 * size <= len(raw) // unit:
             one = self.of[size]
             self.of[2 * size] = joined(one[:-size], one[size:])
             size *= 2
 
     def at(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """Hashes of the strings of `length` bytes at `starts`."""
+        """Hashes of the strings of `length` symbols at `starts`."""
         out, starts = np.full(len(starts), length, np.uint64), starts.copy()
         for size in sorted(self.of, reverse=True):
             while length >= size:
@@ -73,12 +80,12 @@ class Hashes:
         return out
 
 
-def whole_names(hashes: Hashes, first: np.ndarray, last: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """Names of the bytes under all strings that start from `first` to `last`.
+def whole_names(hashes: Hashes, first: np.ndarray, last: np.ndarray, sample: np.ndarray, unit: int = 1) -> np.ndarray:
+    """Names of all that lies under the strings that start from `first` to `last`.
 
-    Three strings of 256 bytes cover them; their length and the sample's place go into the name too.
+    Three strings of NAMED_BYTES cover it; its length and the sample's place go into the name too.
     """
-    parts, end = hashes.of[256], last + REPEAT_BYTES - 256
+    parts, end = hashes.of[NAMED_BYTES // unit], last + (REPEAT_BYTES - NAMED_BYTES) // unit
     name = joined(joined(parts[first], parts[(first + end) // 2]), parts[end])
     return joined(joined(name, (last - first).astype(np.uint64)), (sample - first).astype(np.uint64))
 
@@ -92,26 +99,31 @@ def changes(starts: np.ndarray, *names: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, np.append(first[1:], len(starts)) - 1
 
 
-def stretches(raw: bytes, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The stretches of the strings at `starts`: first and last start, sample, name of the inner part and of the whole."""
-    hashes = Hashes(raw)
-    grams = hashes.of[GRAM_BYTES]
+def stretches(raw: bytes, starts: np.ndarray, unit: int) -> tuple[np.ndarray, ...]:
+    """The stretches of the strings at `starts`: first and last start, sample, name of the inner part and of the whole.
+
+    All places are counted in symbols of `unit` bytes.
+    """
+    reach = (REPEAT_BYTES - GRAM_BYTES) // unit + 1
+    half = (reach - 1) // 2
+    hashes = Hashes(raw, unit)
+    grams = hashes.of[GRAM_BYTES // unit]
     # Upper half: the hash. Lower half: the place, counted down, so that the last of equal grams is taken.
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | (np.uint64(0xFFFFFFFF) - np.arange(len(grams), dtype=np.uint64))
     size = 1
-    while 2 * size <= SAMPLE_REACH:
+    while 2 * size <= reach:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    rest = SAMPLE_REACH - size
+    rest = reach - size
     if rest:
         least = np.minimum(least[:-rest], least[rest:])
     sample = (np.uint64(0xFFFFFFFF) - (least & np.uint64(0xFFFFFFFF))).astype(np.int64)
     sample = sample[starts]
-    early = sample - starts >= HALF_REACH
+    early = sample - starts >= half
     begin, end = changes(starts, sample, early)
     first, last, at, before = starts[begin], starts[end], sample[begin], early[begin]
-    inner = joined(hashes.at(at - HALF_REACH * before, INNER_BYTES), before.astype(np.uint64))
-    return first, last, at, inner.view(np.int64), whole_names(hashes, first, last, at).view(np.int64)
+    inner = joined(hashes.at(at - half * before, REPEAT_BYTES // unit - half), before.astype(np.uint64))
+    return first, last, at, inner.view(np.int64), whole_names(hashes, first, last, at, unit).view(np.int64)
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -139,7 +151,17 @@ def long_worded(size: int, begin: np.ndarray, end: np.ndarray) -> list[tuple[int
     return [(int(a), int(b) + REPEAT_BYTES) for a, b in zip(starts[first], starts[last])]
 
 
-def as_passages(text: str | None) -> bytes:
+def word_pairs(raw: bytes) -> bytes:
+    """The pairs of neighbouring words, coded in PAIR_BYTES each."""
+    words = np.fromiter(map(xxh64_intdigest, raw.split()), np.uint64)
+    return joined(words[:-1], words[1:]).tobytes()
+
+
+def only_bytes(text: str | None) -> list[tuple[bytes, int]]:
+    return [(as_bytes(text), 1)]
+
+
+def as_passages(text: str | None) -> list[tuple[bytes, int]]:
     """A code in which repeated passages are repeated strings of REPEAT_BYTES.
 
     First come the pairs of neighbouring words, then the stretches in which
@@ -147,10 +169,25 @@ def as_passages(text: str | None) -> bytes:
     them, so no string across a border repeats unless the whole text does.
     """
     raw = as_bytes(text)
-    words = np.fromiter(map(xxh64_intdigest, raw.split()), np.uint64)
-    border = xxh64_digest(raw)
     parts = [raw[a:b] for a, b in long_worded(len(raw), *word_edges(raw))]
-    return border.join([joined(words[:-1], words[1:]).tobytes(), *parts])
+    return [(xxh64_digest(raw).join([word_pairs(raw), *parts]), 1)]
+
+
+def bytes_and_pairs(text: str | None) -> list[tuple[bytes, int]]:
+    """The text and its pairs of words, in which repeated strings and passages are found at once."""
+    raw = as_bytes(text)
+    return [(raw, 1), (word_pairs(raw), PAIR_BYTES)]
+
+
+def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, those that touch or overlap as one."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(ranges):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], b))
+        else:
+            out.append((a, b))
+    return out
 
 
 def passages_in_text(raw: bytes, found: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -168,39 +205,40 @@ def passages_in_text(raw: bytes, found: list[tuple[int, int]]) -> list[tuple[int
         at += 8
         out += [(a + max(low - at, 0), a + min(high - at, b - a)) for low, high in found if low < at + b - a and high > at]
         at += b - a
-    merged: list[tuple[int, int]] = []
-    for a, b in sorted(out):
-        if merged and a <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], b))
-        else:
-            merged.append((a, b))
-    return merged
+    return merged(out)
 
 
-def packs(rows: Iterator[tuple[int, bytes, list]]) -> Iterator[list[tuple[int, bytes, list]]]:
-    """(row, bytes, places) in lists of about PACKED_BYTES, without those too short to hold a string."""
+def packs(rows: Iterable[tuple[int, bytes, Any]], most: int = PACKED_BYTES) -> Iterator[list[tuple[int, bytes, Any]]]:
+    """(row, bytes, places) in lists of about `most` bytes, without those too short to hold a string."""
     pack, size = [], 0
     for row in rows:
         if len(row[1]) >= REPEAT_BYTES:
             pack.append(row)
             size += len(row[1])
-        if size >= PACKED_BYTES:
+        if size >= most:
             yield pack
             pack, size = [], 0
     if pack:
         yield pack
 
 
-def name_stretches(batches: Iterator[pd.DataFrame], code: Callable[[str | None], bytes]) -> Iterator[pd.DataFrame]:
+def name_stretches(batches: Iterator[pd.DataFrame], code: Code) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for pack in packs((row, code(text), []) for row, text in zip(batch["row"], batch["text"])):
-            sizes = np.array([len(raw) for _, raw, _ in pack])
+        parts: dict[int, list[tuple[int, bytes, int]]] = {}
+        for row, text in zip(batch["row"], batch["text"]):
+            at = 0
+            for raw, unit in code(text):
+                parts.setdefault(unit, []).append((row, raw, at))
+                at += len(raw)
+        for unit, pack in ((unit, pack) for unit, found in parts.items() for pack in packs(found, unit * PACKED_BYTES)):
+            sizes = np.array([len(raw) // unit for _, raw, _ in pack])
             begin = np.cumsum(sizes) - sizes
-            starts = np.concatenate([np.arange(a, a + n - REPEAT_BYTES + 1) for a, n in zip(begin, sizes)])
-            first, last, sample, inner, whole = stretches(b"".join(raw for _, raw, _ in pack), starts)
+            starts = np.concatenate([np.arange(a, a + n - REPEAT_BYTES // unit + 1) for a, n in zip(begin, sizes)])
+            first, last, sample, inner, whole = stretches(b"".join(raw for _, raw, _ in pack), starts, unit)
             text = np.searchsorted(begin, first, "right") - 1
-            yield pd.DataFrame({"row": np.array([row for row, _, _ in pack])[text], "first": first - begin[text],
-                                "last": last - begin[text], "sample": sample - begin[text], "inner": inner, "whole": whole})
+            shift = (np.array([at for _, _, at in pack]) - unit * begin)[text]
+            yield pd.DataFrame({"row": np.array([row for row, _, _ in pack])[text], "first": unit * first + shift,
+                                "last": unit * last + shift, "sample": unit * sample + shift, "inner": inner, "whole": whole})
 
 
 def all_starts(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,12 +267,16 @@ def strings(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray)
             "string": Hashes(raw).at(start, REPEAT_BYTES).view(np.int64)}
 
 
-def name_parts(batches: Iterator[pd.DataFrame], code: Callable[[str | None], bytes],
+def name_parts(batches: Iterator[pd.DataFrame], code: Code,
                parts: Callable[..., dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
     """Parts of the given places. Only the bytes under them are hashed, put together from many texts."""
+
+    def joined_code(text: str | None) -> bytes:
+        return b"".join(raw for raw, _ in code(text))
+
     for batch in batches:
         for pack in packs((row, b"".join(raw[a:b] for a, b in runs(places)), [runs(places), places]) for row, raw, places
-                          in zip(batch["row"], map(code, batch["text"]), batch["places"])):
+                          in zip(batch["row"], map(joined_code, batch["text"]), batch["places"])):
             rows, shifts, found, begin = [], [], [], 0
             for row, under, (spans, places) in pack:
                 edges = np.array(spans)
@@ -252,15 +294,18 @@ def name_parts(batches: Iterator[pd.DataFrame], code: Callable[[str | None], byt
                                         "last": named["last"] - shift, "sample": named["sample"] - shift})
 
 
-def runs(places: np.ndarray | None) -> list[tuple[int, int]]:
-    """Merged byte ranges covered by the strings that start from `first` to `last`."""
-    out: list[tuple[int, int]] = []
-    for first, last in sorted((p["first"], p["last"]) for p in places) if places is not None else ():
-        if out and first <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], last + REPEAT_BYTES))
-        else:
-            out.append((first, last + REPEAT_BYTES))
-    return out
+def runs(places: np.ndarray | None, begin: int = 0, end: float = math.inf) -> list[tuple[int, int]]:
+    """Merged byte ranges covered by the strings that start from `first` to `last`.
+
+    Only of places that start from `begin` up to `end`, and counted from `begin`.
+    """
+    return [] if places is None else merged(
+        (p["first"] - begin, p["last"] + REPEAT_BYTES - begin) for p in places if begin <= p["first"] < end)
+
+
+def without(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
+    starts, ends = [0, *(b for _, b in spans)], [*(a for a, _ in spans), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(starts, ends))
 
 
 def settle(named: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -281,7 +326,7 @@ def settle(named: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> tuple
     return known.where("alike").select(place).union(repeated.select(place)), kinds.select("place.*")
 
 
-def repeated_places(rows: DataFrame, code: Callable[[str | None], bytes]) -> DataFrame:
+def repeated_places(rows: DataFrame, code: Code) -> DataFrame:
     """row and `places` (first to last start) of repeated strings in the code of the text, for `rows` of row and text."""
     place, names = "row long, first int, last int, sample int", "inner long, whole long"
 
@@ -299,6 +344,20 @@ def repeated_places(rows: DataFrame, code: Callable[[str | None], bytes]) -> Dat
         return written(found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("places")))
 
 
+def cut_repeats(docs: DataFrame, code: Code, cut: Callable[..., tuple], columns: dict[str, str]) -> DataFrame:
+    """`docs` with `columns`, which `cut` makes of a text's bytes and the places that repeat in its code."""
+    row = F.xxhash64(*(F.col(c) for c in ("doc_id", "text") if c in docs.columns))
+    places = repeated_places(docs.select(row.alias("row"), "text"), code).toDF("__row", "__places")
+
+    @F.pandas_udf(", ".join(f"{c} {kind}" for c, kind in columns.items()))
+    def cuts(text: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([cut(raw, found) for raw, found in zip(map(as_bytes, text), places)], columns=list(columns))
+
+    joined_rows = docs.withColumn("__row", row).join(places, "__row", "left")
+    return joined_rows.withColumn("__cut", cuts("text", "__places")).withColumns(
+        {c: F.col("__cut")[c] for c in columns}).drop("__row", "__places", "__cut")
+
+
 def remove_repeated_spans(docs: DataFrame, passages: bool = False) -> DataFrame:
     """`docs` with `spans` (removed byte ranges of the text) and `kept` (the bytes that remain).
 
@@ -310,31 +369,37 @@ def remove_repeated_spans(docs: DataFrame, passages: bool = False) -> DataFrame:
     as well, however few bytes they have and whatever space is between the
     words. Where a repeated string holds such a run, the cut is made between words.
     """
-    row = F.xxhash64(*(F.col(c) for c in ("doc_id", "text") if c in docs.columns))
-    texts = docs.select(row.alias("row"), "text")
-    places = repeated_places(texts, as_passages if passages else as_bytes).toDF("__row", "__places")
-
-    @F.pandas_udf("spans array<struct<start: int, end: int>>, kept binary")
-    def cut(text: pd.Series, places: pd.Series) -> pd.DataFrame:
-        out = []
-        for raw, found in zip(map(as_bytes, text), places):
-            spans = passages_in_text(raw, runs(found)) if passages else runs(found)
-            starts, ends = [0, *(b for _, b in spans)], [*(a for a, _ in spans), len(raw)]
-            out.append(([{"start": a, "end": b} for a, b in spans], b"".join(raw[a:b] for a, b in zip(starts, ends))))
-        return pd.DataFrame(out, columns=["spans", "kept"])
 
-    joined_rows = docs.withColumn("__row", row).join(places, "__row", "left")
-    return joined_rows.withColumn("__cut", cut("text", "__places")).withColumns(
-        {c: F.col("__cut")[c] for c in ("spans", "kept")}).drop("__row", "__places", "__cut")
+    def cut(raw: bytes, places: np.ndarray | None) -> tuple:
+        spans = passages_in_text(raw, runs(places)) if passages else runs(places)
+        return [{"start": a, "end": b} for a, b in spans], without(raw, spans)
+
+    return cut_repeats(docs, as_passages if passages else only_bytes, cut, SPANS_AND_KEPT)
+
+
+def remove_spans_and_passages(docs: DataFrame) -> DataFrame:
+    """`docs` with `spans` and `kept` as from `remove_repeated_spans`, and `clean_text`.
+
+    That is what remains when runs of more than PASSAGE_WORDS words that occur
+    twice go as well, without the halves of characters that a cut went through.
+    """
+
+    def cut(raw: bytes, places: np.ndarray | None) -> tuple:
+        spans = runs(places, end=len(raw))
+        passages = passages_in_text(raw, runs(places, begin=len(raw)))
+        clean = without(raw, merged(spans + passages)).decode("utf-8", "ignore")
+        return [{"start": a, "end": b} for a, b in spans], without(raw, spans), clean
+
+    return cut_repeats(docs, bytes_and_pairs, cut, SPANS_AND_KEPT | {"clean_text": "string"})
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and what remains."""
-    out = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """How much of every document lies in long repeated strings, and its text without these and repeated passages."""
+    out = remove_spans_and_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     size: Column = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return out.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
-                      remaining_text("kept").alias("text"))
+                      F.col("clean_text").alias("text"))
 
 
 def remaining_text(kept: Column | str) -> Column:

@@ -51,6 +51,32 @@ def test_repeated_spans_equal_a_plain_count_of_all_strings(spark):
         assert found[i] == bytes(c for k, c in enumerate(raw) if k not in hit)
 
 
+def test_document_repeats_return_texts_without_passages_of_over_50_words(spark, tmp_path):
+    rng, size = random.Random(9), repeated_spans.REPEAT_BYTES
+    own = lambda n: [f"{rng.randrange(10 ** 4):x}" for _ in range(n)]
+    base, long_words = own(400), ["".join(rng.choices("abcdef", k=30)) for _ in range(20)]
+    texts = [own(40) + base[a:a + n] + own(30) for a, n in ((0, 51), (0, 51), (60, 50), (60, 50), (120, 90), (140, 150), (160, 130))]
+    texts += [own(9) + long_words + own(60) for _ in range(2)] + [own(3), own(60), [], base[350:], base[349:]]
+    # Made up for the test: texts that share only their last 399 bytes, one short of a string that counts.
+    tail = "".join(rng.choices("uvwxyz", k=size - 1))
+    texts += [[f"{i}" * 9 + tail] for i in range(30)]
+    raws = [" ".join(t).encode() for t in texts]
+    assert max(len(" ".join(t[40:91])) for t in texts[:2]) < size
+    rows(spark, [r.decode() for r in raws]).write.parquet(f"{tmp_path}/documents.parquet")
+    strings = Counter(r[i:i + size] for r in raws for i in range(len(r) - size + 1))
+    runs = Counter(tuple(t[i:i + 51]) for t in texts for i in range(len(t) - 50))
+    found = {r["doc_id"]: r for r in repeated_spans.document_repeats(spark, str(tmp_path)).collect()}
+    for i, (words, raw) in enumerate(zip(texts, raws)):
+        hit = {k for a in range(len(raw) - size + 1) if strings[raw[a:a + size]] > 1 for k in range(a, a + size)}
+        kept = bytes(c for k, c in enumerate(raw) if k not in hit)
+        assert (found[i]["n_removed"], found[i]["kept_sha256"]) == (len(hit), hashlib.sha256(kept).hexdigest())
+        begins = np.cumsum([0] + [len(w) + 1 for w in words])
+        for a in range(len(words) - 50):
+            if runs[tuple(words[a:a + 51])] > 1:
+                hit |= set(range(begins[a], begins[a + 51] - 1))
+        assert found[i]["text"] == bytes(c for k, c in enumerate(raw) if k not in hit).decode()
+
+
 def test_the_pipeline_drops_repeated_passages_of_over_50_words(spark):
     rng = random.Random(8)
     own = lambda n: [f"{rng.randrange(10 ** 6):x}" for _ in range(n)]
