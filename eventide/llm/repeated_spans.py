@@ -24,26 +24,30 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest, xxh64_intdigest
+from xxhash import xxh64_digest
 
 from eventide.llm.tables import passing_tables, read_table, written
 
 REPEAT_BYTES = 400
 GRAM_BYTES = 32
 NAMED_BYTES = 256
-PIECE_STARTS = 16
 # REPEAT_BYTES hold this many pairs of neighbouring words, which are made of one word more.
 PAIR_BYTES = 8
 PASSAGE_WORDS = REPEAT_BYTES // PAIR_BYTES
+# Starts in a piece of a stretch, by the bytes of a symbol: about the root of the starts in a stretch.
+PIECE_STARTS = {1: 16, PAIR_BYTES: 5}
 # Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
 PACKED_BYTES = 1 << 14
+# Rows are handed to Spark in data frames of about this many, as each frame takes time of its own.
+FRAME_ROWS = 1 << 16
 # Makes of a text the parts in which repeats are searched, each with the bytes of a symbol. No string crosses their borders.
-Code = Callable[[str | None], list[tuple[bytes, int]]]
+Code = Callable[[str | None], Iterable[tuple[bytes, int]]]
 SPANS_AND_KEPT = {"spans": "array<struct<start: int, end: int>>", "kept": "binary"}
 
 BYTE_CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 JOIN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIX_SHIFT = np.uint64(29)
+IN_WORDS = ~np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
 
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -133,7 +137,7 @@ def as_bytes(text: str | None) -> bytes:
 def word_edges(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word."""
     inside = np.zeros(len(raw) + 2, np.int8)
-    inside[1:-1] = ~np.isin(np.frombuffer(raw, np.uint8), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+    inside[1:-1] = IN_WORDS[np.frombuffer(raw, np.uint8)]
     step = np.diff(inside)
     return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
 
@@ -153,7 +157,7 @@ def long_worded(size: int, begin: np.ndarray, end: np.ndarray) -> list[tuple[int
 
 def word_pairs(raw: bytes) -> bytes:
     """The pairs of neighbouring words, coded in PAIR_BYTES each."""
-    words = np.fromiter(map(xxh64_intdigest, raw.split()), np.uint64)
+    words = np.frombuffer(b"".join(map(xxh64_digest, raw.split())), np.uint64)
     return joined(words[:-1], words[1:]).tobytes()
 
 
@@ -173,10 +177,11 @@ def as_passages(text: str | None) -> list[tuple[bytes, int]]:
     return [(xxh64_digest(raw).join([word_pairs(raw), *parts]), 1)]
 
 
-def bytes_and_pairs(text: str | None) -> list[tuple[bytes, int]]:
+def bytes_and_pairs(text: str | None) -> Iterator[tuple[bytes, int]]:
     """The text and its pairs of words, in which repeated strings and passages are found at once."""
     raw = as_bytes(text)
-    return [(raw, 1), (word_pairs(raw), PAIR_BYTES)]
+    yield raw, 1
+    yield word_pairs(raw), PAIR_BYTES
 
 
 def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -208,21 +213,37 @@ def passages_in_text(raw: bytes, found: list[tuple[int, int]]) -> list[tuple[int
     return merged(out)
 
 
-def packs(rows: Iterable[tuple[int, bytes, Any]], most: int = PACKED_BYTES) -> Iterator[list[tuple[int, bytes, Any]]]:
-    """(row, bytes, places) in lists of about `most` bytes, without those too short to hold a string."""
-    pack, size = [], 0
-    for row in rows:
-        if len(row[1]) >= REPEAT_BYTES:
-            pack.append(row)
-            size += len(row[1])
-        if size >= most:
-            yield pack
-            pack, size = [], 0
-    if pack:
-        yield pack
+def packs(parts: dict[int, list[tuple[int, bytes, Any]]]) -> Iterator[tuple[int, list[tuple[int, bytes, Any]]]]:
+    """(row, bytes, places) by the bytes of a symbol, in lists of about PACKED_BYTES symbols.
 
-
-def name_stretches(batches: Iterator[pd.DataFrame], code: Code) -> Iterator[pd.DataFrame]:
+    Those too short to hold a string are left out.
+    """
+    for unit, rows in parts.items():
+        pack, size = [], 0
+        for row in rows:
+            if len(row[1]) >= REPEAT_BYTES:
+                pack.append(row)
+                size += len(row[1])
+            if size >= unit * PACKED_BYTES:
+                yield unit, pack
+                pack, size = [], 0
+        if pack:
+            yield unit, pack
+
+
+def framed(named: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    held, size = [], 0
+    for columns in named:
+        held.append(columns)
+        size += len(columns["row"])
+        if size >= FRAME_ROWS:
+            yield pd.DataFrame({c: np.concatenate([one[c] for one in held]) for c in columns})
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame({c: np.concatenate([one[c] for one in held]) for c in held[0]})
+
+
+def name_stretches(batches: Iterator[pd.DataFrame], code: Code) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
         parts: dict[int, list[tuple[int, bytes, int]]] = {}
         for row, text in zip(batch["row"], batch["text"]):
@@ -230,15 +251,15 @@ def name_stretches(batches: Iterator[pd.DataFrame], code: Code) -> Iterator[pd.D
             for raw, unit in code(text):
                 parts.setdefault(unit, []).append((row, raw, at))
                 at += len(raw)
-        for unit, pack in ((unit, pack) for unit, found in parts.items() for pack in packs(found, unit * PACKED_BYTES)):
+        for unit, pack in packs(parts):
             sizes = np.array([len(raw) // unit for _, raw, _ in pack])
             begin = np.cumsum(sizes) - sizes
             starts = np.concatenate([np.arange(a, a + n - REPEAT_BYTES // unit + 1) for a, n in zip(begin, sizes)])
             first, last, sample, inner, whole = stretches(b"".join(raw for _, raw, _ in pack), starts, unit)
             text = np.searchsorted(begin, first, "right") - 1
             shift = (np.array([at for _, _, at in pack]) - unit * begin)[text]
-            yield pd.DataFrame({"row": np.array([row for row, _, _ in pack])[text], "first": unit * first + shift,
-                                "last": unit * last + shift, "sample": unit * sample + shift, "inner": inner, "whole": whole})
+            yield {"row": np.array([row for row, _, _ in pack])[text], "first": unit * first + shift,
+                   "last": unit * last + shift, "sample": unit * sample + shift, "inner": inner, "whole": whole}
 
 
 def all_starts(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,51 +268,55 @@ def all_starts(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.repeat(np.arange(len(first)), count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
 
 
-def pieces(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray) -> dict[str, np.ndarray]:
+def pieces(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray, unit: int) -> dict[str, np.ndarray]:
     """The given stretches in pieces of PIECE_STARTS starts, counted from the sample; `of` tells the stretch."""
-    hashes = Hashes(raw)
+    hashes, most = Hashes(raw, unit), PIECE_STARTS[unit]
     of, start = all_starts(first, last)
-    piece = (sample[of] - start) // PIECE_STARTS
+    piece = (sample[of] - start) // most
     begin, end = changes(start, piece, of)
     low, high, at, number = start[begin], start[end], sample[of[begin]], piece[begin]
-    # Every string of a piece contains the bytes from its latest possible start to its earliest possible end.
-    inner = joined(hashes.at(at - number * PIECE_STARTS, REPEAT_BYTES - PIECE_STARTS + 1), number.astype(np.uint64))
+    # Every string of a piece contains the symbols from its latest possible start to its earliest possible end.
+    inner = joined(hashes.at(at - number * most, REPEAT_BYTES // unit - most + 1), number.astype(np.uint64))
     return {"of": of[begin], "first": low, "last": high, "sample": at, "inner": inner.view(np.int64),
-            "whole": whole_names(hashes, low, high, at).view(np.int64)}
+            "whole": whole_names(hashes, low, high, at, unit).view(np.int64)}
 
 
-def strings(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray) -> dict[str, np.ndarray]:
+def strings(raw: bytes, first: np.ndarray, last: np.ndarray, sample: np.ndarray, unit: int) -> dict[str, np.ndarray]:
     """The strings of REPEAT_BYTES that start in the given places."""
     of, start = all_starts(first, last)
     return {"of": of, "first": start, "last": start, "sample": sample[of],
-            "string": Hashes(raw).at(start, REPEAT_BYTES).view(np.int64)}
+            "string": Hashes(raw, unit).at(start, REPEAT_BYTES // unit).view(np.int64)}
 
 
 def name_parts(batches: Iterator[pd.DataFrame], code: Code,
-               parts: Callable[..., dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    """Parts of the given places. Only the bytes under them are hashed, put together from many texts."""
-
-    def joined_code(text: str | None) -> bytes:
-        return b"".join(raw for raw, _ in code(text))
-
+               parts: Callable[..., dict[str, np.ndarray]]) -> Iterator[dict[str, np.ndarray]]:
+    """Parts of the given places. Only what lies under them is hashed, put together from many texts."""
     for batch in batches:
-        for pack in packs((row, b"".join(raw[a:b] for a, b in runs(places)), [runs(places), places]) for row, raw, places
-                          in zip(batch["row"], map(joined_code, batch["text"]), batch["places"])):
+        under: dict[int, list[tuple[int, bytes, tuple]]] = {}
+        for row, text, places in zip(batch["row"], batch["text"], batch["places"]):
+            every, at = np.array([(p["first"], p["last"], p["sample"]) for p in places]), 0
+            for raw, unit in code(text):
+                own = every[(every[:, 0] >= at) & (every[:, 0] < at + len(raw))] - at
+                if len(own):
+                    spans = merged((a, b + REPEAT_BYTES) for a, b, _ in own.tolist())
+                    under.setdefault(unit, []).append((row, b"".join(raw[a:b] for a, b in spans), (at, np.array(spans), own)))
+                at += len(raw)
+                if at > every[-1, 0]:
+                    break
+        for unit, pack in packs(under):
             rows, shifts, found, begin = [], [], [], 0
-            for row, under, (spans, places) in pack:
-                edges = np.array(spans)
+            for row, raw, (at, edges, own) in pack:
                 sizes = edges[:, 1] - edges[:, 0]
-                own = np.array([(p["first"], p["last"], p["sample"]) for p in places])
                 span = np.searchsorted(edges[:, 0], own[:, 0], "right") - 1
-                shifts.append((begin + np.cumsum(sizes) - sizes - edges[:, 0])[span])
-                found.append(own + shifts[-1][:, None])
+                shift = (begin + np.cumsum(sizes) - sizes - edges[:, 0])[span]
+                found.append((own + shift[:, None]) // unit)
+                shifts.append(shift - at)
                 rows += [row] * len(own)
-                begin += len(under)
-            named = parts(b"".join(under for _, under, _ in pack), *np.concatenate(found).T)
+                begin += len(raw)
+            named = parts(b"".join(raw for _, raw, _ in pack), *np.concatenate(found).T, unit)
             of = named.pop("of")
             shift = np.concatenate(shifts)[of]
-            yield pd.DataFrame(named | {"row": np.array(rows)[of], "first": named["first"] - shift,
-                                        "last": named["last"] - shift, "sample": named["sample"] - shift})
+            yield named | {"row": np.array(rows)[of]} | {c: unit * named[c] - shift for c in ("first", "last", "sample")}
 
 
 def runs(places: np.ndarray | None, begin: int = 0, end: float = math.inf) -> list[tuple[int, int]]:
@@ -332,10 +357,10 @@ def repeated_places(rows: DataFrame, code: Code) -> DataFrame:
 
     def parts_of(open_places: DataFrame, parts: Callable[..., dict[str, np.ndarray]], names: str) -> DataFrame:
         places = open_places.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sample"))).alias("places"))
-        return rows.join(places, "row").mapInPandas(lambda batches: name_parts(batches, code, parts), f"{place}, {names}")
+        return rows.join(places, "row").mapInPandas(lambda batches: framed(name_parts(batches, code, parts)), f"{place}, {names}")
 
     with passing_tables(rows.sparkSession) as passing:
-        stretched = rows.mapInPandas(lambda batches: name_stretches(batches, code), f"{place}, {names}")
+        stretched = rows.mapInPandas(lambda batches: framed(name_stretches(batches, code)), f"{place}, {names}")
         settled, edges = settle(stretched, passing)
         settled_pieces, ends = settle(parts_of(edges, pieces, names), passing)
         single = passing(parts_of(ends, strings, "string long"))
