hot_items_by_category: deal rows out once for all sliding windows

Symptom: ranking the items of each category moved far more data between tasks than the feed holds.
Evidence: the plan counted and ranked each of the twelve series of windows with two shuffles of its own; over 4.5 million rows (52 MB) it wrote 911 MB and read 1394 MB of shuffle data.
Fix: views per item and slide are dealt out once by category and hour, and the same task adds them up and ranks them for every window; the number of tasks follows the number of rows, which a count of the feed gives.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2319 -> 747 s, shuffle 10.17 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 705 MB; at 6 GB of input CPU 11584 -> 3532 s, shuffle 62.80 -> 15.39 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 1968 -> 750 s, shuffle 9.57 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -124,16 +124,27 @@ def sliding_totals(panes: DataFrame, keys: Sequence[str], totals: Sequence[str],
     return out.select(from_micros(F.col("end_us")).alias("window_end"), *keys, *totals)
 
 
-def tumbling_series(panes: DataFrame, size, slide, pane_end: str = "window_end") -> list[DataFrame]:
-    """`panes` (rows per slide, with its end) with `end_us`, the end of their window in microseconds, once per series.
-
-    Sliding windows are `size / slide` series of tumbling windows. A step that
-    must sort or hold the rows of its windows can take one series at a time,
-    and then holds each row once.
+def tumbling_series(panes: DataFrame, keys: Sequence[str], by: Sequence[str], size, slide, tasks: int | None = None,
+                    pane_end: str = "window_end", name: str = "cnt") -> DataFrame:
+    """*keys, span, series, `name`: the sums of `name` of `panes` (rows per slide, with its end) per key and sliding window.
+
+    Sliding windows are `size / slide` series of tumbling windows. A window ends
+    at `span + series`: a multiple of the size and the time from there, both in
+    microseconds. The windows of a pane lie in two spans at most, so rows are
+    dealt into `tasks` tasks by span and by some of the keys, `by`. Whatever
+    takes the rows of `by` and a window together then finds them in one task.
+    Rows without a pane end have no span and count in every series.
     """
-    at, size_us = ts_micros(pane_end), F.lit(micros(size))
-    return [panes.withColumn("end_us", at + F.pmod(F.lit(k * micros(slide)) - at, size_us)).drop(pane_end)
-            for k in range(_ratio(size, slide))]
+    _ratio(size, slide)
+    slide_us, rest_us = F.lit(micros(slide)), F.lit(micros(size) - micros(slide))
+    spans = F.sequence(floor_to(pane_end, size), ts_micros(pane_end) + rest_us, F.lit(micros(size)))
+    rows = dealt(panes.withColumn("span", F.explode_outer(spans)), tasks, *by, "span")
+    first = F.coalesce(ts_micros(pane_end) - F.col("span"), F.lit(0))
+    changes = F.explode(F.array(F.struct(F.greatest(F.lit(0), first).alias("t"), name),
+                                F.struct((F.least(rest_us, first + rest_us) + slide_us).alias("t"), (-F.col(name)).alias(name))))
+    keys = [*keys, "span"]
+    sums = _levels(rows.select(*keys, changes.alias("c")).select(*keys, "c.*"), keys, {name: name}, name)
+    return sums.select(*keys, _ends(micros(slide)).alias("series"), name)
 
 
 def _levels(changes: DataFrame, keys: Sequence[str], totals: Mapping[str, str], count: str) -> DataFrame:

@@ -3,8 +3,6 @@ minutes, the top items per window, and reports built on them."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +53,12 @@ def page_views_of(events: DataFrame, *cols: str) -> DataFrame:
     return deliveries(events.where(F.col("behavior") == "pv").select(*cols, "ts", "seq"))
 
 
-def tasks_for(events: DataFrame) -> int:
-    """The number of tasks that take about TASK_ROWS rows each, at least one per core. Counting a feed reads no column."""
-    return max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // TASK_ROWS))
+def tasks_for(events: DataFrame, held: int = 1) -> int:
+    """The number of tasks that take about TASK_ROWS rows each, at least one per core. Counting a feed reads no column.
+
+    `held` is how many rows a task holds for each row of the feed.
+    """
+    return max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() * held // TASK_ROWS))
 
 
 def item_panes_of(events: DataFrame, slide, tasks: int, **sums: Column) -> DataFrame:
@@ -114,17 +115,12 @@ def hot_items_report_of(events: DataFrame, n: int = TOP) -> DataFrame:
 def hot_items_by_category_of(events: DataFrame, n: int = TOP) -> DataFrame:
     """window_end, category_id, rank, item_id, cnt: top items per category."""
     views = page_views_of(events.where(F.col("category_id").isNotNull()), "category_id", "item_id")
-    keys = ["end_us", "category_id", "item_id"]
-    panes = tumbling_counts(views, keys[1:], SLIDE)
-
-    def ranked(series: DataFrame) -> DataFrame:
-        counts = series.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
-        top = top_n(counts, keys[:2], [F.col("cnt").desc(), F.col("item_id")], n)
-        # The end becomes a timestamp before the union: of columns dealt alike, Spark would put all series into the same tasks.
-        return top.select(from_micros(F.col("end_us")).alias("window_end"), "category_id", "rank", "item_id", "cnt")
-
-    # Most items of small categories are ranked, so all counts are sorted, those of one series of windows at a time.
-    return reduce(DataFrame.union, map(ranked, tumbling_series(panes, SIZE, SLIDE)))
+    keys = ["category_id", "item_id"]
+    # Most items of small categories are ranked, so the counts of all windows are sorted: in the tasks that add them up.
+    tasks = tasks_for(events, micros(SIZE) // micros(SLIDE))
+    counts = tumbling_series(tumbling_counts(views, keys, SLIDE), keys, ["category_id"], SIZE, SLIDE, tasks)
+    top = top_n(counts, ["category_id", "span", "series"], [F.col("cnt").desc(), F.col("item_id")], n)
+    return top.select(from_micros(F.col("span") + F.col("series")).alias("window_end"), "category_id", "rank", "item_id", "cnt")
 
 
 def hot_categories_of(events: DataFrame, n: int = TOP) -> DataFrame:

@@ -51,4 +51,9 @@ def collect(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect()) if cols else sorted(tuple(r) for r in df.collect())
 
 
+def shuffles(df):
+    """How often the plan of `df` moves rows between tasks."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 __all__ = ["F"]
