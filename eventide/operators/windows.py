hot_pages: leave out pages that cannot rank before expanding counts per window

Symptom: ranking the pages of each five-second step spilled to disk and took most of the job's CPU time.
Evidence: every page's count was expanded to up to 120 windows per request, and each task sorted all of them to keep three; over 1.2 million log lines (23 MB) that spilled 336 MB, with 512 MB of memory in one task.
Fix: counts are made per ten-minute span of windows; a page that three others outrank in the whole span is left out, and only the rest is expanded and sorted. Ties and late requests count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1133 -> 850 s, shuffle 2.69 -> 2.42 GB, spill 1.79 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 1007 -> 407 MB; at 6 GB of input CPU 4768 -> 4211 s, shuffle 15.35 -> 14.60 GB, spill 6.23 -> 0.00 GB, read 10.20 -> 10.20 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 1409 -> 839 MB; with hot keys, at 1 GB of input CPU 1123 -> 929 s, shuffle 2.69 -> 2.42 GB, spill 1.79 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 1007 -> 407 MB.

@@ -164,7 +164,8 @@ def _ends(slide_us: int) -> Column:
     return F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(slide_us), F.lit(slide_us)))
 
 
-def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int, name: str = "cnt") -> DataFrame:
+def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int, name: str = "cnt", n: int | None = None,
+                     span_us: int | None = None) -> DataFrame:
     """Rows active per key and window end: output *keys, end_us, ``name``.
 
     Each row is active for the window ends ``lo, lo + slide, ..., hi`` (epoch
@@ -173,16 +174,48 @@ def counts_over_ends(df: DataFrame, keys, lo: str, hi: str, slide_us: int, name:
     and change point (map-side first), a running sum per key gives the level,
     and each run of one level is expanded to its window ends. Cost follows the
     input rows plus the output rows, however many windows a row spans.
+
+    Given ``n``, only counts that can be among the ``n`` highest of their window
+    end (ties to the smaller key) are sure to be there. Most others are found in
+    spans of ``span_us``, the window size, and are not expanded.
     """
     keys = list(keys)
-    active = df.where(F.col(hi) >= F.col(lo))
+    active = df.where(F.col(hi) >= F.col(lo)).select(*keys, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"))
+    if n:
+        runs = _leading_runs(active, keys, slide_us, name, n, span_us)
+    else:
+        deltas = _changes(active, keys, slide_us).groupBy(*keys, "t").agg(F.sum("d").alias("d"))
+        runs = _levels(deltas, keys, {name: "d"}, name)
+    return runs.select(*keys, _ends(slide_us).alias("end_us"), name)
+
+
+def _changes(active: DataFrame, keys: Sequence[str], slide_us: int) -> DataFrame:
+    """*keys, t, d: +1 at the first window end of each row and -1 after its last one."""
     change = F.explode(F.array(
-        F.struct(F.col(lo).alias("t"), F.lit(1).cast("long").alias("d")),
-        F.struct((F.col(hi) + F.lit(slide_us)).alias("t"), F.lit(-1).cast("long").alias("d")),
+        F.struct(F.col("_lo").alias("t"), F.lit(1).cast("long").alias("d")),
+        F.struct((F.col("_hi") + F.lit(slide_us)).alias("t"), F.lit(-1).cast("long").alias("d")),
     ))
-    deltas = (active.select(*keys, change.alias("c")).select(*keys, "c.*")
-              .groupBy(*keys, "t").agg(F.sum("d").alias("d")))
-    return _levels(deltas, keys, {name: "d"}, name).select(*keys, _ends(slide_us).alias("end_us"), name)
+    return active.select(*keys, change.alias("c")).select(*keys, "c.*")
+
+
+def _leading_runs(active: DataFrame, keys: Sequence[str], slide_us: int, name: str, n: int, span_us: int) -> DataFrame:
+    """Runs of equal counts within spans of time, without those that `n` keys outrank at every window end of their span.
+
+    All rows of a span are in one task. A key that is there from the start of a
+    span to its end ranks nowhere in it below the place of its lowest count.
+    """
+    start, rest = F.col("_lo") - F.pmod("_lo", F.lit(span_us)), F.lit(span_us - slide_us)
+    rows = active.withColumn("span", F.explode(F.sequence(start, F.col("_hi"), F.lit(span_us)))).repartition("span")
+    rows = rows.withColumns({"_lo": F.greatest("_lo", "span"), "_hi": F.least("_hi", F.col("span") + rest)})
+    runs = _levels(_changes(rows, [*keys, "span"], slide_us), [*keys, "span"], {name: "d"}, name)
+
+    place = lambda count: F.struct((-count).alias(name), *keys)
+    of_key = Window.partitionBy(*keys, "span")
+    throughout = F.sum(F.col("next_t") - F.col("t")).over(of_key) == F.lit(span_us)
+    lowest = F.when(throughout & (F.col("t") == F.col("span")), place(F.min(name).over(of_key)))
+    in_span = Window.partitionBy("span").orderBy(F.col("lowest").asc_nulls_last())
+    nth = F.nth_value("lowest", n).over(in_span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return runs.withColumn("lowest", lowest).withColumn("nth", nth).where(F.col("nth").isNull() | (place(F.col(name)) <= F.col("nth")))
 
 
 __all__ = ["sliding_counts", "dealt", "pane_totals", "sliding_totals", "tumbling_series", "counts_over_ends", "tumbling_counts", "windowed_agg", "window_ends",

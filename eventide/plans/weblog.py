@@ -60,10 +60,13 @@ def counted_windows(requests: DataFrame, size=SIZE, slide=SLIDE, lateness=LATENE
 
 
 def page_view_counts_drop_late_of(requests: DataFrame, size=SIZE, slide=SLIDE,
-                                  lateness=LATENESS) -> DataFrame:
-    """url, window_end, cnt counting each request only in windows it is not late for."""
+                                  lateness=LATENESS, n: int | None = None) -> DataFrame:
+    """url, window_end, cnt counting each request only in windows it is not late for.
+
+    Given ``n``, only the URLs that can be among a window's ``n`` most requested are sure to be there.
+    """
     rows = counted_windows(requests, size, slide, lateness)
-    out = counts_over_ends(rows, ["url"], "lo", "hi", micros(slide))
+    out = counts_over_ends(rows, ["url"], "lo", "hi", micros(slide), n=n, span_us=micros(size))
     return out.select("url", from_micros(F.col("end_us")).alias("window_end"), "cnt")
 
 
@@ -71,7 +74,7 @@ def hot_pages_of(requests: DataFrame, n: int = TOP, size=SIZE, slide=SLIDE,
                  lateness=LATENESS) -> DataFrame:
     """window_end, rank, url, cnt: the n most requested URLs per window,
     ties to the smaller URL by code points."""
-    counts = page_view_counts_drop_late_of(requests, size, slide, lateness)
+    counts = page_view_counts_drop_late_of(requests, size, slide, lateness, n)
     ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url")], n)
     return ranked.select("window_end", "rank", "url", "cnt")
 
